@@ -17,6 +17,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MAX_LOOKUP_ENTRIES = 20_000
 
@@ -30,7 +31,7 @@ def normalize_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip(" ").lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_series(values: pd.Series) -> pd.Series:
     return values.map(normalize_text, na_action="ignore")
 
