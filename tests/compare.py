@@ -21,7 +21,7 @@ def _plain(value):
     if isinstance(value, (bool, np.bool_)):
         return bool(value)
     if isinstance(value, (int, np.integer)):
-        return float(value)
+        return int(value)
     if isinstance(value, decimal.Decimal):
         return float(value)
     if isinstance(value, (pd.Timestamp, dt.datetime, dt.date, np.datetime64)):
@@ -39,8 +39,8 @@ def _sort_key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6e}"))
+        elif isinstance(v, (int, float)):
+            out.append((1, round(v, 6)))
         else:
             out.append((2, str(v)))
     return tuple(out)
@@ -51,7 +51,8 @@ def rows_of(records) -> list[tuple]:
 
 
 def same(a, b, rel: float) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
     return a == b
 
