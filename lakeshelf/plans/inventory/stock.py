@@ -55,8 +55,7 @@ def apply_snapshots(lake: Lake, clean_inventory: DataFrame, dates: list) -> Data
         current = clean_inventory.select(*STATE_COLUMNS).limit(0)
     for day in sorted(dates):
         merged = merge_snapshot(current, clean_inventory.where(F.col("snapshot_date") == day))
-        current = lake.write(merged, "state", "inventory_next")
-        current = lake.write(current, "state", "inventory")
+        current = lake.write(merged, "state", "inventory")
     return current
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshelf.session import run_folder
@@ -16,9 +19,13 @@ LAYERS = ("bronze", "silver", "gold", "marts", "quarantine", "reports", "state")
 class Lake:
     """Tables addressed as ``<root>/<layer>/<table>``.
 
-    Each write replaces the whole table.  ``write`` returns the table read
-    back from storage, so callers continue from the persisted data and the
-    lineage of the computation that produced it is cut.
+    Every write replaces the whole table by writing a new version folder and
+    then switching the table's ``_current`` pointer to it.  A DataFrame that
+    is still reading the previous version keeps a consistent snapshot, a job
+    never writes into the folder it reads, and a write that fails before the
+    switch leaves the previous version in force (rerunning recovers).
+    ``write`` returns the new version read back, so callers continue from the
+    persisted data and the lineage that produced it is cut.
     """
 
     spark: SparkSession
@@ -29,19 +36,31 @@ class Lake:
         """A new, empty lake below the session's shared folder."""
         return cls(spark, run_folder(spark, purpose))
 
-    def path(self, layer: str, table: str) -> str:
+    def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
+    def _pointer(self, layer: str, table: str) -> str:
+        return f"{self.table_dir(layer, table)}/_current"
+
+    def path(self, layer: str, table: str) -> str:
+        """Folder of the table's current version."""
+        return self.spark.read.json(self._pointer(layer, table)).first()["path"]
+
     def read(self, layer: str, table: str) -> DataFrame:
         return parquet_scan(self.spark, self.path(layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str,
               partition_by: list[str] | None = None) -> DataFrame:
-        parquet_overwrite(df, self.path(layer, table), partition_by)
-        return self.read(layer, table)
+        version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.table_dir(layer, table)}/{version}"
+        parquet_overwrite(df, target, partition_by)
+        pointer = self.spark.createDataFrame([(target,)], "path string")
+        pointer.coalesce(1).write.mode("overwrite").json(self._pointer(layer, table))
+        return parquet_scan(self.spark, target)
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        try:
+            self.path(layer, table)
+        except AnalysisException:
+            return False
+        return True
