@@ -41,9 +41,11 @@ def ntile_of(position: Column, total: Column, buckets: int) -> Column:
             .cast("int"))
 
 
-def ntile_scores(df: DataFrame, order: list[Column], name: str, buckets: int = 5) -> DataFrame:
-    """Add an ``ntile(buckets)`` score over ``order`` computed at scale."""
-    total = df.count()
+def ntile_scores(df: DataFrame, order: list[Column], name: str, buckets: int = 5,
+                 total: int | None = None) -> DataFrame:
+    """Add an ``ntile(buckets)`` score over ``order`` computed at scale;
+    ``total`` is the row count of ``df`` when already known."""
+    total = df.count() if total is None else total
     positioned = global_position(df, order, "_position")
     return (positioned.withColumn(name, ntile_of(F.col("_position"), F.lit(total), buckets))
             .drop("_position"))

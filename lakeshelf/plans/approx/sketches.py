@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.text import with_normalized
 from lakeshelf.plans.layers import silver
+from lakeshelf.session import materialize
 
 # log2 of the HLL sketch size: 2^14 slots, about 0.8% relative error.
 HLL_LG_K = 14
@@ -63,14 +64,14 @@ def heavy_hitter_products(clean: DataFrame, share: float = HEAVY_SHARE) -> DataF
 
     Units per product come from a single scan with map-side combining (each
     task keeps one running total per product it sees); the grand total is
-    summed from those per-product totals rather than from the rows, and the
-    same aggregated exchange feeds both.  The estimate is therefore exact,
-    which satisfies any error bound.
+    summed from those per-product totals (materialized once) rather than
+    from the rows.  The estimate is therefore exact, which satisfies any
+    error bound.
     """
-    per_product = clean.groupBy("product_id").agg(F.sum("quantity").alias("units_estimate"))
-    total = per_product.agg(F.sum("units_estimate").alias("_total"))
-    return (per_product.crossJoin(F.broadcast(total))
-            .where(F.col("units_estimate") > F.col("_total") * share)
+    per_product = materialize(
+        clean.groupBy("product_id").agg(F.sum("quantity").alias("units_estimate")))
+    total = per_product.agg(F.sum("units_estimate")).first()[0] or 0
+    return (per_product.where(F.col("units_estimate") > F.lit(total * share))
             .select("product_id", F.col("units_estimate").cast("bigint").alias("units_estimate")))
 
 

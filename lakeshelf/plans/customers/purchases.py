@@ -9,6 +9,7 @@ from lakeshelf.functions.measures import finite_sum
 from lakeshelf.functions.text import with_normalized
 from lakeshelf.operators.ranking import ntile_scores
 from lakeshelf.plans.layers import silver
+from lakeshelf.session import materialize
 
 REVENUE = "validated_revenue"
 
@@ -48,19 +49,23 @@ def customer_rfm(clean: DataFrame, buckets: int = 5) -> DataFrame:
     one task.
     """
     rows = known_dated(clean)
-    as_of = rows.agg(F.max("sale_date").alias("_as_of"))
-    per_customer = (rows.groupBy("customer_id")
-                    .agg(F.max("sale_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-                         finite_sum(REVENUE).alias("monetary")))
-    rfm = (per_customer.crossJoin(F.broadcast(as_of))
-           .withColumn("recency_days", F.datediff("_as_of", "_last").cast("int"))
-           .drop("_as_of", "_last"))
-    rfm = ntile_scores(rfm, [F.col("recency_days").desc(), F.col("customer_id").asc()],
-                       "r_score", buckets)
-    rfm = ntile_scores(rfm, [F.col("frequency").asc(), F.col("customer_id").asc()],
-                       "f_score", buckets)
-    rfm = ntile_scores(rfm, [F.col("monetary").asc(), F.col("customer_id").asc()],
-                       "m_score", buckets)
+    per_customer = materialize(
+        rows.groupBy("customer_id")
+        .agg(F.max("sale_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+             finite_sum(REVENUE).alias("monetary")))
+    as_of = per_customer.agg(F.max("_last")).first()[0]
+    rfm = (per_customer.withColumn("recency_days", F.datediff(F.lit(as_of), "_last").cast("int"))
+           .drop("_last"))
+    total = rfm.count()
+    scores = {
+        "r_score": [F.col("recency_days").desc(), F.col("customer_id").asc()],
+        "f_score": [F.col("frequency").asc(), F.col("customer_id").asc()],
+        "m_score": [F.col("monetary").asc(), F.col("customer_id").asc()],
+    }
+    for name, order in scores.items():
+        scored = ntile_scores(rfm.select("customer_id", "recency_days", "frequency", "monetary"),
+                              order, name, buckets, total)
+        rfm = rfm.join(scored.select("customer_id", name), "customer_id")
     return rfm.select("customer_id", "recency_days", "frequency", "monetary",
                       "r_score", "f_score", "m_score")
 
@@ -69,19 +74,17 @@ def customer_monthly_cohort_retention(clean: DataFrame) -> DataFrame:
     """Share of each first-purchase month's customers buying again in each
     later month (month 0 included), up to the last month with sales."""
     rows = known_dated(clean).withColumn("month", F.trunc("sale_date", "month"))
-    active = rows.select("customer_id", "month").distinct()
+    active = materialize(rows.select("customer_id", "month").distinct())
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    last_month = rows.agg(F.max("month").alias("_last"))
+    last_month = active.agg(F.max("month")).first()[0]
     activity = (active.join(cohorts, "customer_id")
                 .withColumn("months_since", F.months_between("month", "cohort_month")
                             .cast("int"))
                 .groupBy("cohort_month", "months_since")
                 .agg(F.count(F.lit(1)).alias("active_customers")))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = (sizes.crossJoin(F.broadcast(last_month))
-            .withColumn("months_since", F.explode(F.sequence(
-                F.lit(0), F.months_between("_last", "cohort_month").cast("int"))))
-            .drop("_last"))
+    grid = sizes.withColumn("months_since", F.explode(F.sequence(
+        F.lit(0), F.months_between(F.lit(last_month), "cohort_month").cast("int"))))
     out = (grid.join(activity, ["cohort_month", "months_since"], "left")
            .withColumn("active_customers", F.coalesce("active_customers", F.lit(0)).cast("bigint")))
     return out.select("cohort_month", "months_since", "cohort_size", "active_customers",

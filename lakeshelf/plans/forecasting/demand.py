@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.text import with_normalized
 from lakeshelf.plans.layers import silver
 from lakeshelf.plans.signals.daily import signals_calendar_fill
+from lakeshelf.session import materialize
 from lakeshelf.sources.lake import Lake
 
 PAIR = ["store_id", "category"]
@@ -37,10 +38,14 @@ MODEL_NAME = "signal_adjusted_rolling_median"
 
 
 def daily_units(clean_sales: DataFrame) -> DataFrame:
-    """Units per store, normalized category and sale date."""
+    """Units per store, normalized category and sale date.
+
+    Materialized once: the span, the fit and the scoring all read it, and it
+    is small (stores x categories x days) next to the sales it summarizes.
+    """
     rows = with_normalized(clean_sales.where(F.col("timestamp").isNotNull()), "category")
-    return (rows.groupBy("store_id", "category", F.to_date("timestamp").alias("day"))
-            .agg(F.sum("quantity").alias("units")))
+    return materialize(rows.groupBy("store_id", "category", F.to_date("timestamp").alias("day"))
+                       .agg(F.sum("quantity").alias("units")))
 
 
 def day_span(daily: DataFrame) -> tuple[dt.date | None, dt.date | None]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.measures import LOW_STOCK
 from lakeshelf.operators.dedup import ascending_nulls_last, keep_first
 from lakeshelf.plans.layers import silver
+from lakeshelf.session import materialize
 from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
 
@@ -96,13 +97,13 @@ def reorder_recommendations(clean_inventory: DataFrame, clean_sales: DataFrame,
                             days: int = VELOCITY_DAYS) -> DataFrame:
     """Low-stock pairs with the product's recent daily sales and stock cover."""
     low = current_inventory_state(clean_inventory).where(F.col("inventory_status") == LOW_STOCK)
-    sales = (clean_sales.where(F.col("timestamp").isNotNull())
-             .withColumn("sale_date", F.to_date("timestamp")))
-    as_of = sales.agg(F.max("sale_date").alias("_as_of"))
-    recent = (sales.crossJoin(F.broadcast(as_of))
-              .where((F.col("sale_date") > F.date_sub("_as_of", days))
-                     & (F.col("sale_date") <= F.col("_as_of")))
-              .groupBy("product_id").agg((F.sum("quantity") / days).alias("_daily")))
+    daily = materialize(clean_sales.where(F.col("timestamp").isNotNull())
+                        .groupBy("product_id", F.to_date("timestamp").alias("sale_date"))
+                        .agg(F.sum("quantity").alias("_units")))
+    as_of = daily.agg(F.max("sale_date")).first()[0]
+    recent = (daily.where((F.col("sale_date") > F.date_sub(F.lit(as_of), days))
+                          & (F.col("sale_date") <= F.lit(as_of)))
+              .groupBy("product_id").agg((F.sum("_units") / days).alias("_daily")))
     out = low.join(recent, "product_id", "left").withColumn(
         "daily_units", F.coalesce("_daily", F.lit(0.0)))
     cover = F.when(F.col("daily_units") != 0, F.col("stock_level") / F.col("daily_units"))

@@ -18,13 +18,13 @@ from lakeshelf.sources.lake import Lake
 REPORT_SCHEMA = "rule string, total_rows bigint, failed_rows bigint, passed boolean"
 
 
-def _repeated_rows(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """One row with the number of rows whose key occurs more than once
-    (rows with a null key are ignored when the key is a single column)."""
+def _repeated_rows(df: DataFrame, keys: list[str]) -> Column:
+    """Literal: the number of rows whose key occurs more than once (rows
+    with a null key are ignored when the key is a single column)."""
     rows = df.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                      .cast("bigint").alias(name))
+    repeated = counts.agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")))).first()[0] or 0
+    return F.lit(repeated).cast("bigint")
 
 
 def _report(totals: DataFrame, rules: list[str]) -> DataFrame:
@@ -55,11 +55,12 @@ def sales_quality_report(sales: DataFrame) -> DataFrame:
         F.count_if(F.col("timestamp").isNull()).alias("timestamp_not_null"),
         _fails(F.col("region").isin(*feeds.KNOWN_REGIONS)).alias("region_known"),
         _fails(F.col("category").isin(*categories)).alias("category_known"))
-    unique = _repeated_rows(sales, ["transaction_id"], "transaction_id_unique")
+    row_rules = row_rules.withColumn("transaction_id_unique",
+                                     _repeated_rows(sales, ["transaction_id"]))
     rules = ["transaction_id_not_null", "transaction_id_unique", "quantity_positive",
              "price_positive", "discount_in_range", "timestamp_not_null", "region_known",
              "category_known"]
-    return _report(row_rules.crossJoin(unique), rules)
+    return _report(row_rules, rules)
 
 
 def inventory_quality_report(inventory: DataFrame) -> DataFrame:
@@ -72,10 +73,11 @@ def inventory_quality_report(inventory: DataFrame) -> DataFrame:
         F.count_if(F.col("supplier_id").isNull()).alias("supplier_id_not_null"),
         _fails(F.col("last_restock_date") <= F.col("snapshot_date"))
         .alias("restock_not_after_snapshot"))
-    twins = _repeated_rows(inventory, feeds.INVENTORY_COLUMNS, "row_unique")
+    row_rules = row_rules.withColumn("row_unique",
+                                     _repeated_rows(inventory, feeds.INVENTORY_COLUMNS))
     rules = ["stock_level_nonnegative", "reorder_point_not_null", "warehouse_id_not_null",
              "supplier_id_not_null", "restock_not_after_snapshot", "row_unique"]
-    return _report(row_rules.crossJoin(twins), rules)
+    return _report(row_rules, rules)
 
 
 def event_quality_report(events: DataFrame) -> DataFrame:
@@ -87,10 +89,10 @@ def event_quality_report(events: DataFrame) -> DataFrame:
         F.count_if(F.col("event_timestamp").isNull()).alias("event_timestamp_not_null"),
         F.count_if(F.col("received_at") < F.col("event_timestamp"))
         .alias("received_not_before_event"))
-    unique = _repeated_rows(events, ["event_id"], "event_id_unique")
+    row_rules = row_rules.withColumn("event_id_unique", _repeated_rows(events, ["event_id"]))
     rules = ["event_id_unique", "event_type_known", "customer_id_not_null",
              "event_timestamp_not_null", "received_not_before_event"]
-    return _report(row_rules.crossJoin(unique), rules)
+    return _report(row_rules, rules)
 
 
 def signal_quality_report(signals: DataFrame) -> DataFrame:
@@ -104,10 +106,10 @@ def signal_quality_report(signals: DataFrame) -> DataFrame:
         _fails((promo >= 0) & (promo <= 1) & ~F.isnan(promo)).alias("promotion_intensity_valid"),
         (F.coalesce(F.datediff(F.max("date"), F.min("date")) + 1, F.lit(0))
          - F.countDistinct("date")).alias("no_missing_days"))
-    unique = _repeated_rows(signals, ["date"], "date_unique")
+    row_rules = row_rules.withColumn("date_unique", _repeated_rows(signals, ["date"]))
     rules = ["date_not_null", "date_unique", "holiday_flag_not_null", "temperature_not_null",
              "promotion_intensity_valid", "no_missing_days"]
-    return _report(row_rules.crossJoin(unique), rules)
+    return _report(row_rules, rules)
 
 
 def sales_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used for small aggregated intermediates that a job reads more than once
+    (for example to take a scalar such as the last sale date and then join
+    on it): the expensive plan below runs once, the lineage is cut, and a
+    lost executor does not force recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/lakeshelf/{purpose}-{uuid.uuid4().hex[:12]}"
