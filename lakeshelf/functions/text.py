@@ -36,30 +36,60 @@ def _normalize_series(values: pd.Series) -> pd.Series:
     return values.map(normalize_text, na_action="ignore")
 
 
-def normalize_label(df: DataFrame, column: str) -> Column:
-    """A column holding ``column`` normalized; null stays null.
+class LabelLookup:
+    """Normalized forms of the non-ASCII spellings found in some columns.
 
-    Runs one small job over ``column`` alone to find its non-ASCII
-    spellings.  The number of entries is checked before anything reaches
-    the driver.
+    Built by :meth:`scan` with one job that reads only those columns (any
+    frame whose spellings include the ones to normalize will do, typically
+    the raw feed, which is cheaper to scan than a cleaned plan).  Beyond
+    :data:`MAX_LOOKUP_ENTRIES` spellings a column falls back to the pandas
+    UDF for its non-ASCII rows.
     """
-    raw = F.col(column)
-    ascii_form = F.lower(F.trim(raw))
-    spellings = (df.select(raw.alias("v")).where(F.col("v").rlike(_NON_ASCII))
-                 .distinct())
-    head = spellings.limit(MAX_LOOKUP_ENTRIES + 1).collect()
-    if not head:
-        return ascii_form
-    if len(head) > MAX_LOOKUP_ENTRIES:
-        return F.when(raw.rlike(_NON_ASCII), _normalize_series(raw)).otherwise(ascii_form)
-    pairs = []
-    for row in head:
-        pairs += [F.lit(row.v), F.lit(normalize_text(row.v))]
-    lookup = F.create_map(*pairs)
-    return F.when(raw.rlike(_NON_ASCII), F.element_at(lookup, raw)).otherwise(ascii_form)
-
-
-def with_normalized(df: DataFrame, *columns: str) -> DataFrame:
-    """Replace each named column by its normalized form."""
-    exprs = {c: normalize_label(df, c) for c in columns}
-    return df.withColumns(exprs)
+
+    def __init__(self, spellings: dict[str, dict[str, str] | None]):
+        self.spellings = spellings
+
+    @classmethod
+    def scan(cls, df: DataFrame, columns: list[str] | tuple[str, ...]) -> "LabelLookup":
+        columns = list(dict.fromkeys(columns))
+        tagged = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value"))
+                                     for c in columns]))
+        found = (df.select(tagged.alias("t")).select("t.name", "t.value")
+                 .where(F.col("value").rlike(_NON_ASCII)).distinct())
+        head = found.limit(len(columns) * MAX_LOOKUP_ENTRIES + 1).collect()
+        spellings: dict[str, dict[str, str] | None] = {c: {} for c in columns}
+        for row in head:
+            spellings[row.name][row.value] = normalize_text(row.value)
+        for c in columns:
+            if len(spellings[c]) > MAX_LOOKUP_ENTRIES:
+                spellings[c] = None
+        return cls(spellings)
+
+    def column(self, name: str) -> Column:
+        """``name`` normalized; null stays null."""
+        raw = F.col(name)
+        ascii_form = F.lower(F.trim(raw))
+        table = self.spellings.get(name)
+        if table is None:
+            return F.when(raw.rlike(_NON_ASCII), _normalize_series(raw)).otherwise(ascii_form)
+        if not table:
+            return ascii_form
+        pairs = []
+        for value, normalized in table.items():
+            pairs += [F.lit(value), F.lit(normalized)]
+        return F.when(raw.rlike(_NON_ASCII), F.element_at(F.create_map(*pairs), raw)) \
+            .otherwise(ascii_form)
+
+    def covers(self, columns) -> bool:
+        return all(c in self.spellings for c in columns)
+
+
+def with_normalized(df: DataFrame, *columns: str, labels: LabelLookup | None = None) -> DataFrame:
+    """Replace each named column by its normalized form.
+
+    Pass ``labels`` scanned from a cheaper frame (the raw feed) to avoid a
+    scan of ``df`` itself.
+    """
+    if labels is None or not labels.covers(columns):
+        labels = LabelLookup.scan(df, columns)
+    return df.withColumns({c: labels.column(c) for c in columns})

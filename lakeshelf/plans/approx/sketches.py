@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.text import with_normalized
+from lakeshelf.functions.text import LabelLookup, with_normalized
 from lakeshelf.plans.layers import silver
 from lakeshelf.session import materialize
 
@@ -30,10 +30,12 @@ def distinct_estimate(column: str):
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))
 
 
-def approx_distinct_customers_by_region_day(clean: DataFrame) -> DataFrame:
+def approx_distinct_customers_by_region_day(clean: DataFrame,
+        labels: LabelLookup | None = None) -> DataFrame:
     """Estimated distinct buying customers per normalized region and day."""
     rows = clean.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
-    rows = with_normalized(rows, "region").withColumn("sale_date", F.to_date("timestamp"))
+    rows = (with_normalized(rows, "region", labels=labels)
+            .withColumn("sale_date", F.to_date("timestamp")))
     return (rows.groupBy("region", "sale_date")
             .agg(distinct_estimate("customer_id").alias("customers"),
                  F.count(F.lit(1)).alias("transactions")))
@@ -48,10 +50,11 @@ def approx_distinct_visitors_daily(clean_events: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("events")))
 
 
-def approx_price_quantiles(clean: DataFrame) -> DataFrame:
+def approx_price_quantiles(clean: DataFrame,
+        labels: LabelLookup | None = None) -> DataFrame:
     """Approximate median and 90th-percentile unit price per category; each
     estimate is one of the category's prices."""
-    rows = with_normalized(clean.where(~F.isnan("price")), "category")
+    rows = with_normalized(clean.where(~F.isnan("price")), "category", labels=labels)
     quantiles = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
     return (rows.groupBy("category")
             .agg(F.count(F.lit(1)).alias("rows"), quantiles.alias("_q"))
@@ -77,7 +80,8 @@ def heavy_hitter_products(clean: DataFrame, share: float = HEAVY_SHARE) -> DataF
 
 def approx_distinct_customers_by_region_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per region and day from the landed sales."""
-    return approx_distinct_customers_by_region_day(silver.silver_sales(spark, data_dir))
+    return approx_distinct_customers_by_region_day(silver.silver_sales(spark, data_dir),
+                                                   labels=silver.sales_labels(spark, data_dir))
 
 
 def approx_distinct_visitors_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,8 @@ def approx_distinct_visitors_daily_job(spark: SparkSession, data_dir: str) -> Da
 
 def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quantiles per category from the landed sales."""
-    return approx_price_quantiles(silver.silver_sales(spark, data_dir))
+    return approx_price_quantiles(silver.silver_sales(spark, data_dir),
+                                  labels=silver.sales_labels(spark, data_dir))
 
 
 def heavy_hitter_products_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import finite_sum
-from lakeshelf.functions.text import with_normalized
+from lakeshelf.functions.text import LabelLookup, with_normalized
 from lakeshelf.operators.ranking import ntile_scores
 from lakeshelf.plans.layers import silver
 from lakeshelf.session import materialize
@@ -23,7 +25,8 @@ def known_dated(clean: DataFrame) -> DataFrame:
             .withColumn("sale_date", F.to_date("timestamp")))
 
 
-def customer_lifetime_summary(clean: DataFrame) -> DataFrame:
+def customer_lifetime_summary(clean: DataFrame,
+        labels: LabelLookup | None = None) -> DataFrame:
     """First and last purchase, counts, spend, stores and favourite category."""
     rows = known(clean)
     summary = (rows.groupBy("customer_id")
@@ -32,7 +35,8 @@ def customer_lifetime_summary(clean: DataFrame) -> DataFrame:
                     F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("units"),
                     finite_sum(REVENUE).alias("revenue"),
                     F.countDistinct("store_id").alias("stores")))
-    categories = with_normalized(rows.where(F.col("category").isNotNull()), "category")
+    categories = with_normalized(rows.where(F.col("category").isNotNull()), "category",
+                                 labels=labels)
     spend = categories.groupBy("customer_id", "category").agg(finite_sum(REVENUE).alias("_spend"))
     best = Window.partitionBy("customer_id").orderBy(F.col("_spend").desc(), "category")
     favourite = (spend.withColumn("_pick", F.row_number().over(best))
@@ -109,8 +113,13 @@ def new_vs_returning_customers_monthly(clean: DataFrame) -> DataFrame:
 
 
 def _over_clean(report):
+    takes_labels = "labels" in inspect.signature(report).parameters
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(silver.silver_sales(spark, data_dir))
+        clean = silver.silver_sales(spark, data_dir)
+        if takes_labels:
+            return report(clean, labels=silver.sales_labels(spark, data_dir))
+        return report(clean)
     job.__name__ = f"{report.__name__}_job"
     job.__doc__ = f"{report.__doc__.splitlines()[0]} (over the landed sales feed)"
     return job

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import finite_sum
-from lakeshelf.functions.text import with_normalized
+from lakeshelf.functions.text import LabelLookup, with_normalized
 from lakeshelf.operators.joins import broadcast_if_small
 from lakeshelf.plans.layers import silver
+from lakeshelf.session import materialize
 
 SEGMENTS = 4
 SEED = 42
@@ -23,14 +24,20 @@ POPULAR_PER_CATEGORY = 20
 
 
 def rfm_values(clean: DataFrame) -> DataFrame:
-    """Recency in days, number of sales and spend per known customer."""
+    """Recency in days, number of sales and spend per known customer.
+
+    Materialized: k-means passes over it once per iteration.
+    """
     rows = (clean.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
             .withColumn("sale_date", F.to_date("timestamp")))
-    as_of = rows.agg(F.max("sale_date")).first()[0]
-    return (rows.groupBy("customer_id")
-            .agg(F.datediff(F.lit(as_of), F.max("sale_date")).cast("int").alias("recency_days"),
-                 F.count(F.lit(1)).alias("frequency"),
-                 finite_sum("validated_revenue").alias("monetary")))
+    per_customer = materialize(
+        rows.groupBy("customer_id")
+        .agg(F.max("sale_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+             finite_sum("validated_revenue").alias("monetary")))
+    as_of = per_customer.agg(F.max("_last")).first()[0]
+    return materialize(per_customer.select(
+        "customer_id", F.datediff(F.lit(as_of), "_last").cast("int").alias("recency_days"),
+        "frequency", "monetary"))
 
 
 def segment_features(rfm: DataFrame) -> DataFrame:
@@ -71,7 +78,8 @@ def purchased_pairs(clean_events: DataFrame, clean_sales: DataFrame) -> DataFram
 
 def product_recommendations(clean_events: DataFrame, clean_sales: DataFrame,
                             top: int = TOP_RECOMMENDATIONS,
-                            popular: int = POPULAR_PER_CATEGORY) -> DataFrame:
+                            popular: int = POPULAR_PER_CATEGORY,
+        labels: LabelLookup | None = None) -> DataFrame:
     """Up to ``top`` products per customer, not yet bought.
 
     First come products the customer viewed, wishlisted or put in a cart
@@ -89,7 +97,8 @@ def product_recommendations(clean_events: DataFrame, clean_sales: DataFrame,
                 .groupBy("customer_id", "product_id").agg(F.sum(weight).alias("score"))
                 .withColumn("source", F.lit("interest")))
 
-    sales = with_normalized(clean_sales.where(F.col("category").isNotNull()), "category")
+    sales = with_normalized(clean_sales.where(F.col("category").isNotNull()), "category",
+                            labels=labels)
     by_category = (sales.groupBy("category", "product_id")
                    .agg(F.sum("quantity").alias("_units")))
     best = Window.partitionBy("category").orderBy(F.col("_units").desc(), "product_id")
@@ -126,4 +135,5 @@ def customer_segments_kmeans_job(spark: SparkSession, data_dir: str) -> DataFram
 def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations from the landed events and sales."""
     return product_recommendations(silver.silver_events(spark, data_dir),
-                                   silver.silver_sales(spark, data_dir))
+                                   silver.silver_sales(spark, data_dir),
+                                   labels=silver.sales_labels(spark, data_dir))

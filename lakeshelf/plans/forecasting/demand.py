@@ -23,7 +23,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.text import with_normalized
+from lakeshelf.functions.text import LabelLookup, with_normalized
 from lakeshelf.plans.layers import silver
 from lakeshelf.plans.signals.daily import signals_calendar_fill
 from lakeshelf.session import materialize
@@ -37,13 +37,15 @@ WINDOW_DAYS = 56
 MODEL_NAME = "signal_adjusted_rolling_median"
 
 
-def daily_units(clean_sales: DataFrame) -> DataFrame:
+def daily_units(clean_sales: DataFrame,
+        labels: LabelLookup | None = None) -> DataFrame:
     """Units per store, normalized category and sale date.
 
     Materialized once: the span, the fit and the scoring all read it, and it
     is small (stores x categories x days) next to the sales it summarizes.
     """
-    rows = with_normalized(clean_sales.where(F.col("timestamp").isNotNull()), "category")
+    rows = with_normalized(clean_sales.where(F.col("timestamp").isNotNull()), "category",
+                           labels=labels)
     return materialize(rows.groupBy("store_id", "category", F.to_date("timestamp").alias("day"))
                        .agg(F.sum("quantity").alias("units")))
 
@@ -76,9 +78,10 @@ def filled_units(daily: DataFrame, pairs: DataFrame, first: dt.date,
     return joined.select(*PAIR, "day", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
 
 
-def seasonal_naive_forecast(clean_sales: DataFrame) -> DataFrame:
+def seasonal_naive_forecast(clean_sales: DataFrame,
+                            daily: DataFrame | None = None) -> DataFrame:
     """Next week's units per active pair: the same weekday of the last week."""
-    daily = daily_units(clean_sales)
+    daily = daily_units(clean_sales) if daily is None else daily
     _, as_of = day_span(daily)
     if as_of is None:
         return daily.select(*PAIR, F.col("day").alias("forecast_date"),
@@ -125,10 +128,11 @@ def predict(levels: DataFrame, factor: float, holidays: DataFrame, pairs: DataFr
                          forecast.cast("double").alias("forecast_units"))
 
 
-def demand_forecast_backtest(clean_sales: DataFrame, clean_signals: DataFrame) -> DataFrame:
+def demand_forecast_backtest(clean_sales: DataFrame, clean_signals: DataFrame,
+                             daily: DataFrame | None = None) -> DataFrame:
     """Model against seasonal naive on the last 28 days, per active pair;
     the model is fitted on the days before them only."""
-    daily = daily_units(clean_sales)
+    daily = daily_units(clean_sales) if daily is None else daily
     first, as_of = day_span(daily)
     pairs = active_pairs(daily, as_of)
     holidays = holiday_calendar(clean_signals)
@@ -152,10 +156,10 @@ def demand_forecast_backtest(clean_sales: DataFrame, clean_signals: DataFrame) -
                  F.sum(F.abs(F.col("units") - F.col("forecast_units"))).alias("model_abs_error")))
 
 
-def demand_model(clean_sales: DataFrame, clean_signals: DataFrame
-                 ) -> tuple[DataFrame, dict]:
+def demand_model(clean_sales: DataFrame, clean_signals: DataFrame,
+                 daily: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """The 28-day forecast after the data ends, and the fitted parameters."""
-    daily = daily_units(clean_sales)
+    daily = daily_units(clean_sales) if daily is None else daily
     first, as_of = day_span(daily)
     pairs = active_pairs(daily, as_of)
     holidays = holiday_calendar(clean_signals)
@@ -183,22 +187,30 @@ def record_run(lake: Lake, params: dict, backtest: DataFrame) -> DataFrame:
     return lake.write(run, "reports", "demand_model_runs")
 
 
+def landed_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_units(silver.silver_sales(spark, data_dir),
+                       labels=silver.sales_labels(spark, data_dir))
+
+
 def seasonal_naive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal naive next-week forecast from the landed sales."""
-    return seasonal_naive_forecast(silver.silver_sales(spark, data_dir))
+    return seasonal_naive_forecast(silver.silver_sales(spark, data_dir),
+                                   daily=landed_daily_units(spark, data_dir))
 
 
 def demand_forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the demand model from the landed feeds."""
     return demand_forecast_backtest(silver.silver_sales(spark, data_dir),
-                                    silver.silver_signals(spark, data_dir))
+                                    silver.silver_signals(spark, data_dir),
+                                    daily=landed_daily_units(spark, data_dir))
 
 
 def demand_forecast_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """28-day demand forecast; the model run is recorded beside it."""
     sales = silver.silver_sales(spark, data_dir)
     signals = silver.silver_signals(spark, data_dir)
+    daily = landed_daily_units(spark, data_dir)
     lake = Lake.fresh(spark, "forecast")
-    forecast, params = demand_model(sales, signals)
-    record_run(lake, params, demand_forecast_backtest(sales, signals))
+    forecast, params = demand_model(sales, signals, daily=daily)
+    record_run(lake, params, demand_forecast_backtest(sales, signals, daily=daily))
     return lake.write(forecast, "gold", "demand_forecast_daily")

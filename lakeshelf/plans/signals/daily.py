@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import finite_sum
-from lakeshelf.functions.text import with_normalized
+from lakeshelf.functions.text import LabelLookup, with_normalized
 from lakeshelf.plans.layers import silver
 
 REGRESSION_TERMS = ["holiday_flag", "temperature", "promotion_intensity"]
@@ -81,7 +81,8 @@ def promotion_revenue_correlation(daily: DataFrame) -> DataFrame:
                      _guarded_corr("temperature").alias("temperature_correlation"))
 
 
-def temperature_band_sales(clean_sales: DataFrame, clean_signals: DataFrame) -> DataFrame:
+def temperature_band_sales(clean_sales: DataFrame, clean_signals: DataFrame,
+        labels: LabelLookup | None = None) -> DataFrame:
     """Average daily units per normalized category in 5-degree bands."""
     temps = (signals_calendar_fill(clean_signals).where(F.col("temperature").isNotNull())
              .select(F.col("date").alias("sale_date"),
@@ -90,7 +91,7 @@ def temperature_band_sales(clean_sales: DataFrame, clean_signals: DataFrame) ->
     rows = (clean_sales.where(F.col("timestamp").isNotNull())
             .withColumn("sale_date", F.to_date("timestamp"))
             .join(F.broadcast(temps), "sale_date"))
-    rows = with_normalized(rows, "category")
+    rows = with_normalized(rows, "category", labels=labels)
     per_band = rows.groupBy("band_low", "category").agg(F.sum("quantity").alias("units"))
     band_days = rows.groupBy("band_low").agg(F.countDistinct("sale_date").alias("days"))
     out = per_band.join(band_days, "band_low")
@@ -153,7 +154,8 @@ def promotion_revenue_correlation_job(spark: SparkSession, data_dir: str) -> Dat
 def temperature_band_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per day by temperature band and category."""
     return temperature_band_sales(silver.silver_sales(spark, data_dir),
-                                  silver.silver_signals(spark, data_dir))
+                                  silver.silver_signals(spark, data_dir),
+                                  labels=silver.sales_labels(spark, data_dir))
 
 
 def revenue_regression_on_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:

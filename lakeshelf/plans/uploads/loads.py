@@ -33,10 +33,19 @@ def rejected_upload_lines(lines: DataFrame) -> DataFrame:
 def ingest_pos_feed_files(lines: DataFrame, lake: Lake,
                           as_of: dt.datetime | None = None) -> DataFrame:
     """Write bronze ``uploads`` (valid lines, tagged POS_SYSTEM) and the
-    upload quarantine; return the bronze table."""
-    lake.write(rejected_upload_lines(lines), "quarantine", "uploads")
-    return lake.write(with_lineage(parsed_uploads(lines), feeds.SOURCE_TAGS[feeds.POS_TRANSACTIONS],
-                                   as_of), "bronze", "uploads")
+    upload quarantine; return the bronze table.
+
+    Lines are parsed once into ``state/upload_lines``; both outputs filter
+    that table.  (Filtering the parse directly would let the optimizer copy
+    the whole field-splitting expression into every column it feeds.)
+    """
+    parsed = lake.write(parse_upload_lines(lines).drop("_fields", "_text"), "state",
+                        "upload_lines")
+    lake.write(parsed.where(~F.col("valid")).select("file_name", "line_no", "line", "reason"),
+               "quarantine", "uploads")
+    rows = parsed.where("valid").select(*UPLOAD_COLUMNS)
+    return lake.write(with_lineage(rows, feeds.SOURCE_TAGS[feeds.POS_TRANSACTIONS], as_of),
+                      "bronze", "uploads")
 
 
 def feed_upload_audit(lines: DataFrame) -> DataFrame:

@@ -70,9 +70,14 @@ class FirstArrivalWriter:
         first.write.mode("overwrite").parquet(f"{self.kept_dir}/batch_id={batch_id}")
 
 
+# Landed files merged per micro-batch.  Results do not depend on it: the
+# order inside a batch is re-established by the ordered keep-first.
+FILES_PER_TRIGGER = 4
+
+
 def run_first_arrival(spark: SparkSession, landing_dir: str, schema: str, kept_dir: str,
                       checkpoint: str, key: str, order: list[Column],
-                      files_per_trigger: int = 1) -> None:
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Consume every landed file not yet read and merge it into the kept
     table; returns when the available files are processed."""
     query = (arrival_stream(spark, landing_dir, schema, files_per_trigger)

@@ -30,7 +30,7 @@ from lakeshelf.streaming.arrivals import arrival_stream, is_late, kept_rows, run
 EVENT_SCHEMA = feeds.ddl(feeds.EVENT_FIELDS)
 SALES_SCHEMA = feeds.ddl(feeds.SALES_FIELDS)
 # Downstream queries read this many kept files per trigger.
-DOWNSTREAM_FILES_PER_TRIGGER = 64
+DOWNSTREAM_FILES_PER_TRIGGER = 256
 
 
 def _truncate(column: str, micros: int) -> Column:
