@@ -4,32 +4,35 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshelf.session import run_folder
 from lakeshelf.sources.files import parquet_overwrite, parquet_scan
 
-LAYERS = ("bronze", "silver", "gold", "marts", "quarantine", "reports", "state")
+LAYERS = ("bronze", "silver", "gold", "marts", "quarantine", "reports", "state", "stream")
+_MARK = "_current-"
 
 
 @dataclass(frozen=True)
 class Lake:
     """Tables addressed as ``<root>/<layer>/<table>``.
 
-    Every write replaces the whole table by writing a new version folder and
-    then switching the table's ``_current`` pointer to it.  A DataFrame that
-    is still reading the previous version keeps a consistent snapshot, a job
-    never writes into the folder it reads, and a write that fails before the
-    switch leaves the previous version in force (rerunning recovers).
-    ``write`` returns the new version read back, so callers continue from the
-    persisted data and the lineage that produced it is cut.
+    Every write replaces the whole table by writing a new version folder
+    ``v-<time>-<id>`` and then committing it: an empty marker file
+    ``_current-<time>-<version>`` is created next to it (file creation is
+    atomic), and readers take the newest marker.  A DataFrame still reading
+    the previous version keeps a consistent snapshot, a job never writes into
+    the folder it reads, and a write that fails before its marker exists
+    leaves the previous version in force, so rerunning recovers.  ``write``
+    returns the new version read back, which cuts the lineage that produced
+    it.
     """
 
     spark: SparkSession
     root: str
+    _current: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "lake") -> "Lake":
@@ -39,28 +42,43 @@ class Lake:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def _pointer(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/_current"
+    def _hadoop(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _committed_version(self, layer: str, table: str) -> str | None:
+        fs, pattern = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}*")
+        marks = fs.globStatus(pattern)
+        names = [m.getPath().getName() for m in marks] if marks else []
+        if not names:
+            return None
+        return max(names).split("-", 2)[2]
 
     def path(self, layer: str, table: str) -> str:
-        """Folder of the table's current version."""
-        return self.spark.read.json(self._pointer(layer, table)).first()["path"]
+        """Folder of the table's committed version."""
+        key = (layer, table)
+        if key not in self._current:
+            version = self._committed_version(layer, table)
+            if version is None:
+                raise FileNotFoundError(f"no committed version of {layer}/{table}")
+            self._current[key] = f"{self.table_dir(layer, table)}/{version}"
+        return self._current[key]
 
     def read(self, layer: str, table: str) -> DataFrame:
         return parquet_scan(self.spark, self.path(layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str,
               partition_by: list[str] | None = None) -> DataFrame:
-        version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        stamp = f"{time.time_ns():020d}"
+        version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
         target = f"{self.table_dir(layer, table)}/{version}"
         parquet_overwrite(df, target, partition_by)
-        pointer = self.spark.createDataFrame([(target,)], "path string")
-        pointer.coalesce(1).write.mode("overwrite").json(self._pointer(layer, table))
+        fs, mark = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}{stamp}-{version}")
+        fs.createNewFile(mark)
+        self._current[(layer, table)] = target
         return parquet_scan(self.spark, target)
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.path(layer, table)
-        except AnalysisException:
-            return False
-        return True
+        return (layer, table) in self._current or \
+            self._committed_version(layer, table) is not None
