@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Zone-less timestamps in CSV feeds written and read by this package.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
              strict: bool = False) -> DataFrame:
@@ -16,7 +19,9 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
     turns malformed values into a failed load instead of nulls.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", False))
+              .option("multiLine", False).option("timestampNTZFormat", TIMESTAMP_FORMAT)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -42,9 +47,10 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None =
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headed CSV feed folder, replacing the old one.
 
-    Quotes inside fields are doubled so that the feed reads back unchanged
-    with :func:`csv_scan`.
+    Quotes inside fields are doubled and padding is kept, so that the feed
+    reads back unchanged with :func:`csv_scan`.
     """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
