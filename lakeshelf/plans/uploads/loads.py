@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import validated_revenue
 from lakeshelf.operators.dedup import keep_first
+from lakeshelf.operators.joins import broadcast_if_small
 from lakeshelf.plans.layers import silver
 from lakeshelf.plans.layers.bronze import with_lineage
 from lakeshelf.sources import feeds
@@ -83,7 +84,8 @@ def upsert_corrections(clean_sales: DataFrame, uploads: DataFrame) -> DataFrame:
     uploads twice gives the same table.
     """
     latest = latest_corrections(uploads).select(*feeds.SALES_COLUMNS)
-    kept = clean_sales.join(latest.select("transaction_id"), "transaction_id", "left_anti")
+    ids = broadcast_if_small(latest.select("transaction_id"))
+    kept = clean_sales.join(ids, "transaction_id", "left_anti")
     changed = (latest.where(F.coalesce(silver.valid_sale(), F.lit(False)))
                .withColumn("validated_revenue", validated_revenue()))
     return kept.select(*CLEAN_COLUMNS).unionByName(changed.select(*CLEAN_COLUMNS))
@@ -99,6 +101,20 @@ def merge_corrections_into(lake: Lake, uploads: DataFrame) -> DataFrame:
     return lake.write(merged, "silver", "sales")
 
 
+def merge_by_key(survivors: DataFrame, batch: DataFrame) -> DataFrame:
+    """Survivors after a batch: only ids that occur in the batch are
+    re-decided (null ids are one id); all other rows pass through.
+
+    The batch's ids are broadcast when their count is small (checked), so
+    the semi and anti joins read the survivors table without shuffling it.
+    """
+    ids = broadcast_if_small(batch.select(F.col("transaction_id").alias("_id")).distinct())
+    same_id = F.col("transaction_id").eqNullSafe(F.col("_id"))
+    untouched = survivors.join(ids, same_id, "left_anti")
+    touched = survivors.join(ids, same_id, "left_semi")
+    return untouched.unionByName(silver.sales_survivors(touched.unionByName(batch)))
+
+
 class IncrementalSalesLoad:
     """Arrival-day batches merged into the clean sales table, resumable.
 
@@ -132,10 +148,11 @@ class IncrementalSalesLoad:
         newest = batch.agg(F.max(day)).first()[0]
         if newest is None:
             return self.lake.read("silver", "sales")
-        seen = batch
-        if last is not None:
-            seen = self.lake.read("state", "sales_survivors").unionByName(batch)
-        survivors = self.lake.write(silver.sales_survivors(seen), "state", "sales_survivors")
+        if last is None:
+            merged = silver.sales_survivors(batch)
+        else:
+            merged = merge_by_key(self.lake.read("state", "sales_survivors"), batch)
+        survivors = self.lake.write(merged, "state", "sales_survivors")
         clean = (survivors.where(F.coalesce(silver.valid_sale(), F.lit(False)))
                  .withColumn("validated_revenue", validated_revenue()))
         table = self.lake.write(clean, "silver", "sales")

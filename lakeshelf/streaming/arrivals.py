@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.operators.dedup import keep_first
+from lakeshelf.operators.joins import broadcast_if_small
 
 LATE_HOURS = 48
 
@@ -64,9 +65,14 @@ class FirstArrivalWriter:
         try:
             seen = (spark.read.parquet(self.kept_dir).where(F.col("batch_id") < batch_id)
                     .select(F.col(self.key).alias("_seen")))
-            first = first.join(seen, first[self.key].eqNullSafe(seen["_seen"]), "left_anti")
         except AnalysisException:
-            pass
+            seen = None
+        if seen is not None:
+            # Look up only this batch's keys (a checked broadcast), so earlier
+            # batches are scanned on one column without being shuffled.
+            keys = broadcast_if_small(first.select(F.col(self.key).alias("_key")))
+            hits = seen.join(keys, seen["_seen"].eqNullSafe(keys["_key"]), "left_semi")
+            first = first.join(hits, first[self.key].eqNullSafe(hits["_seen"]), "left_anti")
         first.write.mode("overwrite").parquet(f"{self.kept_dir}/batch_id={batch_id}")
 
 
