@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.sessions import assign_sessions, micros, timestamp_of
+from lakeshelf.operators.sessions import gap_sessions, micros, timestamp_of
 from lakeshelf.plans.layers import silver
+from lakeshelf.session import materialize
 from lakeshelf.sources import feeds
 
 SESSION_GAP_MINUTES = 30
@@ -22,34 +23,32 @@ def event_kind() -> Column:
     return F.lower(F.trim(F.col("event_type")))
 
 
-def sessionized(clean_events: DataFrame) -> DataFrame:
-    """Clean events of known customers with their visit number and bounds."""
-    rows = clean_events.withColumn("kind", event_kind())
-    return assign_sessions(rows, "customer_id", "event_timestamp", SESSION_GAP_MINUTES)
+def local_visits(clean_events: DataFrame) -> DataFrame:
+    """Local visit summaries of known customers with their visit number: event
+    count, cart and purchase flags and the set of viewed products."""
+    kind = event_kind()
+    aggregates = [
+        F.count(F.lit(1)).alias("_events"),
+        F.max(F.coalesce(kind == "add_to_cart", F.lit(False))).alias("_cart"),
+        F.max(F.coalesce(kind == "purchase", F.lit(False))).alias("_purchase"),
+        F.collect_set(F.when(kind == "view", F.col("product_id"))).alias("_viewed"),
+    ]
+    return gap_sessions(clean_events, "customer_id", "event_timestamp", aggregates,
+                        SESSION_GAP_MINUTES)
 
 
 def customer_sessions(clean_events: DataFrame) -> DataFrame:
     """One row per visit: bounds, events, distinct products viewed, cart and
     purchase flags."""
-    rows = sessionized(clean_events)
-    viewed = F.when(F.col("kind") == "view", F.col("product_id"))
-    return (rows.groupBy("customer_id", "session_number")
-            .agg(timestamp_of_min("session_start_us").alias("session_start"),
-                 timestamp_of_max("session_end_us").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.countDistinct(viewed).alias("products_viewed"),
-                 F.max(F.coalesce(F.col("kind") == "add_to_cart", F.lit(False)))
-                 .alias("has_cart"),
-                 F.max(F.coalesce(F.col("kind") == "purchase", F.lit(False)))
-                 .alias("has_purchase")))
-
-
-def timestamp_of_min(column: str) -> Column:
-    return F.timestamp_micros(F.min(column)).cast("timestamp_ntz")
-
-
-def timestamp_of_max(column: str) -> Column:
-    return F.timestamp_micros(F.max(column)).cast("timestamp_ntz")
+    visits = local_visits(clean_events)
+    return (visits.groupBy("customer_id", "session_number")
+            .agg(timestamp_of(F.min("session_start_us")).alias("session_start"),
+                 timestamp_of(F.max("session_end_us")).alias("session_end"),
+                 F.sum("_events").alias("events"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("_viewed"))))
+                 .cast("bigint").alias("products_viewed"),
+                 F.max("_cart").alias("has_cart"),
+                 F.max("_purchase").alias("has_purchase")))
 
 
 def cart_abandonment_daily(clean_events: DataFrame) -> DataFrame:
@@ -76,9 +75,10 @@ def product_coview_pairs(clean_events: DataFrame,
     on the left side, with the right side repeated per slice, so the pairs
     of one huge visit are produced by many tasks instead of one.
     """
-    views = (sessionized(clean_events)
-             .where((F.col("kind") == "view") & F.col("product_id").isNotNull())
-             .select("customer_id", "session_number", "product_id").distinct())
+    views = materialize(
+        local_visits(clean_events)
+        .select("customer_id", "session_number", F.explode("_viewed").alias("product_id"))
+        .distinct())
     frequent = (views.groupBy("product_id").agg(F.count(F.lit(1)).alias("_visits"))
                 .where(F.col("_visits") >= min_sessions).select("product_id"))
     views = views.join(frequent, "product_id", "left_semi")
