@@ -112,6 +112,24 @@ def new_vs_returning_customers_monthly(clean: DataFrame) -> DataFrame:
                       "transactions")
 
 
+def repeat_purchase_interval(clean: DataFrame) -> DataFrame:
+    """Days between consecutive purchase days of each repeat customer.
+
+    Per known customer with purchases on at least two distinct days: the
+    number of purchase days and the median and mean gap in days between
+    consecutive ones.  The window runs over one customer's distinct purchase
+    days, bounded by the calendar.
+    """
+    days = known_dated(clean).select("customer_id", "sale_date").distinct()
+    order = Window.partitionBy("customer_id").orderBy("sale_date")
+    gaps = (days.withColumn("_gap", F.datediff("sale_date", F.lag("sale_date").over(order)))
+            .groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("purchase_days"),
+                 F.percentile("_gap", F.lit(0.5)).alias("median_gap_days"),
+                 F.avg("_gap").alias("mean_gap_days")))
+    return gaps.where(F.col("purchase_days") >= 2)
+
+
 def _over_clean(report):
     takes_labels = "labels" in inspect.signature(report).parameters
 
@@ -129,3 +147,4 @@ customer_lifetime_summary_job = _over_clean(customer_lifetime_summary)
 customer_rfm_job = _over_clean(customer_rfm)
 customer_monthly_cohort_retention_job = _over_clean(customer_monthly_cohort_retention)
 new_vs_returning_customers_monthly_job = _over_clean(new_vs_returning_customers_monthly)
+repeat_purchase_interval_job = _over_clean(repeat_purchase_interval)

@@ -99,6 +99,44 @@ def temperature_band_sales(clean_sales: DataFrame, clean_signals: DataFrame,
                       (F.col("units") / F.col("days")).alias("units_per_day"))
 
 
+HIGH_PROMOTION = 0.5
+
+
+def promotion_lift_by_category(clean_sales: DataFrame, clean_signals: DataFrame,
+                               labels: LabelLookup | None = None,
+                               threshold: float = HIGH_PROMOTION) -> DataFrame:
+    """Revenue per day of each normalized category on high-promotion days
+    (promotion intensity at or above ``threshold``) against other days.
+
+    Days are sale dates whose promotion intensity is known in the signal
+    calendar; a category's average divides its revenue by the number of such
+    days over all categories, so days without that category's sales count
+    as zero.
+    """
+    promo = (signals_calendar_fill(clean_signals).where(F.col("promotion_intensity").isNotNull())
+             .select(F.col("date").alias("sale_date"),
+                     (F.col("promotion_intensity") >= threshold).alias("high")))
+    rows = (clean_sales.where(F.col("timestamp").isNotNull())
+            .withColumn("sale_date", F.to_date("timestamp"))
+            .join(F.broadcast(promo), "sale_date"))
+    days = rows.groupBy("high").agg(F.countDistinct("sale_date").alias("_days"))
+    counts = {r["high"]: r["_days"] for r in days.collect()}
+    high_days, low_days = counts.get(True, 0), counts.get(False, 0)
+    rows = with_normalized(rows, "category", labels=labels)
+    revenue = F.when(~F.isnan("validated_revenue"), F.col("validated_revenue"))
+    out = (rows.groupBy("category")
+           .agg(F.coalesce(F.sum(F.when(F.col("high"), revenue)), F.lit(0.0)).alias("_high"),
+                F.coalesce(F.sum(F.when(~F.col("high"), revenue)), F.lit(0.0)).alias("_low")))
+    avg_high = F.col("_high") / F.lit(high_days) if high_days else F.lit(None).cast("double")
+    avg_low = F.col("_low") / F.lit(low_days) if low_days else F.lit(None).cast("double")
+    out = out.select("category", F.lit(high_days).cast("bigint").alias("high_days"),
+                     F.lit(low_days).cast("bigint").alias("low_days"),
+                     avg_high.alias("avg_high_revenue"), avg_low.alias("avg_low_revenue"))
+    lift = F.when(F.col("avg_low_revenue") != 0,
+                  F.col("avg_high_revenue") / F.col("avg_low_revenue") - 1)
+    return out.withColumn("lift", lift)
+
+
 def revenue_regression_on_signals(daily: DataFrame, spark: SparkSession) -> DataFrame:
     """Least-squares fit of daily revenue on the three signals.
 
@@ -161,3 +199,10 @@ def temperature_band_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_regression_on_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue regressed on holiday, temperature and promotion."""
     return revenue_regression_on_signals(daily_sales_with_signals_job(spark, data_dir), spark)
+
+
+def promotion_lift_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category revenue on high- against low-promotion days."""
+    return promotion_lift_by_category(silver.silver_sales(spark, data_dir),
+                                      silver.silver_signals(spark, data_dir),
+                                      labels=silver.sales_labels(spark, data_dir))
