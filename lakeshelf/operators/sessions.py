@@ -20,13 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.clock import epoch_micros, from_epoch_micros
+
 MICROS_PER_MINUTE = 60_000_000
 SLICE_MICROS = 3_600_000_000
 
 
 def micros(column: str) -> Column:
     """A zone-less timestamp as microseconds since the epoch."""
-    return F.unix_micros(F.col(column).cast("timestamp"))
+    return epoch_micros(column)
 
 
 def gap_sessions(events: DataFrame, key: str, time: str, aggregates: list[Column],
@@ -71,5 +73,4 @@ def gap_sessions(events: DataFrame, key: str, time: str, aggregates: list[Column
 
 def timestamp_of(micros_column: str | Column) -> Column:
     """Microseconds since the epoch back to a zone-less timestamp."""
-    col = F.col(micros_column) if isinstance(micros_column, str) else micros_column
-    return F.timestamp_micros(col).cast("timestamp_ntz")
+    return from_epoch_micros(micros_column)

@@ -14,6 +14,7 @@ import inspect
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.clock import lag_micros
 from lakeshelf.functions.measures import finite_sum, non_nan, ratio
 from lakeshelf.functions.text import LabelLookup, with_normalized
 from lakeshelf.plans.layers import silver
@@ -266,10 +267,6 @@ def sales_duplicate_report(sales: DataFrame) -> DataFrame:
     return report.where(F.col("row_count") > 1)
 
 
-def _micros(column: str) -> Column:
-    return F.unix_micros(F.col(column).cast("timestamp"))
-
-
 def late_arrival_report(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Arrival lag per feed and event day over every raw row."""
     day_us, week_us = 86_400_000_000, 7 * 86_400_000_000
@@ -277,7 +274,7 @@ def late_arrival_report(sales: DataFrame, events: DataFrame) -> DataFrame:
     def lags(df: DataFrame, feed: str, event_time: str) -> DataFrame:
         return (df.where(F.col(event_time).isNotNull())
                 .select(F.lit(feed).alias("feed"), F.to_date(event_time).alias("event_date"),
-                        (_micros("received_at") - _micros(event_time)).alias("_lag")))
+                        lag_micros("received_at", event_time).alias("_lag")))
 
     rows = lags(sales, feeds.POS_TRANSACTIONS, "timestamp").unionByName(
         lags(events, feeds.CUSTOMER_EVENTS, "event_timestamp"))

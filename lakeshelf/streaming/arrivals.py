@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.clock import lag_micros
 from lakeshelf.operators.dedup import keep_first
 from lakeshelf.operators.joins import broadcast_if_small
 
@@ -46,8 +47,7 @@ def kept_rows(spark: SparkSession, kept_dir: str, schema: str) -> DataFrame:
 def is_late(event_time: str, hours: int = LATE_HOURS) -> Column:
     """True when the event time is missing or the row arrived more than
     ``hours`` after it."""
-    lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
-           - F.unix_micros(F.col(event_time).cast("timestamp")))
+    lag = lag_micros("received_at", event_time)
     return F.col(event_time).isNull() | (lag > hours * 3_600_000_000)
 
 

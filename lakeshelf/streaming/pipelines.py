@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.clock import truncate_micros
 from lakeshelf.functions.measures import finite_sum, validated_revenue
 from lakeshelf.operators.dedup import ascending_nulls_last
 from lakeshelf.plans.layers.silver import EVENT_SURVIVOR_ORDER, valid_sale
@@ -35,8 +36,7 @@ DOWNSTREAM_FILES_PER_TRIGGER = 256
 
 def _truncate(column: str, micros: int) -> Column:
     """Timestamp truncated to a multiple of ``micros`` since the epoch."""
-    t = F.unix_micros(F.col(column).cast("timestamp"))
-    return F.timestamp_micros(F.floor(t / micros) * micros).cast("timestamp_ntz")
+    return truncate_micros(column, micros)
 
 
 def _kind() -> Column:
