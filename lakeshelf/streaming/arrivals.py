@@ -1,19 +1,22 @@
 """First-arrival deduplication of a feed delivered as a stream.
 
-The feed lands as Parquet files in arrival order; a file-stream query reads
-them a few files per trigger.  Each micro-batch is merged in
-``foreachBatch``:
-
-* the batch's first arrival per key is chosen with an ordered
-  ``keep_first`` (least ``received_at``, then a fixed column order);
-* keys already kept by earlier batches are removed with a null-safe
-  anti-join against the kept table;
-* the new rows are written to the kept table's ``batch_id=<n>`` folder with
-  overwrite, so a batch replayed after a failure rewrites the same folder
-  instead of appending twice.
-
-The stream checkpoint records which files were consumed, so a restart
-continues with the next unread file: nothing is lost or repeated.
+The feed lands as Parquet files in arrival order and a file-stream query
+reads them a few files per trigger.  Deduplication is a Structured Streaming
+stateful aggregation keyed by the id; the state store keeps, per key:
+
+* the smallest (received_at, order columns..., row) seen so far, which is the
+  key's first arrival (order columns compare with nulls last; NaN sorts
+  above numbers);
+* the processing time of the micro-batch that first saw the key and of the
+  latest one (``current_timestamp()`` is fixed per micro-batch and replayed
+  unchanged after a restart).
+
+In update mode each micro-batch emits the keys it touched; the sink appends
+only keys first seen in that batch, writing the kept table's
+``batch_id=<n>`` folder with overwrite, so a replayed batch rewrites its own
+folder instead of appending twice.  Per-batch work is proportional to the
+batch, not to the history, and the checkpoint holds both file progress and
+state, so a restart neither loses nor repeats an id.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.clock import lag_micros
-from lakeshelf.operators.dedup import keep_first
-from lakeshelf.operators.joins import broadcast_if_small
 
 LATE_HOURS = 48
+# Landed files read per micro-batch.  Results do not depend on it.
+FILES_PER_TRIGGER = 8
 
 
 def arrival_stream(spark: SparkSession, landing_dir: str, schema: str,
@@ -51,43 +54,39 @@ def is_late(event_time: str, hours: int = LATE_HOURS) -> Column:
     return F.col(event_time).isNull() | (lag > hours * 3_600_000_000)
 
 
-class FirstArrivalWriter:
-    """``foreachBatch`` function keeping the first arrival of each key."""
+def first_arrival_state(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Per key: ``_first`` (the first-arrival row as a struct) and the
+    micro-batch times ``_since`` (first seen) and ``_now`` (last seen)."""
+    columns = stream.columns
+    sort_key = [F.col("received_at").alias("_s0")]
+    for i, name in enumerate(order, start=1):
+        sort_key += [F.col(name).isNull().alias(f"_n{i}"), F.col(name).alias(f"_s{i}")]
+    row = F.struct(*sort_key, F.struct(*columns).alias("row"))
+    return (stream.withColumn("_batch_time", F.current_timestamp())
+            .groupBy(key)
+            .agg(F.min(row).alias("_first"), F.min("_batch_time").alias("_since"),
+                 F.max("_batch_time").alias("_now")))
 
-    def __init__(self, kept_dir: str, key: str, order: list[Column]):
+
+class FirstArrivalSink:
+    """``foreachBatch`` sink appending the keys first seen in each batch."""
+
+    def __init__(self, kept_dir: str):
         self.kept_dir = kept_dir.rstrip("/")
-        self.key = key
-        self.order = [F.col("received_at").asc()] + order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = keep_first(batch, [self.key], self.order)
-        try:
-            seen = (spark.read.parquet(self.kept_dir).where(F.col("batch_id") < batch_id)
-                    .select(F.col(self.key).alias("_seen")))
-        except AnalysisException:
-            seen = None
-        if seen is not None:
-            # Look up only this batch's keys (a checked broadcast), so earlier
-            # batches are scanned on one column without being shuffled.
-            keys = broadcast_if_small(first.select(F.col(self.key).alias("_key")))
-            hits = seen.join(keys, seen["_seen"].eqNullSafe(keys["_key"]), "left_semi")
-            first = first.join(hits, first[self.key].eqNullSafe(hits["_seen"]), "left_anti")
-        first.write.mode("overwrite").parquet(f"{self.kept_dir}/batch_id={batch_id}")
-
-
-# Landed files merged per micro-batch.  Results do not depend on it: the
-# order inside a batch is re-established by the ordered keep-first.
-FILES_PER_TRIGGER = 4
+        new = batch.where(F.col("_since") == F.col("_now")).select("_first.row.*")
+        new.write.mode("overwrite").parquet(f"{self.kept_dir}/batch_id={batch_id}")
 
 
 def run_first_arrival(spark: SparkSession, landing_dir: str, schema: str, kept_dir: str,
-                      checkpoint: str, key: str, order: list[Column],
+                      checkpoint: str, key: str, order: list[str],
                       files_per_trigger: int = FILES_PER_TRIGGER) -> None:
-    """Consume every landed file not yet read and merge it into the kept
-    table; returns when the available files are processed."""
-    query = (arrival_stream(spark, landing_dir, schema, files_per_trigger)
-             .writeStream.foreachBatch(FirstArrivalWriter(kept_dir, key, order))
+    """Consume every landed file not yet read and append the new first
+    arrivals to the kept table; returns when the available files are done."""
+    stream = arrival_stream(spark, landing_dir, schema, files_per_trigger)
+    query = (first_arrival_state(stream, key, order)
+             .writeStream.outputMode("update").foreachBatch(FirstArrivalSink(kept_dir))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.clock import truncate_micros
 from lakeshelf.functions.measures import finite_sum, validated_revenue
-from lakeshelf.operators.dedup import ascending_nulls_last
 from lakeshelf.plans.layers.silver import EVENT_SURVIVOR_ORDER, valid_sale
 from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
@@ -88,7 +87,7 @@ class EventStreams(_Pipeline):
     def run(self, landing_dir: str) -> None:
         run_first_arrival(self.spark, landing_dir, EVENT_SCHEMA, self.path("kept"),
                           self.path("checkpoints/dedup"), "event_id",
-                          ascending_nulls_last(EVENT_SURVIVOR_ORDER[:-1]))
+                          EVENT_SURVIVOR_ORDER[:-1])
         kept = self._kept_stream(EVENT_SCHEMA)
         late = is_late("event_timestamp")
         self._to_files(kept.where(late), "late", "late")
@@ -146,8 +145,7 @@ class SalesStreams(_Pipeline):
         super().__init__(lake, "sales")
 
     def run(self, landing_dir: str) -> None:
-        order = ascending_nulls_last([c for c in feeds.SALES_COLUMNS
-                                      if c not in ("transaction_id", "received_at")])
+        order = [c for c in feeds.SALES_COLUMNS if c not in ("transaction_id", "received_at")]
         run_first_arrival(self.spark, landing_dir, SALES_SCHEMA, self.path("kept"),
                           self.path("checkpoints/dedup"), "transaction_id", order)
         kept = self._kept_stream(SALES_SCHEMA)
