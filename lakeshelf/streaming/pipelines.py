@@ -54,18 +54,25 @@ class _Pipeline:
     def path(self, part: str) -> str:
         return f"{self.base}/{part}"
 
-    def _to_table(self, frame: DataFrame, mode: str, table: str, checkpoint: str) -> None:
+    def _to_table(self, frame: DataFrame, mode: str, table: str, checkpoint: str):
         def publish(batch: DataFrame, batch_id: int) -> None:
             self.lake.write(batch, "stream", table)
 
-        (frame.writeStream.outputMode(mode).foreachBatch(publish)
-         .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
-         .trigger(availableNow=True).start().awaitTermination())
+        return (frame.writeStream.outputMode(mode).foreachBatch(publish)
+                .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
+                .trigger(availableNow=True).start())
 
-    def _to_files(self, frame: DataFrame, folder: str, checkpoint: str) -> None:
-        (frame.writeStream.format("parquet").option("path", self.path(folder))
-         .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
-         .trigger(availableNow=True).start().awaitTermination())
+    def _to_files(self, frame: DataFrame, folder: str, checkpoint: str):
+        return (frame.writeStream.format("parquet").option("path", self.path(folder))
+                .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
+                .trigger(availableNow=True).start())
+
+    @staticmethod
+    def _await(queries) -> None:
+        """Wait for downstream queries started together (they only read the
+        kept table, so they run side by side)."""
+        for query in queries:
+            query.awaitTermination()
 
     def _kept_stream(self, schema: str) -> DataFrame:
         return arrival_stream(self.spark, self.path("kept"), schema,
@@ -90,23 +97,25 @@ class EventStreams(_Pipeline):
                           EVENT_SURVIVOR_ORDER[:-1])
         kept = self._kept_stream(EVENT_SCHEMA)
         late = is_late("event_timestamp")
-        self._to_files(kept.where(late), "late", "late")
         on_time = kept.where(~late)
         counts = (on_time.groupBy(_truncate("event_timestamp", 300_000_000).alias("window_start"),
                                   _kind().alias("event_type"))
                   .agg(F.count(F.lit(1)).alias("events")))
-        self._to_table(counts, "complete", "event_counts_5min", "counts")
         known = on_time.where(F.col("customer_id").isNotNull())
         buckets = (known.groupBy(_truncate("event_timestamp", 900_000_000).alias("bucket"),
                                  "customer_id").agg(F.count(F.lit(1)).alias("events")))
-        self._to_table(buckets, "complete", "active_buckets", "active")
         sessions = (known.groupBy("customer_id",
                                   F.session_window("event_timestamp", "30 minutes"))
                     .agg(F.count(F.lit(1)).alias("events")))
-        self._to_table(sessions.select(
-            "customer_id", F.col("session_window.start").cast("timestamp_ntz")
-            .alias("session_start"), F.col("session_window.end").cast("timestamp_ntz")
-            .alias("session_end"), "events"), "complete", "session_windows", "sessions")
+        self._await([
+            self._to_files(kept.where(late), "late", "late"),
+            self._to_table(counts, "complete", "event_counts_5min", "counts"),
+            self._to_table(buckets, "complete", "active_buckets", "active"),
+            self._to_table(sessions.select(
+                "customer_id", F.col("session_window.start").cast("timestamp_ntz")
+                .alias("session_start"), F.col("session_window.end").cast("timestamp_ntz")
+                .alias("session_end"), "events"), "complete", "session_windows", "sessions"),
+        ])
 
     def kept(self) -> DataFrame:
         return kept_rows(self.spark, self.path("kept"), EVENT_SCHEMA)
@@ -154,14 +163,16 @@ class SalesStreams(_Pipeline):
         kpis = (valid.groupBy("region", "category")
                 .agg(F.sum("validated_revenue").alias("total_revenue"),
                      F.count("transaction_id").alias("transaction_count")))
-        self._to_table(kpis, "complete", "sales_kpis", "kpis")
         late = is_late("timestamp")
-        self._to_files(valid.where(late), "late", "late")
         hourly = (valid.where(~late)
                   .groupBy("store_id", _truncate("timestamp", 3_600_000_000).alias("hour_start"))
                   .agg(F.count(F.lit(1)).alias("transactions"),
                        finite_sum("validated_revenue").alias("revenue")))
-        self._to_table(hourly, "complete", "store_revenue_hourly", "hourly")
+        self._await([
+            self._to_table(kpis, "complete", "sales_kpis", "kpis"),
+            self._to_files(valid.where(late), "late", "late"),
+            self._to_table(hourly, "complete", "store_revenue_hourly", "hourly"),
+        ])
 
     def kept(self) -> DataFrame:
         return kept_rows(self.spark, self.path("kept"), SALES_SCHEMA)
