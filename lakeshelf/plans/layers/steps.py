@@ -33,12 +33,12 @@ def parquet_scan_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_overwrite_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sales feed twice to one path; the second write replaces the
-    first.  Returns the table as stored."""
+    """Write the sales feed twice to a folder made for this run; the second
+    write replaces the first.  Returns the table as stored."""
     path = run_folder(spark, "parquet-overwrite")
     rows = feeds.sales(spark, data_dir)
     parquet_overwrite(rows, path)
-    parquet_overwrite(rows, path)
+    parquet_overwrite(rows, path, replace=True)
     return parquet_scan(spark, path)
 
 

@@ -36,21 +36,32 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                      replace: bool = False) -> None:
+    """Write ``df`` as a Parquet table at ``path``.
+
+    An existing table is only replaced with ``replace=True``, which callers
+    use for folders they created themselves in the same run; otherwise the
+    write refuses to touch existing data.  Layer tables get whole-table
+    replacement without deleting anything through versioned folders
+    (:class:`lakeshelf.sources.lake.Lake`).
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV feed folder, replacing the old one.
+def csv_sink(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as a headed CSV feed folder.
 
     Quotes inside fields are doubled and padding is kept, so that the feed
-    reads back unchanged with :func:`csv_scan`.
+    reads back unchanged with :func:`csv_scan`.  An existing folder is only
+    replaced with ``replace=True`` (for folders the caller created in the
+    same run).
     """
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.write.mode("overwrite" if replace else "errorifexists")
+     .option("header", True).option("escape", '"')
      .option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
