@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,27 +27,40 @@ CLEANERS = {
 }
 
 
+def _side_by_side(tasks: list) -> list:
+    """Run independent table writes as concurrent Spark jobs; Spark's
+    scheduler shares the cluster between them."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        return [future.result() for future in [pool.submit(task) for task in tasks]]
+
+
 def full_refresh(spark: SparkSession, data_dir: str, lake: Lake,
                  as_of: dt.datetime | None = None) -> DataFrame:
     """Rebuild all fourteen tables of ``lake`` and return the sales mart.
 
-    Each layer reads the table the previous layer wrote, never the one it is
-    writing, and every write replaces a whole table, so a failed run is
-    recovered by running again from raw.  Pinning ``as_of`` makes two
-    refreshes of the same feeds write equal tables.
+    Each layer reads the tables the previous layer wrote, never the ones it
+    is writing, and every write replaces a whole table, so a failed run is
+    recovered by running again from raw.  The tables of one layer do not
+    depend on each other and are written side by side.  Pinning ``as_of``
+    makes two refreshes of the same feeds write equal tables.
     """
-    for feed, table in FEED_TABLES:
-        bronze.land(lake, feeds.read_table(spark, data_dir, feed), feed, table, as_of)
-    for _, table in FEED_TABLES:
-        bronze_rows = lake.read("bronze", table)
-        lake.write(CLEANERS[table](bronze_rows), "silver", table)
-    lake.write(gold.sales_kpis(lake.read("silver", "sales")), "gold", "sales_kpis")
-    lake.write(gold.inventory_kpis(lake.read("silver", "inventory")), "gold", "inventory_kpis")
-    lake.write(gold.customer_kpis(lake.read("silver", "customer_events")),
-               "gold", "customer_kpis")
-    gold.publish(lake, "inventory_kpis", "inventory_mart")
-    gold.publish(lake, "customer_kpis", "customer_mart")
-    return gold.publish(lake, "sales_kpis", "sales_mart")
+    _side_by_side([
+        (lambda f=feed, t=table: bronze.land(lake, feeds.read_table(spark, data_dir, f), f, t,
+                                             as_of))
+        for feed, table in FEED_TABLES])
+    _side_by_side([
+        (lambda t=table: lake.write(CLEANERS[t](lake.read("bronze", t)), "silver", t))
+        for _, table in FEED_TABLES])
+    kpis = [("sales", gold.sales_kpis, "sales_kpis"),
+            ("inventory", gold.inventory_kpis, "inventory_kpis"),
+            ("customer_events", gold.customer_kpis, "customer_kpis")]
+    _side_by_side([
+        (lambda s=source, k=kpi, t=table: lake.write(k(lake.read("silver", s)), "gold", t))
+        for source, kpi, table in kpis])
+    marts = _side_by_side([
+        (lambda t=table: gold.publish(lake, t, t.replace("_kpis", "_mart")))
+        for _, _, table in kpis])
+    return marts[0]
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
