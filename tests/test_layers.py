@@ -69,6 +69,7 @@ def test_cleaning_twice_changes_nothing(spark, odd_dir):
 
 
 def test_edge_cases_by_hand(spark):
+    # Made-up sales lines, one per cleaning rule, with hand-worked results.
     rows = [
         ("T101", "North", "Snacks", 2, 100.0, 0.25),
         ("T101", "North", "Snacks", 2, 100.0, 0.25),
