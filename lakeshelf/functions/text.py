@@ -2,12 +2,12 @@
 
 Till and web feeds spell the same label in several ways (case, padding,
 decomposed accents).  Reports that merge the variants compare labels after
-:func:`normalize_label`.  Plain ASCII labels are handled entirely by Spark's
+:func:`with_normalized`.  Plain ASCII labels are handled entirely by Spark's
 ``trim`` and ``lower``; only distinct non-ASCII spellings need Python's
-``unicodedata``, and there are few of them, so they are looked up from a map
-literal built once per plan.  Past :data:`MAX_LOOKUP_ENTRIES` distinct
-spellings the lookup would no longer be small, and a vectorized pandas UDF
-normalizes the non-ASCII rows instead.
+``unicodedata``, and there are few of them, so a :class:`LabelLookup` scans
+them once and they are looked up from a map literal.  Past
+:data:`MAX_LOOKUP_ENTRIES` distinct spellings the lookup would no longer be
+small, and a vectorized pandas UDF normalizes the non-ASCII rows instead.
 """
 
 from __future__ import annotations

@@ -6,8 +6,11 @@ queries over that table's files:
 
 * too-late rows go to a side table through an append-only file sink;
 * aggregates are Structured Streaming stateful aggregations whose state
-  lives in the checkpoint, written out in complete mode as a new version of
-  a lake table after every trigger.
+  lives in the checkpoint.  They run in update mode and append each
+  micro-batch's changed totals to an update log; readers take the newest row
+  per key, so each trigger writes only what it changed.  Session windows,
+  which Spark supports only in complete or watermarked append mode, are
+  written in complete mode as a new version of a lake table.
 
 All queries use ``trigger(availableNow=True)``: a run consumes what has
 landed and stops; the next run resumes from the checkpoints.  Lateness is a
@@ -17,11 +20,13 @@ so that it does not depend on how files are batched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.clock import truncate_micros
 from lakeshelf.functions.measures import finite_sum, validated_revenue
+from lakeshelf.operators.dedup import keep_first
 from lakeshelf.plans.layers.silver import EVENT_SURVIVOR_ORDER, valid_sale
 from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
@@ -62,6 +67,28 @@ class _Pipeline:
                 .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
                 .trigger(availableNow=True).start())
 
+    def _to_log(self, frame: DataFrame, table: str, checkpoint: str):
+        """Update mode: each micro-batch appends the new totals of the keys
+        it touched to ``log/<table>/batch_id=<n>`` (rewritten whole on a
+        replay), so writes grow with the batch, not with the table."""
+        folder = self.path(f"log/{table}")
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+        return (frame.writeStream.outputMode("update").foreachBatch(append)
+                .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
+                .trigger(availableNow=True).start())
+
+    def _latest(self, table: str, keys: list[str], schema: str) -> DataFrame:
+        """The current totals of an update log: the newest row per key."""
+        try:
+            log = self.spark.read.parquet(self.path(f"log/{table}"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        newest = keep_first(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
+        return newest.select(*[F.col(c) for c in self.spark.createDataFrame([], schema).columns])
+
     def _to_files(self, frame: DataFrame, folder: str, checkpoint: str):
         return (frame.writeStream.format("parquet").option("path", self.path(folder))
                 .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
@@ -109,8 +136,8 @@ class EventStreams(_Pipeline):
                     .agg(F.count(F.lit(1)).alias("events")))
         self._await([
             self._to_files(kept.where(late), "late", "late"),
-            self._to_table(counts, "complete", "event_counts_5min", "counts"),
-            self._to_table(buckets, "complete", "active_buckets", "active"),
+            self._to_log(counts, "event_counts_5min", "counts"),
+            self._to_log(buckets, "active_buckets", "active"),
             self._to_table(sessions.select(
                 "customer_id", F.col("session_window.start").cast("timestamp_ntz")
                 .alias("session_start"), F.col("session_window.end").cast("timestamp_ntz")
@@ -121,8 +148,8 @@ class EventStreams(_Pipeline):
         return kept_rows(self.spark, self.path("kept"), EVENT_SCHEMA)
 
     def event_counts_5min(self) -> DataFrame:
-        return self._table("event_counts_5min",
-                           "window_start timestamp_ntz, event_type string, events bigint")
+        return self._latest("event_counts_5min", ["window_start", "event_type"],
+                            "window_start timestamp_ntz, event_type string, events bigint")
 
     def active_customers_sliding(self) -> DataFrame:
         """Distinct customers per one-hour window sliding by 15 minutes.
@@ -131,8 +158,8 @@ class EventStreams(_Pipeline):
         bucket lies in four windows, so the windows are assembled from the
         buckets without revisiting events.
         """
-        buckets = self._table("active_buckets",
-                              "bucket timestamp_ntz, customer_id bigint, events bigint")
+        buckets = self._latest("active_buckets", ["bucket", "customer_id"],
+                               "bucket timestamp_ntz, customer_id bigint, events bigint")
         windows = buckets.withColumn("window_start", F.explode(F.array(
             *[F.col("bucket") - F.expr(f"INTERVAL {m} MINUTES") for m in (0, 15, 30, 45)])))
         return (windows.groupBy("window_start")
@@ -169,18 +196,20 @@ class SalesStreams(_Pipeline):
                   .agg(F.count(F.lit(1)).alias("transactions"),
                        finite_sum("validated_revenue").alias("revenue")))
         self._await([
-            self._to_table(kpis, "complete", "sales_kpis", "kpis"),
+            self._to_log(kpis, "sales_kpis", "kpis"),
             self._to_files(valid.where(late), "late", "late"),
-            self._to_table(hourly, "complete", "store_revenue_hourly", "hourly"),
+            self._to_log(hourly, "store_revenue_hourly", "hourly"),
         ])
 
     def kept(self) -> DataFrame:
         return kept_rows(self.spark, self.path("kept"), SALES_SCHEMA)
 
     def sales_kpis(self) -> DataFrame:
-        return self._table("sales_kpis", "region string, category string, "
-                                         "total_revenue double, transaction_count bigint")
+        return self._latest("sales_kpis", ["region", "category"],
+                            "region string, category string, "
+                            "total_revenue double, transaction_count bigint")
 
     def store_revenue_hourly(self) -> DataFrame:
-        return self._table("store_revenue_hourly", "store_id bigint, hour_start timestamp_ntz, "
-                                                   "transactions bigint, revenue double")
+        return self._latest("store_revenue_hourly", ["store_id", "hour_start"],
+                            "store_id bigint, hour_start timestamp_ntz, "
+                            "transactions bigint, revenue double")
