@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.clock import MICROS_PER_MINUTE, truncate_micros
 from lakeshelf.operators.sessions import gap_sessions, micros, timestamp_of
 from lakeshelf.plans.layers import silver
 from lakeshelf.session import materialize
@@ -117,8 +118,9 @@ def bot_customer_detection(clean_events: DataFrame,
     """Customers with more than ``limit`` events in some minute."""
     rows = clean_events.where(F.col("customer_id").isNotNull()
                               & F.col("event_timestamp").isNotNull())
-    minutes = (rows.groupBy("customer_id", F.date_trunc("minute", "event_timestamp")
-                            .alias("minute")).agg(F.count(F.lit(1)).alias("_n")))
+    minute = truncate_micros("event_timestamp", MICROS_PER_MINUTE)
+    minutes = (rows.groupBy("customer_id", minute.alias("minute"))
+               .agg(F.count(F.lit(1)).alias("_n")))
     per_customer = (minutes.groupBy("customer_id")
                     .agg(F.sum("_n").alias("total_events"),
                          F.max("_n").alias("max_events_per_minute"),

@@ -167,7 +167,7 @@ def category_week_over_week(clean: DataFrame,
         labels: LabelLookup | None = None) -> DataFrame:
     """Weekly revenue per normalized category and growth on the week before."""
     rows = with_normalized(dated(clean), "category", labels=labels).withColumn(
-        "week_start", F.to_date(F.date_trunc("week", "timestamp")))
+        "week_start", F.date_sub(F.to_date("timestamp"), F.weekday("timestamp")))
     weekly = rows.groupBy("category", "week_start").agg(finite_sum(REVENUE).alias("revenue"))
     previous = weekly.select(F.col("category").alias("_category"),
                              F.date_add("week_start", 7).alias("_week"),
