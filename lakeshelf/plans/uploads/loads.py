@@ -188,3 +188,36 @@ def incremental_sales_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if span[0] is not None:
         load.run(sales, until=span[0] + (span[1] - span[0]) / 2)
     return load.run(sales)
+
+
+def late_correction_impact(clean_sales: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per store and sale day, revenue and transactions before and after the
+    upload corrections are merged; only days that change are listed.
+
+    Revenue sums validated_revenue skipping null and NaN; a day missing on
+    one side counts 0 there.
+    """
+    def daily(rows: DataFrame, suffix: str) -> DataFrame:
+        revenue = F.when(~F.isnan("validated_revenue"), F.col("validated_revenue"))
+        return (rows.where(F.col("timestamp").isNotNull())
+                .groupBy("store_id", F.to_date("timestamp").alias("sale_date"))
+                .agg(F.coalesce(F.sum(revenue), F.lit(0.0)).alias(f"revenue_{suffix}"),
+                     F.count(F.lit(1)).alias(f"transactions_{suffix}")))
+
+    before = daily(clean_sales, "before")
+    after = daily(upsert_corrections(clean_sales, uploads), "after")
+    both = before.join(after, ["store_id", "sale_date"], "full_outer").fillna(
+        0, ["revenue_before", "revenue_after", "transactions_before", "transactions_after"])
+    both = both.withColumn("revenue_change", F.col("revenue_after") - F.col("revenue_before"))
+    changed = ((F.abs("revenue_change") > 1e-9)
+               | (F.col("transactions_after") != F.col("transactions_before")))
+    return both.where(changed).select("store_id", "sale_date", "revenue_before",
+                                      "revenue_after", "revenue_change",
+                                      "transactions_before", "transactions_after")
+
+
+def late_correction_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily store revenue changes caused by the landed store uploads."""
+    uploads = ingest_pos_feed_files(feeds.feed_lines(spark, data_dir),
+                                    Lake.fresh(spark, "corrections"))
+    return late_correction_impact(silver.silver_sales(spark, data_dir), uploads)

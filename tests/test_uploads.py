@@ -184,3 +184,27 @@ def test_incremental_restart_resumes(spark, odd_dir):
     final = load.run(sales)
     one_shot = silver.silver_sales(spark, odd_dir)
     assert final.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(final).count() == 0
+
+
+def test_correction_impact_adds_up(spark, small_dir):
+    lake = Lake.fresh(spark, "impact-test")
+    clean = silver.silver_sales(spark, small_dir)
+    uploads = loads.ingest_pos_feed_files(feeds.feed_lines(spark, small_dir), lake)
+    impact = loads.late_correction_impact(clean, uploads)
+    merged = loads.upsert_corrections(clean, uploads)
+
+    def total(rows):
+        rows = rows.where(F.col("timestamp").isNotNull())
+        value = F.when(~F.isnan("validated_revenue"), F.col("validated_revenue"))
+        return rows.agg(F.coalesce(F.sum(value), F.lit(0.0)), F.count(F.lit(1))).first()
+
+    before, after = total(clean), total(merged)
+    change, tx_before, tx_after = impact.agg(
+        F.sum("revenue_change"), F.sum("transactions_before"), F.sum("transactions_after")).first()
+    assert change == pytest.approx(after[0] - before[0], rel=1e-9, abs=1e-6)
+    unchanged_days = clean.where(F.col("timestamp").isNotNull()).select(
+        "store_id", F.to_date("timestamp").alias("sale_date")).distinct().join(
+        impact.select("store_id", "sale_date"), ["store_id", "sale_date"], "left_anti")
+    assert tx_after - tx_before == after[1] - before[1]
+    assert impact.where(F.col("revenue_change").isNull()).count() == 0
+    assert unchanged_days.count() > 0
