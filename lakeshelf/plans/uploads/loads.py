@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +21,6 @@ UPLOAD_COLUMNS = DECLARED_NAMES + ["file_name", "line_no", "received_at"]
 CLEAN_COLUMNS = feeds.SALES_COLUMNS + ["validated_revenue"]
 
 
-def parsed_uploads(lines: DataFrame) -> DataFrame:
-    """Valid upload lines as typed sales rows with file lineage."""
-    return parse_upload_lines(lines).where("valid").select(*UPLOAD_COLUMNS)
-
-
-def rejected_upload_lines(lines: DataFrame) -> DataFrame:
-    """Upload lines that do not fit, with the reason."""
-    return (parse_upload_lines(lines).where(~F.col("valid"))
-            .select("file_name", "line_no", "line", "reason"))
-
-
 def ingest_pos_feed_files(lines: DataFrame, lake: Lake,
                           as_of: dt.datetime | None = None) -> DataFrame:
     """Write bronze ``uploads`` (valid lines, tagged POS_SYSTEM) and the
@@ -42,11 +32,14 @@ def ingest_pos_feed_files(lines: DataFrame, lake: Lake,
     """
     parsed = lake.write(parse_upload_lines(lines).drop("_fields", "_text"), "state",
                         "upload_lines")
-    lake.write(parsed.where(~F.col("valid")).select("file_name", "line_no", "line", "reason"),
-               "quarantine", "uploads")
-    rows = parsed.where("valid").select(*UPLOAD_COLUMNS)
-    return lake.write(with_lineage(rows, feeds.SOURCE_TAGS[feeds.POS_TRANSACTIONS], as_of),
-                      "bronze", "uploads")
+    rejected = parsed.where(~F.col("valid")).select("file_name", "line_no", "line", "reason")
+    rows = with_lineage(parsed.where("valid").select(*UPLOAD_COLUMNS),
+                        feeds.SOURCE_TAGS[feeds.POS_TRANSACTIONS], as_of)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        quarantined = pool.submit(lake.write, rejected, "quarantine", "uploads")
+        landed = pool.submit(lake.write, rows, "bronze", "uploads")
+        quarantined.result()
+        return landed.result()
 
 
 def feed_upload_audit(lines: DataFrame) -> DataFrame:
