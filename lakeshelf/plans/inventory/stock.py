@@ -36,15 +36,19 @@ def merge_snapshot(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     The later snapshot date wins per pair; on the same date the row order
     decides, so re-applying a snapshot changes nothing.
     """
-    rows = current.select(*STATE_COLUMNS).unionByName(
-        snapshot.where(F.col("warehouse_id").isNotNull()).select(*STATE_COLUMNS))
+    return _latest_per_pair(current.select(*STATE_COLUMNS).unionByName(
+        snapshot.where(F.col("warehouse_id").isNotNull()).select(*STATE_COLUMNS)))
+
+
+def _latest_per_pair(rows: DataFrame) -> DataFrame:
     order = [F.col("snapshot_date").desc()] + ascending_nulls_last(ROW_ORDER)
     return keep_first(rows, PAIR, order)
 
 
 def current_inventory_state(clean_inventory: DataFrame) -> DataFrame:
     """Latest row per pair: the result of merging every snapshot in order."""
-    return merge_snapshot(clean_inventory.limit(0), clean_inventory)
+    return _latest_per_pair(clean_inventory.where(F.col("warehouse_id").isNotNull())
+                            .select(*STATE_COLUMNS))
 
 
 def apply_snapshots(lake: Lake, clean_inventory: DataFrame, dates: list) -> DataFrame:
@@ -133,7 +137,8 @@ def supplier_low_stock(inventory: DataFrame) -> DataFrame:
     low = F.col("inventory_status") == LOW_STOCK
     out = (rows.groupBy("supplier_id")
            .agg(F.countDistinct("product_id", "warehouse_id").alias("pairs"),
-                F.countDistinct(F.when(low, F.col("product_id")), F.when(low, F.col("warehouse_id")))
+                F.countDistinct(F.when(low, F.col("product_id")),
+                                F.when(low, F.col("warehouse_id")))
                 .alias("low_stock_pairs")))
     share = F.when(F.col("pairs") != 0, F.col("low_stock_pairs") / F.col("pairs"))
     return out.withColumn("low_stock_share", share)

@@ -261,7 +261,8 @@ def sales_duplicate_report(sales: DataFrame) -> DataFrame:
     versions = (sales.where(F.col("transaction_id").isNotNull())
                 .groupBy(*feeds.SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
     report = (versions.groupBy("transaction_id")
-              .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"),
+              .agg(F.sum("_copies").alias("row_count"),
+                   F.count(F.lit(1)).alias("distinct_versions"),
                    F.min("received_at").alias("first_received_at"),
                    F.max("received_at").alias("last_received_at")))
     return report.where(F.col("row_count") > 1)

@@ -60,7 +60,8 @@ def brute_force_recommendations(events: pd.DataFrame, sales: pd.DataFrame, top=1
                               ascending=[True, False, True])
     favourite = spend.groupby("customer_id").head(1)
     for c, cat in zip(favourite.customer_id, favourite.category):
-        for p, r in zip(units[units.category == cat].product_id, units[units.category == cat]["rank"]):
+        sellers = units[units.category == cat]
+        for p, r in zip(sellers.product_id, sellers["rank"]):
             key = (int(c), int(p))
             score = (popular + 1 - r) / (popular + 1)
             scores[key] = max(scores.get(key, 0.0), score)

@@ -115,7 +115,8 @@ def test_made_up_lines(spark):
         ("uploads/store_7/a.csv", 2, 'T1,7,,5,"Deli, ""Fine""",2.5,3,0,7.5,CARD,Metro,'
                                      '2025-01-01 10:00:00,X\r'),
         ("uploads/store_7/a.csv", 3, ""),
-        ("uploads/store_7/a.csv", 4, "T2,7,,5,Deli,2.5,three,0,7.5,CARD,Metro,2025-01-01 10:00:00,X"),
+        ("uploads/store_7/a.csv", 4,
+         "T2,7,,5,Deli,2.5,three,0,7.5,CARD,Metro,2025-01-01 10:00:00,X"),
         ("uploads/store_7/a.csv", 5, "T3,7,,5,Deli,2.5,3,0,7.5,CARD,Metro,01/01/2025 10:00,X"),
         ("uploads/store_7/a.csv", 6, "T4,7,,5,Deli,2.5,3"),
         ("uploads/store_8/b.csv", 1, "transaction_id,store_id"),
