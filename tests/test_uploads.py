@@ -209,3 +209,20 @@ def test_correction_impact_adds_up(spark, small_dir):
     assert tx_after - tx_before == after[1] - before[1]
     assert impact.where(F.col("revenue_change").isNull()).count() == 0
     assert unchanged_days.count() > 0
+
+
+def test_late_invalid_survivor_removes_a_kept_sale(spark):
+    # Made-up till lines: T1 arrives valid on day 1; on day 2 a row for T1 that
+    # sorts first (smaller store) but has quantity 0 arrives and wins the id.
+    fields = feeds.ddl(feeds.SALES_FIELDS)
+    day1, day2 = dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 2, 10)
+    rows = [("T1", 20, 1, 5, "Deli", 2, 3.0, 0.0, 6.0, "CARD", "Metro", day1, day1),
+            ("T2", 20, 1, 5, "Deli", 1, 3.0, 0.0, 3.0, "CARD", "Metro", day1, day1),
+            ("T1", 10, 1, 5, "Deli", 0, 3.0, 0.0, 0.0, "CARD", "Metro", day1, day2)]
+    sales = spark.createDataFrame(rows, fields)
+    load = loads.IncrementalSalesLoad(Lake.fresh(spark, "late-survivor"))
+    first = {r.transaction_id for r in load.run(sales, until=day1.date()).collect()}
+    final = {r.transaction_id for r in load.run(sales).collect()}
+    assert first == {"T1", "T2"} and final == {"T2"}
+    one_shot = {r.transaction_id for r in silver.clean_sales(sales).collect()}
+    assert final == one_shot
