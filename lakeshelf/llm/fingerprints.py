@@ -33,8 +33,8 @@ from lakeshelf.llm.words import WordHashes, mixed
 
 MIN_SHARE = 0.0005
 MAX_SHARE = 0.1
-# Each density (share of the lexicon in a subset) has this many subsets.
-DENSITIES = (1 / 4, 1 / 16, 1 / 64, 1 / 256)
+# Each density deals the lexicon out to so many random subsets and uses the first 32.
+DENSITIES = (32, 128, 512)
 SUBSETS_PER_DENSITY = 32
 _LAST_ID = 2**63 - 1
 
@@ -71,10 +71,7 @@ class Fingerprinter:
     def __init__(self, lexicon_terms: np.ndarray):
         self.lexicon = lexicon_terms
         self.words = WordHashes()
-        count = SUBSETS_PER_DENSITY * len(DENSITIES)
-        self.salts = np.random.default_rng(17).integers(0, 2**63, (count, 1)).astype(np.uint64)
-        self.limits = np.repeat([int(d * 2**64) for d in DENSITIES], SUBSETS_PER_DENSITY) \
-            .astype(np.uint64)[:, None]
+        self.salts = np.random.default_rng(17).integers(0, 2**63, len(DENSITIES)).astype(np.uint64)
 
     def of(self, text: bytes) -> np.ndarray:
         terms = _terms(text, self.words)
@@ -82,17 +79,19 @@ class Fingerprinter:
             at = np.minimum(np.searchsorted(self.lexicon, terms), len(self.lexicon) - 1)
             known = terms[self.lexicon[at] == terms]
             terms = known if len(known) else terms
-        parts = np.zeros(len(self.salts) + 1, np.uint16)
-        if len(terms):
-            parts[0] = self._part(terms)
-            inside = mixed(terms ^ self.salts) < self.limits
-            for i in np.flatnonzero(inside.any(axis=1)):
-                parts[i + 1] = self._part(terms[inside[i]])
-        return parts
-
-    @staticmethod
-    def _part(terms: np.ndarray) -> int:
-        return xxhash.xxh3_64_intdigest(terms.tobytes()) % 65535 + 1
+        parts = [np.array([xxhash.xxh3_64_intdigest(terms.tobytes()) % 65535 + 1], np.uint16)
+                 if len(terms) else np.zeros(1, np.uint16)]
+        for subsets, salt in zip(DENSITIES, self.salts):
+            hashes = mixed(terms ^ salt)
+            subset = (hashes % np.uint64(subsets)).astype(np.int64)
+            used = subset < SUBSETS_PER_DENSITY
+            # Distinct terms in any order have the same sum of hashes.
+            sums = np.zeros(SUBSETS_PER_DENSITY, np.uint64)
+            np.add.at(sums, subset[used], mixed(hashes[used]))
+            filled = np.bincount(subset[used], minlength=SUBSETS_PER_DENSITY) > 0
+            parts.append(np.where(filled, sums % np.uint64(65535) + np.uint64(1), np.uint64(0))
+                         .astype(np.uint16))
+        return np.concatenate(parts)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -120,9 +119,10 @@ def with_next(docs: DataFrame) -> DataFrame:
     document has to look into another partition.
     """
     spark = docs.sparkSession
-    stretches = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stretches = 8 * partitions  # several for each partition even out their sizes
     bounds = np.array(sorted(set(docs.approxQuantile(
-        "doc_id", [i / stretches for i in range(1, stretches)], 0.1 / stretches))), np.int64)
+        "doc_id", [i / stretches for i in range(1, stretches)], 0.2 / stretches))), np.int64)
 
     @F.pandas_udf("int")
     def stretch_of(ids):
@@ -141,7 +141,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     copies = docs.join(F.broadcast(ends), F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
         F.col("after").alias("stretch"), F.lit(True).alias("copied"), "doc_id",
         as_bytes(F.col("text")).alias("text"))
-    return rows.union(copies).repartition(stretches, "stretch").sortWithinPartitions(
+    return rows.union(copies).repartition(partitions, "stretch").sortWithinPartitions(
         "stretch", "copied", F.col("doc_id").asc_nulls_last(), "text")
 
 
