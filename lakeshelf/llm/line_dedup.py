@@ -34,9 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lakeshelf.llm.tables import as_bytes, documents, stored
+from lakeshelf.llm.tables import as_bytes, documents, new_folder, stored
 from lakeshelf.llm.words import WHITE_SPACE
-from lakeshelf.session import run_folder
 
 _STRIPPED = WHITE_SPACE.encode()
 MIN_CHARS = 20
@@ -133,7 +132,7 @@ class LineRuns:
         name = f"line_run_{uuid.uuid4().hex}"
         (rows.repartition(self.buckets, "line_key").write
          .bucketBy(self.buckets, "line_key").sortBy("line_key")
-         .option("path", run_folder(self.spark, "line-run")).saveAsTable(name))
+         .option("path", new_folder(self.spark, "line-run")).saveAsTable(name))
         run = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")  # the catalog entry; an external table's files stay
         return run

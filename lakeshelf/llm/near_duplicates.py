@@ -142,10 +142,13 @@ def links(docs: DataFrame, shapes: DataFrame, shingle_words: int = SHINGLE_WORDS
     ``shapes`` has one row (shape, doc_id, n_shingles, buckets) per distinct set.
     """
     members = shapes.select("shape", "n_shingles", F.explode("buckets").alias("bucket"))
-    leads = (members.groupBy("bucket")
-             .agg(F.min("shape").alias("lead"), F.max("shape").alias("last"))
-             .where(F.col("lead") != F.col("last")).select("bucket", "lead"))
-    shared = stored(members.join(leads, "bucket"), "shared-buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    shared = stored(members.join(sizes, "bucket"), "shared-buckets")
+    # The member that meets most others leads: the text that others were copied from.
+    meets = shared.groupBy("shape").agg(F.sum("n").alias("meets"))
+    leads = shared.join(meets, "shape").groupBy("bucket").agg(
+        F.max(F.struct("meets", "shape"))["shape"].alias("lead"))
+    shared = stored(shared.drop("n").join(leads, "bucket"), "led-buckets")
     to_lead = shared.where(F.col("shape") != F.col("lead")) \
         .select(F.col("shape").alias("a"), F.col("lead").alias("b")).distinct()
 

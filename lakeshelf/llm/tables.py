@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +19,42 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted_folders", default=None)
+
+
+@contextmanager
+def noting_folders(folders: list[str]) -> Iterator[None]:
+    """Add the folders that :func:`new_folder` hands out meanwhile to ``folders``."""
+    token = _noted.set(folders)
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for an intermediate, below the shared folder."""
+    folder = run_folder(spark, purpose)
+    if (noted := _noted.get()) is not None:
+        noted.append(folder)
+    return folder
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders noted earlier in this run, whose readers are done, and clear the list."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while folders:
+        path = jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet below the shared folder and read back.
 
     The readers of the result never repeat the work behind it, also when an
     executor is lost, and rows keep the values they were written with.
     """
-    folder = run_folder(df.sparkSession, purpose)
+    folder = new_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
