@@ -1,13 +1,10 @@
-"""Label normalization: Unicode NFC, trimmed, lower case.
+"""Label normalization: Unicode NFC, no white space around, lower case.
 
 Till and web feeds spell the same label in several ways (case, padding,
 decomposed accents).  Reports that merge the variants compare labels after
-:func:`with_normalized`.  Plain ASCII labels are handled entirely by Spark's
-``trim`` and ``lower``; only distinct non-ASCII spellings need Python's
-``unicodedata``, and there are few of them, so a :class:`LabelLookup` scans
-them once and they are looked up from a map literal.  Past
-:data:`MAX_LOOKUP_ENTRIES` distinct spellings the lookup would no longer be
-small, and a vectorized pandas UDF normalizes the non-ASCII rows instead.
+:func:`with_normalized`.  Plain ASCII labels stay inside Spark; only labels
+with other characters need Python's ``unicodedata``, in a vectorized function
+that sees nothing but those.
 """
 
 from __future__ import annotations
@@ -19,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-MAX_LOOKUP_ENTRIES = 20_000
-
 _NON_ASCII = "[^\\x00-\\x7F]"
+# ASCII characters that Python's ``str.strip`` removes.
+_WHITE_SPACE = " \t\n\x0b\f\r\x1c\x1d\x1e\x1f"
 
 
 def normalize_text(value: str | None) -> str | None:
-    """NFC, then strip leading and trailing spaces, then lower case."""
+    """NFC, then strip white space from both ends, then lower case."""
     if value is None:
         return None
-    return unicodedata.normalize("NFC", value).strip(" ").lower()
+    return unicodedata.normalize("NFC", value).strip().lower()
 
 
 @F.pandas_udf(StringType())
@@ -36,60 +33,13 @@ def _normalize_series(values: pd.Series) -> pd.Series:
     return values.map(normalize_text, na_action="ignore")
 
 
-class LabelLookup:
-    """Normalized forms of the non-ASCII spellings found in some columns.
-
-    Built by :meth:`scan` with one job that reads only those columns (any
-    frame whose spellings include the ones to normalize will do, typically
-    the raw feed, which is cheaper to scan than a cleaned plan).  Beyond
-    :data:`MAX_LOOKUP_ENTRIES` spellings a column falls back to the pandas
-    UDF for its non-ASCII rows.
-    """
-
-    def __init__(self, spellings: dict[str, dict[str, str] | None]):
-        self.spellings = spellings
-
-    @classmethod
-    def scan(cls, df: DataFrame, columns: list[str] | tuple[str, ...]) -> "LabelLookup":
-        columns = list(dict.fromkeys(columns))
-        tagged = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value"))
-                                     for c in columns]))
-        found = (df.select(tagged.alias("t")).select("t.name", "t.value")
-                 .where(F.col("value").rlike(_NON_ASCII)).distinct())
-        head = found.limit(len(columns) * MAX_LOOKUP_ENTRIES + 1).collect()
-        spellings: dict[str, dict[str, str] | None] = {c: {} for c in columns}
-        for row in head:
-            spellings[row.name][row.value] = normalize_text(row.value)
-        for c in columns:
-            if len(spellings[c]) > MAX_LOOKUP_ENTRIES:
-                spellings[c] = None
-        return cls(spellings)
-
-    def column(self, name: str) -> Column:
-        """``name`` normalized; null stays null."""
-        raw = F.col(name)
-        ascii_form = F.lower(F.trim(raw))
-        table = self.spellings.get(name)
-        if table is None:
-            return F.when(raw.rlike(_NON_ASCII), _normalize_series(raw)).otherwise(ascii_form)
-        if not table:
-            return ascii_form
-        pairs = []
-        for value, normalized in table.items():
-            pairs += [F.lit(value), F.lit(normalized)]
-        return F.when(raw.rlike(_NON_ASCII), F.element_at(F.create_map(*pairs), raw)) \
-            .otherwise(ascii_form)
-
-    def covers(self, columns) -> bool:
-        return all(c in self.spellings for c in columns)
-
+def normalized(raw: Column) -> Column:
+    """A label column in its normalized form; null stays null."""
+    other = raw.rlike(_NON_ASCII)
+    return F.when(other, _normalize_series(F.when(other, raw))) \
+        .otherwise(F.lower(F.btrim(raw, F.lit(_WHITE_SPACE))))
 
-def with_normalized(df: DataFrame, *columns: str, labels: LabelLookup | None = None) -> DataFrame:
-    """Replace each named column by its normalized form.
 
-    Pass ``labels`` scanned from a cheaper frame (the raw feed) to avoid a
-    scan of ``df`` itself.
-    """
-    if labels is None or not labels.covers(columns):
-        labels = LabelLookup.scan(df, columns)
-    return df.withColumns({c: labels.column(c) for c in columns})
+def with_normalized(df: DataFrame, *columns: str) -> DataFrame:
+    """Replace each named column by its normalized form."""
+    return df.withColumns({c: normalized(F.col(c)) for c in columns})

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshelf.session import materialize
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
@@ -22,6 +24,8 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
                                    "_mono": F.monotonically_increasing_id()})
     numbered = numbered.withColumn("_local", F.col("_mono") - F.shiftleft(
         F.col("_part").cast("long"), 33))
+    # Written once: a second range partitioning could cut the rows elsewhere.
+    numbered = materialize(numbered)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

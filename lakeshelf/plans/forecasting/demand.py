@@ -23,7 +23,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.text import LabelLookup, with_normalized
+from lakeshelf.functions.text import with_normalized
 from lakeshelf.plans.layers import silver
 from lakeshelf.plans.signals.daily import signals_calendar_fill
 from lakeshelf.session import materialize
@@ -37,15 +37,13 @@ WINDOW_DAYS = 56
 MODEL_NAME = "signal_adjusted_rolling_median"
 
 
-def daily_units(clean_sales: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def daily_units(clean_sales: DataFrame) -> DataFrame:
     """Units per store, normalized category and sale date.
 
     Materialized once: the span, the fit and the scoring all read it, and it
     is small (stores x categories x days) next to the sales it summarizes.
     """
-    rows = with_normalized(clean_sales.where(F.col("timestamp").isNotNull()), "category",
-                           labels=labels)
+    rows = with_normalized(clean_sales.where(F.col("timestamp").isNotNull()), "category")
     return materialize(rows.groupBy("store_id", "category", F.to_date("timestamp").alias("day"))
                        .agg(F.sum("quantity").alias("units")))
 
@@ -188,8 +186,7 @@ def record_run(lake: Lake, params: dict, backtest: DataFrame) -> DataFrame:
 
 
 def landed_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_units(silver.silver_sales(spark, data_dir),
-                       labels=silver.sales_labels(spark, data_dir))
+    return daily_units(silver.silver_sales(spark, data_dir))
 
 
 def seasonal_naive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import inventory_status, validated_revenue
-from lakeshelf.functions.text import LabelLookup
 from lakeshelf.operators.dedup import ascending_nulls_last, keep_first
 from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
@@ -24,8 +23,6 @@ EVENT_KEY = "event_id"
 EVENT_SURVIVOR_ORDER = ["customer_id", "product_id", "event_type", "event_timestamp",
                         "received_at"]
 SIGNAL_DEFAULTS = {"holiday_flag": 0, "promotion_intensity": 0.0}
-# Free-text sales labels that reports compare after normalization.
-SALES_LABELS = ["region", "category", "payment_type"]
 
 
 def sales_survivor_order() -> list:
@@ -75,12 +72,6 @@ def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales(feeds.sales(spark, data_dir))
 
 
-def sales_labels(spark: SparkSession, data_dir: str) -> LabelLookup:
-    """Spellings of the sales labels, scanned once from the landed feed (a
-    superset of those left after cleaning, and far cheaper to read)."""
-    return LabelLookup.scan(feeds.sales(spark, data_dir), SALES_LABELS)
-
-
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customer events as a lazy plan over the landed feed."""
     return clean_events(feeds.events(spark, data_dir))

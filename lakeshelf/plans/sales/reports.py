@@ -9,14 +9,13 @@ the calendar or the catalogue rather than by the number of sales.
 
 from __future__ import annotations
 
-import inspect
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.clock import lag_micros
 from lakeshelf.functions.measures import finite_sum, non_nan, ratio
-from lakeshelf.functions.text import LabelLookup, with_normalized
+from lakeshelf.functions.text import with_normalized
 from lakeshelf.plans.layers import silver
 from lakeshelf.sources import feeds
 
@@ -42,18 +41,16 @@ def daily_store_sales(clean: DataFrame) -> DataFrame:
                  F.countDistinct("customer_id").alias("customers")))
 
 
-def daily_region_revenue(clean: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def daily_region_revenue(clean: DataFrame) -> DataFrame:
     """Per normalized region and sale date: transactions and revenue."""
-    rows = with_normalized(dated(clean), "region", labels=labels)
+    rows = with_normalized(dated(clean), "region")
     return (rows.groupBy("region", "sale_date")
             .agg(F.count(F.lit(1)).alias("transactions"), finite_sum(REVENUE).alias("revenue")))
 
 
-def monthly_category_revenue(clean: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def monthly_category_revenue(clean: DataFrame) -> DataFrame:
     """Per normalized category and month, with the category's revenue share."""
-    rows = (with_normalized(dated(clean), "category", labels=labels)
+    rows = (with_normalized(dated(clean), "category")
             .withColumn("month", first_of_month()))
     monthly = (rows.groupBy("category", "month")
                .agg(F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("units"),
@@ -62,10 +59,9 @@ def monthly_category_revenue(clean: DataFrame,
     return monthly.withColumn("revenue_share", ratio(F.col("revenue"), month_total))
 
 
-def sales_rollup_region_category(clean: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def sales_rollup_region_category(clean: DataFrame) -> DataFrame:
     """Detail, region subtotal and grand total rows in one ROLLUP."""
-    rows = with_normalized(clean, "region", "category", labels=labels)
+    rows = with_normalized(clean, "region", "category")
     rolled = (rows.rollup("region", "category")
               .agg(F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("transactions"),
                    finite_sum(REVENUE).alias("revenue")))
@@ -74,11 +70,9 @@ def sales_rollup_region_category(clean: DataFrame,
     return rolled.select(level.alias("level"), "region", "category", "transactions", "revenue")
 
 
-def top_products_per_category(clean: DataFrame, top: int = 10,
-        labels: LabelLookup | None = None) -> DataFrame:
+def top_products_per_category(clean: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each normalized category."""
-    rows = with_normalized(clean.where(F.col("category").isNotNull()), "category",
-                           labels=labels)
+    rows = with_normalized(clean.where(F.col("category").isNotNull()), "category")
     per_product = (rows.groupBy("category", "product_id")
                    .agg(finite_sum(REVENUE).alias("revenue"), F.sum("quantity").alias("units")))
     order = Window.partitionBy("category").orderBy(F.col("revenue").desc(), "product_id")
@@ -87,13 +81,11 @@ def top_products_per_category(clean: DataFrame, top: int = 10,
             .select("category", "rank", "product_id", "revenue", "units"))
 
 
-def store_revenue_rank(clean: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def store_revenue_rank(clean: DataFrame) -> DataFrame:
     """Store revenue and its rank among the stores of its usual region."""
     totals = (clean.groupBy("store_id")
               .agg(finite_sum(REVENUE).alias("revenue"), F.count(F.lit(1)).alias("transactions")))
-    regions = with_normalized(clean.where(F.col("region").isNotNull()), "region",
-                              labels=labels)
+    regions = with_normalized(clean.where(F.col("region").isNotNull()), "region")
     usual = (regions.groupBy("store_id", "region").agg(F.count(F.lit(1)).alias("_rows"))
              .withColumn("_pick", F.row_number().over(
                  Window.partitionBy("store_id").orderBy(F.col("_rows").desc(), "region")))
@@ -104,10 +96,9 @@ def store_revenue_rank(clean: DataFrame,
                          F.rank().over(by_region).alias("region_rank"))
 
 
-def payment_mix_by_region(clean: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def payment_mix_by_region(clean: DataFrame) -> DataFrame:
     """Transactions, revenue and transaction share per region and payment type."""
-    rows = with_normalized(clean, "region", "payment_type", labels=labels)
+    rows = with_normalized(clean, "region", "payment_type")
     mix = (rows.groupBy("region", "payment_type")
            .agg(F.count(F.lit(1)).alias("transactions"), finite_sum(REVENUE).alias("revenue")))
     region_total = F.sum("transactions").over(Window.partitionBy("region"))
@@ -163,10 +154,9 @@ def store_moving_average_7d(clean: DataFrame) -> DataFrame:
     return filled.withColumn("avg_7d", F.avg("revenue").over(trailing))
 
 
-def category_week_over_week(clean: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def category_week_over_week(clean: DataFrame) -> DataFrame:
     """Weekly revenue per normalized category and growth on the week before."""
-    rows = with_normalized(dated(clean), "category", labels=labels).withColumn(
+    rows = with_normalized(dated(clean), "category").withColumn(
         "week_start", F.date_sub(F.to_date("timestamp"), F.weekday("timestamp")))
     weekly = rows.groupBy("category", "week_start").agg(finite_sum(REVENUE).alias("revenue"))
     previous = weekly.select(F.col("category").alias("_category"),
@@ -231,13 +221,15 @@ def distinct_customers_by_store_month(clean: DataFrame) -> DataFrame:
                  F.count_if(F.col("customer_id").isNull()).alias("anonymous_transactions")))
 
 
-def normalized_sales_kpis(clean: DataFrame,
-        labels: LabelLookup | None = None) -> DataFrame:
+def normalized_sales_kpis(clean: DataFrame) -> DataFrame:
     """Sales KPIs with region and category spelling variants merged."""
-    rows = with_normalized(clean, "region", "category", labels=labels)
-    return (rows.groupBy("region", "category")
-            .agg(F.sum(REVENUE).alias("total_revenue"),
-                 F.count("transaction_id").alias("transaction_count")))
+    spelled = (clean.groupBy("region", "category")
+               .agg(F.sum(REVENUE).alias("total_revenue"),
+                    F.count("transaction_id").alias("transaction_count")))
+    # Few groups are left to normalize.
+    return (with_normalized(spelled, "region", "category").groupBy("region", "category")
+            .agg(F.sum("total_revenue").alias("total_revenue"),
+                 F.sum("transaction_count").alias("transaction_count")))
 
 
 def revenue_consistency_check(clean: DataFrame) -> DataFrame:
@@ -287,13 +279,8 @@ def late_arrival_report(sales: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _over_clean(report):
-    takes_labels = "labels" in inspect.signature(report).parameters
-
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        clean = silver.silver_sales(spark, data_dir)
-        if takes_labels:
-            return report(clean, labels=silver.sales_labels(spark, data_dir))
-        return report(clean)
+        return report(silver.silver_sales(spark, data_dir))
     job.__name__ = f"{report.__name__}_job"
     job.__doc__ = f"{report.__doc__.splitlines()[0]} (over the landed sales feed)"
     return job

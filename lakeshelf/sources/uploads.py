@@ -2,7 +2,7 @@
 
 Uploads arrive as one row per physical line (file name, line number, text).
 Parsing stays inside Spark's SQL functions: lines are split on commas
-outside double quotes with a regular expression, quotes are removed and
+outside double quotes, quotes are removed and
 doubled quotes collapsed, and each value is checked with ``try_cast`` /
 ``try_to_timestamp``.  The header of each file maps the declared sales
 columns to field positions; it joins back to the data lines on the file
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from lakeshelf.sources.feeds import DECLARED_SALES_FIELDS
 
-# Comma followed by an even number of double quotes up to the end of line:
-# i.e. a separator that is not inside a quoted field.
-SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the commas that separate fields; CSV text doesn't hold this character.
+SEPARATOR = "\x1f"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 INTEGER = "^[+-]?[0-9]+$"
 
@@ -31,8 +31,14 @@ def cleaned_line() -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a CSV line, each passed through :func:`unquote_expr`."""
-    return F.transform(F.split(text, SEPARATOR, -1), unquote_expr)
+    """Fields of a CSV line, each passed through :func:`unquote_expr`.
+
+    Cutting at quotes puts text outside of them at even places; only commas
+    there separate fields.  The time is linear in the length of the line.
+    """
+    parts = F.transform(F.split(text, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(SEPARATOR))).otherwise(part))
+    return F.transform(F.split(F.array_join(parts, '"'), SEPARATOR, -1), unquote_expr)
 
 
 def unquote_expr(field: Column) -> Column:
@@ -49,7 +55,7 @@ def typed(field: Column, kind: str) -> Column:
     if kind in ("bigint", "int"):
         return F.when(field.rlike(INTEGER), field.try_cast(kind))
     if kind == "double":
-        return field.try_cast("double")
+        return F.when(field.rlike(NUMBER), field.try_cast("double"))
     if kind == "timestamp_ntz":
         return F.try_to_timestamp(field, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
     return field

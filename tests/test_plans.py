@@ -36,13 +36,16 @@ def test_dedup_limits_before_its_single_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_kpis_and_normalized_reports_stay_in_the_jvm(spark, small_dir):
-    labels = silver.sales_labels(spark, small_dir)
-    for df in (gold.sales_kpis(silver.silver_sales(spark, small_dir)),
-               reports.normalized_sales_kpis(silver.silver_sales(spark, small_dir), labels=labels)):
-        plan = plan_of(df)
-        assert "EvalPython" not in plan
-        assert "HashAggregate" in plan
+def test_kpis_stay_in_the_jvm(spark, small_dir):
+    plan = plan_of(gold.sales_kpis(silver.silver_sales(spark, small_dir)))
+    assert "EvalPython" not in plan
+    assert "HashAggregate" in plan
+
+
+def test_labels_are_normalized_after_grouping(spark, small_dir):
+    plan = plan_of(reports.normalized_sales_kpis(silver.silver_sales(spark, small_dir)))
+    assert "HashAggregate" in plan[plan.index("EvalPython"):]  # below it: done before
+    assert plan.count("EvalPython") <= 2
 
 
 def test_silver_invariants(spark, odd_dir):

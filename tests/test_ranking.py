@@ -28,3 +28,10 @@ def test_ntile_matches_sql_semantics(spark, rows, partitions):
     assert got == want
     positions = {r.id: r.p for r in global_position(df, order, "p", partitions).collect()}
     assert positions == {i: k for k, i in enumerate(ranked)}
+
+
+def test_positions_stay_distinct_beside_other_columns(spark):
+    df = spark.range(400_000, numPartitions=7).select(
+        "id", (F.col("id") * 7919 % 400_009).alias("v"), F.lit("kept").alias("extra"))
+    placed = global_position(df, [F.col("v"), F.col("id")], "p", 16).select("id", "p")
+    assert placed.select("p").distinct().count() == 400_000

@@ -226,3 +226,16 @@ def test_late_invalid_survivor_removes_a_kept_sale(spark):
     assert first == {"T1", "T2"} and final == {"T2"}
     one_shot = {r.transaction_id for r in silver.clean_sales(sales).collect()}
     assert final == one_shot
+
+
+def test_long_runs_of_quotes_and_strict_numbers(spark):
+    # Made-up junk lines that a recursive or backtracking splitter can't take.
+    from lakeshelf.sources.uploads import split_fields, typed
+    rows = [("'" + '"' * 8000, 1), ("," * 8000, 8001), ('a,"b,c",d', 3), ('"""a"",b",x', 2)]
+    df = spark.createDataFrame(rows, "line string, n int")
+    got = df.select(F.size(split_fields(F.col("line"))).alias("got"), "n").collect()
+    assert all(r.got == r.n for r in got)
+    numbers = spark.createDataFrame([("2.5",), ("-3",), (".5e3",), ("2.5d",), ("7.5f",), (" 2.5",)],
+                                    "v string")
+    assert [r[0] for r in numbers.select(typed(F.col("v"), "double")).collect()] == \
+        [2.5, -3.0, 500.0, None, None, None]
