@@ -42,12 +42,14 @@ def customer_sessions(clean_events: DataFrame) -> DataFrame:
     """One row per visit: bounds, events, distinct products viewed, cart and
     purchase flags."""
     visits = local_visits(clean_events)
+    # One row per viewed product; the event count stays on the first of them.
+    visits = visits.select("*", F.posexplode_outer("_viewed").alias("_at", "_product"))
+    first = F.coalesce(F.col("_at"), F.lit(0)) == 0
     return (visits.groupBy("customer_id", "session_number")
             .agg(timestamp_of(F.min("session_start_us")).alias("session_start"),
                  timestamp_of(F.max("session_end_us")).alias("session_end"),
-                 F.sum("_events").alias("events"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_viewed"))))
-                 .cast("bigint").alias("products_viewed"),
+                 F.sum(F.when(first, F.col("_events")).otherwise(0)).alias("events"),
+                 F.countDistinct("_product").alias("products_viewed"),
                  F.max("_cart").alias("has_cart"),
                  F.max("_purchase").alias("has_purchase")))
 
@@ -71,10 +73,13 @@ def product_coview_pairs(clean_events: DataFrame,
     """Product pairs viewed in the same visit in at least ``min_sessions`` visits.
 
     A pair can only qualify when both products do, so products seen in fewer
-    visits are dropped before pairing (exact pruning).  A visit with many
-    products is split into salt slices of about :data:`PAIR_SLICE` products
-    on the left side, with the right side repeated per slice, so the pairs
-    of one huge visit are produced by many tasks instead of one.
+    visits are dropped before pairing (exact pruning).  A qualifying pair also
+    occurs outside the ``min_sessions - 1`` largest visits.  So those visits,
+    such as a crawler's walk through the whole catalogue, are never expanded
+    into pairs: the pairs found elsewhere are looked up in them.  The products
+    of every other visit are numbered and cut into slices of :data:`PAIR_SLICE`;
+    each slice meets itself and the later ones, so the pairs of one large visit
+    are produced by many tasks.
     """
     views = materialize(
         local_visits(clean_events)
@@ -82,19 +87,42 @@ def product_coview_pairs(clean_events: DataFrame,
         .distinct())
     frequent = (views.groupBy("product_id").agg(F.count(F.lit(1)).alias("_visits"))
                 .where(F.col("_visits") >= min_sessions).select("product_id"))
-    views = views.join(frequent, "product_id", "left_semi")
-    visit = Window.partitionBy("customer_id", "session_number")
-    views = views.withColumn("_slices", F.ceil(F.count(F.lit(1)).over(visit) / PAIR_SLICE))
-    left = views.select("customer_id", "session_number", F.col("product_id").alias("product_a"),
-                        F.pmod(F.xxhash64("product_id"), F.col("_slices")).alias("_slice"))
-    right = views.select("customer_id", "session_number", F.col("product_id").alias("product_b"),
-                         F.explode(F.sequence(F.lit(0).cast("long"),
-                                              F.col("_slices") - 1)).alias("_slice"))
-    pairs = (left.join(right, ["customer_id", "session_number", "_slice"])
-             .where(F.col("product_a") < F.col("product_b")))
-    return (pairs.groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.countDistinct("customer_id").alias("customers"))
+    views = materialize(views.join(frequent, "product_id", "left_semi"))
+    visit = ["customer_id", "session_number"]
+    largest = F.broadcast(materialize(
+        views.groupBy(*visit).agg(F.count(F.lit(1)).alias("_products"))
+        .orderBy(F.col("_products").desc(), *visit).limit(min_sessions - 1).select(*visit)))
+    # Per product, which of the largest visits hold it.
+    held = views.join(largest, visit, "left_semi").groupBy("product_id").agg(
+        F.collect_set(F.struct(*visit)).alias("_held"))
+
+    place = F.row_number().over(Window.partitionBy(*visit).orderBy("product_id"))
+    sliced = views.join(largest, visit, "left_anti").withColumn(
+        "_slice", F.floor((place - 1) / PAIR_SLICE))
+    left = sliced.select(*visit, F.col("product_id").alias("product_a"), "_slice")
+    right = sliced.select(*visit, F.col("product_id").alias("product_b"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), "_slice")).alias("_slice"))
+    in_large = F.array_intersect(F.col("_held_a"), F.col("_held_b"))
+    large_customers = F.array_distinct(F.transform("_large", lambda x: x["customer_id"]))
+    customers = F.broadcast(largest.select(F.col("customer_id").alias("_c")).distinct())
+    pairs = (left.join(right, [*visit, "_slice"])
+             .where(F.col("product_a") < F.col("product_b"))
+             .join(customers, F.col("customer_id") == F.col("_c"), "left")
+             .groupBy("product_a", "product_b")
+             .agg(F.count(F.lit(1)).alias("_sessions"),
+                  F.countDistinct("customer_id").alias("_customers"),
+                  F.collect_set("_c").alias("_counted")))
+    return (pairs
+            .join(held.select(F.col("product_id").alias("product_a"),
+                              F.col("_held").alias("_held_a")), "product_a", "left")
+            .join(held.select(F.col("product_id").alias("product_b"),
+                              F.col("_held").alias("_held_b")), "product_b", "left")
+            .withColumn("_large", F.coalesce(in_large, F.array().cast(
+                "array<struct<customer_id:bigint,session_number:int>>")))
+            .select("product_a", "product_b",
+                    (F.col("_sessions") + F.size("_large")).alias("sessions"),
+                    (F.col("_customers") + F.size(F.array_except(large_customers, "_counted")))
+                    .alias("customers"))
             .where(F.col("sessions") >= min_sessions))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import finite_sum
 from lakeshelf.functions.text import with_normalized
-from lakeshelf.operators.joins import broadcast_if_small
 from lakeshelf.plans.layers import silver
 from lakeshelf.session import materialize
 
@@ -20,7 +19,6 @@ SEED = 42
 # Interest shown by each online event type (purchases are handled apart).
 INTEREST_WEIGHTS = {"view": 1.0, "wishlist_add": 2.0, "add_to_cart": 3.0}
 TOP_RECOMMENDATIONS = 10
-POPULAR_PER_CATEGORY = 20
 
 
 def rfm_values(clean: DataFrame) -> DataFrame:
@@ -77,14 +75,17 @@ def purchased_pairs(clean_events: DataFrame, clean_sales: DataFrame) -> DataFram
 
 
 def product_recommendations(clean_events: DataFrame, clean_sales: DataFrame,
-                            top: int = TOP_RECOMMENDATIONS,
-                            popular: int = POPULAR_PER_CATEGORY) -> DataFrame:
+                            top: int = TOP_RECOMMENDATIONS) -> DataFrame:
     """Up to ``top`` products per customer, not yet bought.
 
     First come products the customer viewed, wishlisted or put in a cart
     (score: weighted interactions, one point or more); then the best sellers
     of the customer's favourite store category (score below one, falling
     with the product's rank).  Ties go to the smaller product id.
+
+    A customer who already bought ``n`` products is offered the first
+    ``top + n`` sellers, so ``top`` of them are left after removing what was
+    bought, however much that is.
     """
     kind = F.lower(F.trim("event_type"))
     weight = F.lit(0.0)
@@ -100,22 +101,24 @@ def product_recommendations(clean_events: DataFrame, clean_sales: DataFrame,
     by_category = (sales.groupBy("category", "product_id")
                    .agg(F.sum("quantity").alias("_units")))
     best = Window.partitionBy("category").orderBy(F.col("_units").desc(), "product_id")
-    top_sellers = (by_category.withColumn("_rank", F.row_number().over(best))
-                   .where(F.col("_rank") <= popular)
-                   .select("category", "product_id",
-                           ((F.lit(popular + 1) - F.col("_rank")) / F.lit(popular + 1))
-                           .alias("score")))
+    sellers = by_category.withColumn("_rank", F.row_number().over(best))
+    bought = purchased_pairs(clean_events, clean_sales)
+    owned = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_owned"))
     spend = (sales.where(F.col("customer_id").isNotNull())
              .groupBy("customer_id", "category").agg(F.sum("quantity").alias("_units")))
     favourite = (spend.withColumn("_pick", F.row_number().over(
         Window.partitionBy("customer_id").orderBy(F.col("_units").desc(), "category")))
         .where(F.col("_pick") == 1).select("customer_id", "category"))
-    filler = (favourite.join(broadcast_if_small(top_sellers), "category")
-              .select("customer_id", "product_id", "score", F.lit("popular").alias("source")))
+    offered = favourite.join(owned, "customer_id").select(
+        "customer_id", "category",
+        F.explode(F.sequence(F.lit(1), (F.col("_owned") + top).cast("int"))).alias("_rank"))
+    filler = (offered.join(sellers, ["category", "_rank"])
+              .select("customer_id", "product_id",
+                      (F.lit(1.0) / (F.col("_rank") + 1)).alias("score"),
+                      F.lit("popular").alias("source")))
 
     candidates = (interest.unionByName(filler)
-                  .join(purchased_pairs(clean_events, clean_sales),
-                        ["customer_id", "product_id"], "left_anti"))
+                  .join(bought, ["customer_id", "product_id"], "left_anti"))
     best_source = Window.partitionBy("customer_id", "product_id").orderBy(F.col("score").desc())
     candidates = (candidates.withColumn("_keep", F.row_number().over(best_source))
                   .where(F.col("_keep") == 1).drop("_keep"))

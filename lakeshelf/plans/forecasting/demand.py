@@ -6,13 +6,13 @@ stores x categories x days, never by the number of sales.
 
 * Seasonal naive: a day's forecast is the units of the same weekday one week
   earlier.
-* Demand model ("signal-adjusted rolling median"): a pair's forecast is the
-  median of its daily units over the last :data:`WINDOW_DAYS` days before the
-  forecast origin, multiplied on public holidays by the holiday factor: mean
-  units per pair-day on holidays over mean units on other days, fitted on the
-  same history.  Days the signal calendar does not cover get factor 1.  The
-  median minimizes absolute error on these intermittent counts, which is what
-  the backtest scores.
+* Demand model ("signal-adjusted rolling mean"): a pair's forecast is the mean
+  of its daily units over the last :data:`WINDOW_DAYS` days before the forecast
+  origin, multiplied on public holidays by the holiday factor: mean units per
+  pair-day on holidays over mean units on other days, fitted on the same
+  history.  Days the signal calendar does not cover get factor 1.  Most pairs
+  sell nothing on most days, so a median would forecast 0 for them; the mean
+  keeps the total right.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ RECENT_DAYS = 28
 HORIZON_DAYS = 28
 NAIVE_DAYS = 7
 WINDOW_DAYS = 56
-MODEL_NAME = "signal_adjusted_rolling_median"
+MODEL_NAME = "signal_adjusted_rolling_mean"
 
 
 def daily_units(clean_sales: DataFrame) -> DataFrame:
@@ -98,10 +98,10 @@ def holiday_calendar(clean_signals: DataFrame) -> DataFrame:
 
 def fit(daily: DataFrame, pairs: DataFrame, holidays: DataFrame, first: dt.date,
         end: dt.date) -> tuple[DataFrame, float]:
-    """Fit on days up to ``end``: per-pair median level and holiday factor."""
+    """Fit on days up to ``end``: per-pair mean level and holiday factor."""
     history = filled_units(daily, pairs, first, end)
     recent = history.where(F.col("day") > F.lit(end - dt.timedelta(days=WINDOW_DAYS)))
-    levels = recent.groupBy(*PAIR).agg(F.percentile("units", F.lit(0.5)).alias("level"))
+    levels = recent.groupBy(*PAIR).agg(F.avg("units").alias("level"))
     flagged = history.join(F.broadcast(holidays), "day")
     holiday_mean, normal_mean = flagged.agg(
         F.avg(F.when(F.col("holiday") == 1, F.col("units"))),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import validated_revenue
 from lakeshelf.operators.dedup import keep_first
-from lakeshelf.operators.joins import broadcast_if_small
 from lakeshelf.plans.layers import silver
 from lakeshelf.plans.layers.bronze import with_lineage
 from lakeshelf.sources import feeds
@@ -77,7 +76,7 @@ def upsert_corrections(clean_sales: DataFrame, uploads: DataFrame) -> DataFrame:
     uploads twice gives the same table.
     """
     latest = latest_corrections(uploads).select(*feeds.SALES_COLUMNS)
-    ids = broadcast_if_small(latest.select("transaction_id"))
+    ids = latest.select("transaction_id")
     kept = clean_sales.join(ids, "transaction_id", "left_anti")
     changed = (latest.where(F.coalesce(silver.valid_sale(), F.lit(False)))
                .withColumn("validated_revenue", validated_revenue()))
@@ -98,10 +97,10 @@ def merge_by_key(survivors: DataFrame, batch: DataFrame) -> DataFrame:
     """Survivors after a batch: only ids that occur in the batch are
     re-decided (null ids are one id); all other rows pass through.
 
-    The batch's ids are broadcast when their count is small (checked), so
-    the semi and anti joins read the survivors table without shuffling it.
+    Adaptive execution broadcasts a small batch's ids, so the semi and anti
+    joins then read the survivors table without shuffling it.
     """
-    ids = broadcast_if_small(batch.select(F.col("transaction_id").alias("_id")).distinct())
+    ids = batch.select(F.col("transaction_id").alias("_id")).distinct()
     same_id = F.col("transaction_id").eqNullSafe(F.col("_id"))
     untouched = survivors.join(ids, same_id, "left_anti")
     touched = survivors.join(ids, same_id, "left_semi")

@@ -34,6 +34,9 @@ def test_model_beats_seasonal_naive_on_holdout(spark, request, which):
         "store_id", "category").distinct().count()
     assert pairs == naive_pairs
     assert model <= baseline
+    if which == "small_dir":
+        actual, forecast = backtest.agg(F.sum("actual_units"), F.sum("model_units")).first()
+        assert forecast >= actual / 2
 
 
 def test_daily_forecast_shape_and_run_record(spark, small_dir):

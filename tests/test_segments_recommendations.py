@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.plans.customers import segments
 from lakeshelf.plans.layers import silver
+from lakeshelf.sources import feeds
 
 
 def test_each_customer_sits_in_its_nearest_segment(spark, small_dir):
@@ -34,7 +35,7 @@ def _norm(value):
     return unicodedata.normalize("NFC", value).strip(" ").lower()
 
 
-def brute_force_recommendations(events: pd.DataFrame, sales: pd.DataFrame, top=10, popular=20):
+def brute_force_recommendations(events: pd.DataFrame, sales: pd.DataFrame, top=10):
     kind = events.event_type.map(lambda v: None if v is None else v.strip(" ").lower())
     bought = set()
     for c, p, k in zip(events.customer_id, events.product_id, kind):
@@ -53,7 +54,6 @@ def brute_force_recommendations(events: pd.DataFrame, sales: pd.DataFrame, top=1
     units = units.sort_values(["category", "quantity", "product_id"],
                               ascending=[True, False, True])
     units["rank"] = units.groupby("category").cumcount() + 1
-    units = units[units["rank"] <= popular]
     known = sales[sales.customer_id.notna()]
     spend = known.groupby(["customer_id", "category"]).quantity.sum().reset_index()
     spend = spend.sort_values(["customer_id", "quantity", "category"],
@@ -63,7 +63,7 @@ def brute_force_recommendations(events: pd.DataFrame, sales: pd.DataFrame, top=1
         sellers = units[units.category == cat]
         for p, r in zip(sellers.product_id, sellers["rank"]):
             key = (int(c), int(p))
-            score = (popular + 1 - r) / (popular + 1)
+            score = 1 / (r + 1)
             scores[key] = max(scores.get(key, 0.0), score)
     per_customer: dict = {}
     for (c, p), s in scores.items():
@@ -85,3 +85,14 @@ def test_recommendations_match_brute_force(spark, odd_dir):
     assert got.keys() == want.keys()
     for key, (product, score) in want.items():
         assert got[key][0] == product and abs(got[key][1] - score) < 1e-9
+
+
+def test_owner_of_all_best_sellers_still_gets_ten(spark):
+    # Made-up sales: product p sells 100 - p units; customer 1 owns the 30 best sellers.
+    clean = silver.clean_sales(spark.createDataFrame(
+        [(f"T{c}-{p}", 1, c, p, "Deli", 100 - p, 1.0, 0.0, 1.0, "CARD", "Metro", None, None)
+         for c, first, last in ((1, 0, 30), (2, 0, 60)) for p in range(first, last)],
+        feeds.ddl(feeds.SALES_FIELDS)))
+    events = spark.createDataFrame([], feeds.ddl(feeds.EVENT_FIELDS))
+    got = segments.product_recommendations(events, clean).where("customer_id = 1").collect()
+    assert [r.product_id for r in sorted(got, key=lambda r: r["rank"])] == list(range(30, 40))
