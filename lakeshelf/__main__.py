@@ -1,11 +1,13 @@
 """Command line: ``python -m lakeshelf <command> ...``.
 
     python -m lakeshelf list
-    python -m lakeshelf refresh --data <landing folder> --lake <lake root>
+    python -m lakeshelf refresh --data <landing folder> --lake <lake root> [--csv]
     python -m lakeshelf run <job> --data <landing folder> --out <parquet folder>
+    python -m lakeshelf run <job> --lake <lake root> --out <parquet folder>
 
-``run`` executes one ``*_job`` report over the landed feeds and writes its
-result to a new Parquet folder (an existing folder is never replaced).
+``run`` executes one ``*_job`` report and writes its result to a new Parquet
+folder (an existing folder is never replaced).  It cleans the landed feeds
+first or, with ``--lake``, starts from the tables that a refresh stored.
 The session takes master and resources from the usual Spark configuration
 (``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``).
 """
@@ -17,6 +19,7 @@ import importlib
 import pkgutil
 
 from lakeshelf.session import build_session
+from lakeshelf.sources.lake import Lake
 
 JOB_PACKAGES = ["lakeshelf.plans"]
 
@@ -41,9 +44,12 @@ def main(argv: list[str] | None = None) -> None:
     refresh = commands.add_parser("refresh", help="rebuild all layer tables")
     refresh.add_argument("--data", required=True)
     refresh.add_argument("--lake", required=True)
+    refresh.add_argument("--csv", action="store_true", help="the feeds are headed CSV files")
     run = commands.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
-    run.add_argument("--data", required=True)
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data")
+    source.add_argument("--lake")
     run.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
@@ -56,12 +62,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"lakeshelf-{args.command}")
     if args.command == "refresh":
         from lakeshelf.plans.layers.refresh import full_refresh
-        from lakeshelf.sources.lake import Lake
-        full_refresh(spark, args.data, Lake(spark, args.lake)).show(truncate=False)
+        full_refresh(spark, args.data, Lake(spark, args.lake), csv=args.csv).show(truncate=False)
         return
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m lakeshelf list'")
-    jobs[args.job](spark, args.data).write.parquet(args.out)
+    source = Lake(spark, args.lake) if args.lake else args.data
+    jobs[args.job](spark, source).write.parquet(args.out)
 
 
 if __name__ == "__main__":

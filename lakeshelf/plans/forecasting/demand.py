@@ -207,7 +207,7 @@ def demand_forecast_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = silver.silver_sales(spark, data_dir)
     signals = silver.silver_signals(spark, data_dir)
     daily = landed_daily_units(spark, data_dir)
-    lake = Lake.fresh(spark, "forecast")
+    lake = Lake.of(spark, data_dir)
     forecast, params = demand_model(sales, signals, daily=daily)
     record_run(lake, params, demand_forecast_backtest(sales, signals, daily=daily))
     return lake.write(forecast, "gold", "demand_forecast_daily")

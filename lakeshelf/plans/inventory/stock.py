@@ -22,6 +22,9 @@ PAIR = ["product_id", "warehouse_id"]
 ROW_ORDER = ["stock_level", "reorder_point", "supplier_id", "last_restock_date"]
 STATE_COLUMNS = feeds.INVENTORY_COLUMNS + ["inventory_status"]
 VELOCITY_DAYS = 28
+VERSION_SCHEMA = ("product_id bigint, warehouse_id bigint, valid_from date, valid_to date, "
+                  "reorder_point int, inventory_status string, snapshots bigint, "
+                  "is_current boolean, last_snapshot date")
 
 
 def pair_snapshots(clean_inventory: DataFrame) -> DataFrame:
@@ -85,6 +88,61 @@ def inventory_history_scd2(clean_inventory: DataFrame) -> DataFrame:
                            "snapshots", F.col("valid_to").isNull().alias("is_current"))
 
 
+def merge_versions(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Merge one snapshot's clean rows into a version table.
+
+    A pair whose values changed gets its open version closed and a new one
+    opened; an unchanged pair's open version counts one more snapshot.
+    ``last_snapshot`` tells which snapshots a version has seen, so reapplying
+    one changes nothing.
+    """
+    values = ["reorder_point", "inventory_status"]
+    opened = history.where("is_current").select(
+        *PAIR, F.struct("valid_from", *values, "snapshots", "last_snapshot").alias("open"))
+    arrived = pair_snapshots(snapshot).select(*PAIR, F.struct("snapshot_date", *values).alias("new"))
+    both = (opened.unionByName(arrived, allowMissingColumns=True).groupBy(*PAIR)
+            .agg(F.max("open").alias("open"), F.max("new").alias("new")))
+
+    def version(source: str, start, end, snapshots, last):
+        return F.struct(start.alias("valid_from"), end.cast("date").alias("valid_to"),
+                        *[F.col(f"{source}.{v}").alias(v) for v in values],
+                        snapshots.cast("bigint").alias("snapshots"),
+                        end.isNull().alias("is_current"), last.alias("last_snapshot"))
+
+    day, start = F.col("new.snapshot_date"), F.col("open.valid_from")
+    count, last, no_end = F.col("open.snapshots"), F.col("open.last_snapshot"), F.lit(None)
+    started = version("new", day, no_end, F.lit(1), day)
+    seen = F.col("new").isNull() | F.coalesce(day <= last, F.lit(False))
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(f"open.{v}").eqNullSafe(F.col(f"new.{v}"))
+    versions = (F.when(seen, F.array(version("open", start, no_end, count, last)))
+                .when(F.col("open").isNull(), F.array(started))
+                .when(same, F.array(version("open", start, no_end, count + 1, day)))
+                .otherwise(F.array(version("open", start, day, count, last), started)))
+    merged = both.select(*PAIR, F.inline(versions))
+    return history.where("not is_current").unionByName(merged)
+
+
+def apply_versions(lake: Lake, clean_inventory: DataFrame, dates: list) -> DataFrame:
+    """Merge the given snapshot dates one at a time into
+    ``state/inventory_versions`` of ``lake``, in date order."""
+    if lake.exists("state", "inventory_versions"):
+        history = lake.read("state", "inventory_versions")
+    else:
+        history = clean_inventory.sparkSession.createDataFrame([], VERSION_SCHEMA)
+    for day in sorted(dates):
+        merged = merge_versions(history, clean_inventory.where(F.col("snapshot_date") == day))
+        history = lake.write(merged, "state", "inventory_versions")
+    return history
+
+
+def snapshot_dates(clean_inventory: DataFrame) -> list:
+    """The dates that have a snapshot (a few per month, whatever the data)."""
+    dates = clean_inventory.where(F.col("snapshot_date").isNotNull()).select("snapshot_date")
+    return [row[0] for row in dates.distinct().collect()]
+
+
 def stock_status_transitions(clean_inventory: DataFrame) -> DataFrame:
     """Pairs moving from one status to another between consecutive snapshots."""
     rows = pair_snapshots(clean_inventory)
@@ -152,8 +210,19 @@ def _over_inventory(report):
     return job
 
 
-current_inventory_state_job = _over_inventory(current_inventory_state)
-inventory_history_scd2_job = _over_inventory(inventory_history_scd2)
+def current_inventory_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed snapshots, in date order, into one current row per pair."""
+    clean = silver.silver_inventory(spark, data_dir)
+    return apply_snapshots(Lake.fresh(spark, "stock"), clean, snapshot_dates(clean))
+
+
+def inventory_history_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed snapshots, in date order, into versions per pair."""
+    clean = silver.silver_inventory(spark, data_dir)
+    return apply_versions(Lake.fresh(spark, "stock"), clean,
+                          snapshot_dates(clean)).drop("last_snapshot")
+
+
 stock_status_transitions_job = _over_inventory(stock_status_transitions)
 warehouse_stock_summary_job = _over_inventory(warehouse_stock_summary)
 

@@ -29,9 +29,10 @@ def ingest_csv_to_bronze(spark: SparkSession, source_path: str, lake: Lake, tabl
     """Land any headed CSV feed as a bronze Parquet table, dropping no rows.
 
     Without ``schema`` the column names come from the header and the types
-    are inferred from the values.
+    are inferred from the values.  With one, a malformed value fails the load.
     """
-    return lake.write(with_lineage(csv_scan(spark, source_path, schema), source_system),
+    return lake.write(with_lineage(csv_scan(spark, source_path, schema, strict=True),
+                                   source_system),
                       "bronze", table)
 
 
@@ -43,23 +44,23 @@ def land(lake: Lake, raw: DataFrame, feed: str, table: str,
 
 def bronze_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales feed as bronze ``sales``: every row, tagged POS_SYSTEM."""
-    return land(Lake.fresh(spark, "bronze"), feeds.sales(spark, data_dir),
+    return land(Lake.of(spark, data_dir), feeds.sales(spark, data_dir),
                 feeds.POS_TRANSACTIONS, "sales")
 
 
 def bronze_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock snapshots as bronze ``inventory``: every row, tagged ERP_SYSTEM."""
-    return land(Lake.fresh(spark, "bronze"), feeds.inventory(spark, data_dir),
+    return land(Lake.of(spark, data_dir), feeds.inventory(spark, data_dir),
                 feeds.INVENTORY_SNAPSHOTS, "inventory")
 
 
 def bronze_customer_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer events as bronze ``customer_events``, tagged DIGITAL_EVENTS."""
-    return land(Lake.fresh(spark, "bronze"), feeds.events(spark, data_dir),
+    return land(Lake.of(spark, data_dir), feeds.events(spark, data_dir),
                 feeds.CUSTOMER_EVENTS, "customer_events")
 
 
 def bronze_external_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily signals as bronze ``external_signals``, tagged EXTERNAL_SIGNALS."""
-    return land(Lake.fresh(spark, "bronze"), feeds.signals(spark, data_dir),
+    return land(Lake.of(spark, data_dir), feeds.signals(spark, data_dir),
                 feeds.EXTERNAL_SIGNALS, "external_signals")

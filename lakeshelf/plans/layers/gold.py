@@ -37,37 +37,37 @@ def publish(lake: Lake, gold_table: str, mart_table: str) -> DataFrame:
 
 
 def sales_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake.fresh(spark, "gold")
+    lake = Lake.of(spark, data_dir)
     return lake.write(sales_kpis(silver.silver_sales(spark, data_dir)), "gold", "sales_kpis")
 
 
 def inventory_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake.fresh(spark, "gold")
+    lake = Lake.of(spark, data_dir)
     return lake.write(inventory_kpis(silver.silver_inventory(spark, data_dir)),
                       "gold", "inventory_kpis")
 
 
 def customer_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake.fresh(spark, "gold")
+    lake = Lake.of(spark, data_dir)
     return lake.write(customer_kpis(silver.silver_events(spark, data_dir)),
                       "gold", "customer_kpis")
 
 
 def sales_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold sales KPIs, then publish them as ``sales_mart``."""
-    lake = Lake.fresh(spark, "marts")
+    lake = Lake.of(spark, data_dir)
     lake.write(sales_kpis(silver.silver_sales(spark, data_dir)), "gold", "sales_kpis")
     return publish(lake, "sales_kpis", "sales_mart")
 
 
 def inventory_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake.fresh(spark, "marts")
+    lake = Lake.of(spark, data_dir)
     lake.write(inventory_kpis(silver.silver_inventory(spark, data_dir)), "gold",
                "inventory_kpis")
     return publish(lake, "inventory_kpis", "inventory_mart")
 
 
 def customer_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake.fresh(spark, "marts")
+    lake = Lake.of(spark, data_dir)
     lake.write(customer_kpis(silver.silver_events(spark, data_dir)), "gold", "customer_kpis")
     return publish(lake, "customer_kpis", "customer_mart")

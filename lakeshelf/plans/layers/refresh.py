@@ -12,12 +12,7 @@ from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
 
 # (raw feed, bronze and silver table name) in load order.
-FEED_TABLES = [
-    (feeds.POS_TRANSACTIONS, "sales"),
-    (feeds.INVENTORY_SNAPSHOTS, "inventory"),
-    (feeds.CUSTOMER_EVENTS, "customer_events"),
-    (feeds.EXTERNAL_SIGNALS, "external_signals"),
-]
+FEED_TABLES = list(feeds.LAYER_TABLES.items())
 
 CLEANERS = {
     "sales": silver.clean_sales,
@@ -35,18 +30,21 @@ def _side_by_side(tasks: list) -> list:
 
 
 def full_refresh(spark: SparkSession, data_dir: str, lake: Lake,
-                 as_of: dt.datetime | None = None) -> DataFrame:
+                 as_of: dt.datetime | None = None, csv: bool = False) -> DataFrame:
     """Rebuild all fourteen tables of ``lake`` and return the sales mart.
 
+    The feeds are Parquet tables or, with ``csv``, headed CSV files or folders
+    read under their declared schemas.
+
     Each layer reads the tables the previous layer wrote, never the ones it
     is writing, and every write replaces a whole table, so a failed run is
     recovered by running again from raw.  The tables of one layer do not
     depend on each other and are written side by side.  Pinning ``as_of``
     makes two refreshes of the same feeds write equal tables.
     """
+    read = feeds.read_csv_table if csv else feeds.read_table
     _side_by_side([
-        (lambda f=feed, t=table: bronze.land(lake, feeds.read_table(spark, data_dir, f), f, t,
-                                             as_of))
+        (lambda f=feed, t=table: bronze.land(lake, read(spark, data_dir, f), f, t, as_of))
         for feed, table in FEED_TABLES])
     _side_by_side([
         (lambda t=table: lake.write(CLEANERS[t](lake.read("bronze", t)), "silver", t))
@@ -64,5 +62,5 @@ def full_refresh(spark: SparkSession, data_dir: str, lake: Lake,
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh into a fresh lake below the shared folder."""
-    return full_refresh(spark, data_dir, Lake.fresh(spark, "refresh"))
+    """Full refresh of the lake that belongs to the landing folder."""
+    return full_refresh(spark, data_dir, Lake.of(spark, data_dir))

@@ -67,46 +67,54 @@ def clean_signals(signals: DataFrame) -> DataFrame:
     return signals.select(*feeds.SIGNAL_COLUMNS).fillna(SIGNAL_DEFAULTS)
 
 
-def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sales as a lazy plan over the landed feed."""
+def silver_sales(spark: SparkSession, data_dir: str | Lake) -> DataFrame:
+    """Clean sales as a lazy plan over the landed feed, or as a lake stores them."""
+    if isinstance(data_dir, Lake):
+        return data_dir.read("silver", "sales")
     return clean_sales(feeds.sales(spark, data_dir))
 
 
-def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean customer events as a lazy plan over the landed feed."""
+def silver_events(spark: SparkSession, data_dir: str | Lake) -> DataFrame:
+    """Clean customer events as a lazy plan over the landed feed, or as a lake stores them."""
+    if isinstance(data_dir, Lake):
+        return data_dir.read("silver", "customer_events")
     return clean_events(feeds.events(spark, data_dir))
 
 
-def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean inventory snapshots as a lazy plan over the landed feed."""
+def silver_inventory(spark: SparkSession, data_dir: str | Lake) -> DataFrame:
+    """Clean inventory snapshots as a lazy plan over the landed feed, or as a lake stores them."""
+    if isinstance(data_dir, Lake):
+        return data_dir.read("silver", "inventory")
     return clean_inventory(feeds.inventory(spark, data_dir))
 
 
-def silver_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean daily signals as a lazy plan over the landed feed."""
+def silver_signals(spark: SparkSession, data_dir: str | Lake) -> DataFrame:
+    """Clean daily signals as a lazy plan over the landed feed, or as a lake stores them."""
+    if isinstance(data_dir, Lake):
+        return data_dir.read("silver", "external_signals")
     return clean_signals(feeds.signals(spark, data_dir))
 
 
 def silver_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver ``sales`` table and return it."""
-    return Lake.fresh(spark, "silver").write(silver_sales(spark, data_dir), "silver", "sales")
+    return Lake.of(spark, data_dir).write(clean_sales(feeds.sales(spark, data_dir)), "silver", "sales")
 
 
 def silver_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver ``inventory`` table and return it."""
-    return Lake.fresh(spark, "silver").write(silver_inventory(spark, data_dir),
+    return Lake.of(spark, data_dir).write(clean_inventory(feeds.inventory(spark, data_dir)),
                                              "silver", "inventory")
 
 
 def silver_customer_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver ``customer_events`` table and return it."""
-    return Lake.fresh(spark, "silver").write(silver_events(spark, data_dir),
+    return Lake.of(spark, data_dir).write(clean_events(feeds.events(spark, data_dir)),
                                              "silver", "customer_events")
 
 
 def silver_external_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver ``external_signals`` table and return it."""
-    return Lake.fresh(spark, "silver").write(silver_signals(spark, data_dir),
+    return Lake.of(spark, data_dir).write(clean_signals(feeds.signals(spark, data_dir)),
                                              "silver", "external_signals")
 
 
@@ -131,6 +139,8 @@ def rejected_sales(sales: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sales quarantine table beside silver sales and return it."""
-    return Lake.fresh(spark, "silver").write(rejected_sales(feeds.sales(spark, data_dir)),
-                                             "quarantine", "sales")
+    """Write silver sales and, beside them, the rows that cleaning dropped;
+    return the latter."""
+    lake = Lake.of(spark, data_dir)
+    lake.write(clean_sales(feeds.sales(spark, data_dir)), "silver", "sales")
+    return lake.write(rejected_sales(feeds.sales(spark, data_dir)), "quarantine", "sales")

@@ -12,6 +12,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.plans.layers import bronze
 from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
 
@@ -113,10 +114,14 @@ def signal_quality_report(signals: DataFrame) -> DataFrame:
 
 
 def sales_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the landed sales feed and store the report with the load."""
-    lake = Lake.fresh(spark, "quality")
-    return lake.write(sales_quality_report(feeds.sales(spark, data_dir)), "reports",
-                      "sales_quality")
+    """Land the sales feed, check it, and store the report with the landed
+    version that it describes."""
+    lake = Lake.of(spark, data_dir)
+    landed = bronze.land(lake, feeds.sales(spark, data_dir), feeds.POS_TRANSACTIONS, "sales")
+    report = sales_quality_report(landed.select(*feeds.SALES_COLUMNS))
+    version = lake.path("bronze", "sales").rsplit("/", 1)[-1]
+    return lake.write(report.withColumn("load_id", F.lit(version)), "reports",
+                      "sales_quality").drop("load_id")
 
 
 def inventory_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ class IncrementalSalesLoad:
 
 def ingest_pos_feed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed store uploads into bronze and quarantine tables."""
-    return ingest_pos_feed_files(feeds.feed_lines(spark, data_dir), Lake.fresh(spark, "uploads"))
+    return ingest_pos_feed_files(feeds.feed_lines(spark, data_dir), Lake.of(spark, data_dir))
 
 
 def feed_upload_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,5 +211,5 @@ def late_correction_impact(clean_sales: DataFrame, uploads: DataFrame) -> DataFr
 def late_correction_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily store revenue changes caused by the landed store uploads."""
     uploads = ingest_pos_feed_files(feeds.feed_lines(spark, data_dir),
-                                    Lake.fresh(spark, "corrections"))
+                                    Lake.of(spark, data_dir))
     return late_correction_impact(silver.silver_sales(spark, data_dir), uploads)

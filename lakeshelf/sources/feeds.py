@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeshelf.sources.files import csv_scan
+from lakeshelf.sources.lake import Lake
+
 POS_TRANSACTIONS = "pos_transactions"
 CUSTOMER_EVENTS = "customer_events"
 INVENTORY_SNAPSHOTS = "inventory_snapshots"
@@ -53,6 +56,20 @@ SOURCE_TAGS = {
     EXTERNAL_SIGNALS: "EXTERNAL_SIGNALS",
 }
 
+# Bronze (and silver) table of each feed.
+LAYER_TABLES = {
+    POS_TRANSACTIONS: "sales",
+    INVENTORY_SNAPSHOTS: "inventory",
+    CUSTOMER_EVENTS: "customer_events",
+    EXTERNAL_SIGNALS: "external_signals",
+}
+DECLARED_FIELDS = {
+    POS_TRANSACTIONS: SALES_FIELDS,
+    INVENTORY_SNAPSHOTS: INVENTORY_FIELDS,
+    CUSTOMER_EVENTS: EVENT_FIELDS,
+    EXTERNAL_SIGNALS: SIGNAL_FIELDS,
+}
+
 # Values the feeds are expected to use, exactly as spelled.
 KNOWN_REGIONS = ["Metro", "Harbor", "Lakeside", "Upland", "Valley", "Prairie"]
 KNOWN_CATEGORIES = ["Bakery", "Frozen", "Fresh Produce", "Pantry", "Drinks", "Home Care",
@@ -66,12 +83,23 @@ def ddl(fields: list[tuple[str, str]]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in fields)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed feed table ``<data_dir>/<name>.parquet``.
+def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one feed landed as ``<data_dir>/<name>.csv`` under its declared
+    schema; a malformed value or a header out of order fails the load."""
+    return csv_scan(spark, f"{data_dir.rstrip('/')}/{name}.csv", ddl(DECLARED_FIELDS[name]),
+                    strict=True)
+
+
+def read_table(spark: SparkSession, data_dir: str | Lake, name: str) -> DataFrame:
+    """Read one landed feed table ``<data_dir>/<name>.parquet``, or the raw
+    rows that a lake keeps of it in its bronze layer.
 
     Nothing is selected here: Catalyst prunes the columns and pushes the
     filters of whatever plan is built on top into the Parquet scan.
     """
+    if isinstance(data_dir, Lake):
+        return data_dir.read("bronze", LAYER_TABLES.get(name, name)).drop(
+            "ingestion_timestamp", "source_system")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Zone-less timestamps in CSV feeds written and read by this package.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
+def csv_scan(spark: SparkSession, path: str | list[str], schema: str | StructType | None = None,
              strict: bool = False) -> DataFrame:
     """Read a CSV file or folder whose first line is a header.
 
@@ -31,6 +37,48 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None,
     return reader.csv(path)
 
 
+def csv_scan_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of CSV files whose headers may differ, with inferred types.
+
+    Files with the same header line are read together, and the results are
+    united by lower-cased column name, so every value lands under its own name
+    whatever the order of a file's columns.  A column that one header lacks is
+    null there.  Where the inferred types differ, numbers become double and
+    anything else stays as spelled.  Costs one read per distinct header.
+    """
+    lines = (spark.read.option("recursiveFileLookup", True).text(folder)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.struct(F.col("_metadata.file_block_start"),
+                              F.monotonically_increasing_id()).alias("at")))
+    layouts = (lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files"))
+               .orderBy("header").collect())
+    scans, kinds = [], {}
+    for layout in layouts:
+        # Spark takes paths as patterns, so special characters are escaped.
+        files = [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(f)) for f in layout.files]
+        fields = csv_scan(spark, files).schema.fields
+        scans.append((files, fields))
+        for f in fields:
+            kinds.setdefault(_column_name(f), set()).add(f.dataType.simpleString())
+
+    def common(field: StructField) -> StructField:
+        found = kinds[_column_name(field)]
+        if len(found) == 1:
+            return field
+        numbers = found <= {"int", "bigint", "double"}
+        return StructField(field.name, DoubleType() if numbers else StringType())
+
+    parts = [csv_scan(spark, files, StructType([common(f) for f in fields]))
+             .toDF(*map(_column_name, fields)) for files, fields in scans]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _column_name(field: StructField) -> str:
+    """A header's column name without byte-order mark, in lower case."""
+    return field.name.lstrip("\ufeff").lower()
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a whole Parquet table."""
     return spark.read.parquet(path)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshelf.session import run_folder
+from lakeshelf.session import run_folder, shared_dir
 from lakeshelf.sources.files import parquet_overwrite, parquet_scan
 
 LAYERS = ("bronze", "silver", "gold", "marts", "quarantine", "reports", "state", "stream")
@@ -20,25 +21,35 @@ class Lake:
     """Tables addressed as ``<root>/<layer>/<table>``.
 
     Every write replaces the whole table by writing a new version folder
-    ``v-<time>-<id>`` and then committing it: an empty marker file
+    ``v-<id>`` and then committing it: an empty marker file
     ``_current-<time>-<version>`` is created next to it (file creation is
-    atomic), and readers take the newest marker.  A DataFrame still reading
+    atomic), and readers take the newest marker.  The time is that of the
+    commit, so of two overlapping writes the one that ends last wins, and every
+    read looks for the newest commit of any writer.  A DataFrame still reading
     the previous version keeps a consistent snapshot, a job never writes into
     the folder it reads, and a write that fails before its marker exists
     leaves the previous version in force, so rerunning recovers.  ``write``
     returns the new version read back, which cuts the lineage that produced
-    it.
+    it.  Replaced versions stay on disk; nothing here deletes them.
     """
 
     spark: SparkSession
     root: str
-    _current: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "lake") -> "Lake":
         """A new, empty lake below the session's shared folder."""
         return cls(spark, run_folder(spark, purpose))
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Lake") -> "Lake":
+        """The lake that belongs to a landing folder, below the session's
+        shared folder; a lake is returned as it is."""
+        if isinstance(source, Lake):
+            return source
+        name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+        return cls(spark, f"{shared_dir(spark)}/lakeshelf/lake-{name}")
+
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
@@ -47,38 +58,37 @@ class Lake:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    def _committed_version(self, layer: str, table: str) -> str | None:
+    def _newest_mark(self, layer: str, table: str) -> tuple[int, str] | None:
+        """Commit time and version of the newest commit."""
         fs, pattern = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}*")
         marks = fs.globStatus(pattern)
         names = [m.getPath().getName() for m in marks] if marks else []
         if not names:
             return None
-        return max(names).split("-", 2)[2]
+        _, stamp, version = max(names).split("-", 2)
+        return int(stamp), version
 
     def path(self, layer: str, table: str) -> str:
         """Folder of the table's committed version."""
-        key = (layer, table)
-        if key not in self._current:
-            version = self._committed_version(layer, table)
-            if version is None:
-                raise FileNotFoundError(f"no committed version of {layer}/{table}")
-            self._current[key] = f"{self.table_dir(layer, table)}/{version}"
-        return self._current[key]
+        newest = self._newest_mark(layer, table)
+        if newest is None:
+            raise FileNotFoundError(f"no committed version of {layer}/{table}")
+        return f"{self.table_dir(layer, table)}/{newest[1]}"
 
     def read(self, layer: str, table: str) -> DataFrame:
         return parquet_scan(self.spark, self.path(layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str,
               partition_by: list[str] | None = None) -> DataFrame:
-        stamp = f"{time.time_ns():020d}"
-        version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
+        version = f"v-{uuid.uuid4().hex}"
         target = f"{self.table_dir(layer, table)}/{version}"
         parquet_overwrite(df, target, partition_by)
-        fs, mark = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}{stamp}-{version}")
-        fs.createNewFile(mark)
-        self._current[(layer, table)] = target
+        newest = self._newest_mark(layer, table)
+        stamp = max(time.time_ns(), newest[0] + 1 if newest else 0)
+        fs, mark = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}{stamp:020d}-{version}")
+        if not fs.createNewFile(mark):
+            raise FileExistsError(f"{mark} exists already; {layer}/{table} was not replaced")
         return parquet_scan(self.spark, target)
 
     def exists(self, layer: str, table: str) -> bool:
-        return (layer, table) in self._current or \
-            self._committed_version(layer, table) is not None
+        return self._newest_mark(layer, table) is not None

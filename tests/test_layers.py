@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lakeshelf.plans import statement
 from lakeshelf.plans.layers import bronze, gold, refresh, silver
 from lakeshelf.sources import feeds
+from lakeshelf.sources.files import csv_sink
+from lakeshelf.sources.lake import Lake
 from tests.compare import assert_matches_sql
 
 PKG = "lakeshelf.plans.layers"
@@ -102,3 +104,16 @@ def test_edge_cases_by_hand(spark):
                     (None, "Snacks"): (40.0, 1)}
     reasons = {r.reason for r in silver.rejected_sales(df).collect()}
     assert reasons == {"duplicate", "bad_quantity", "bad_price"}
+
+
+def test_refresh_from_csv_then_gold_from_the_lake(spark, tiny_dir, tmp_path):
+    landing = tmp_path / "landing"
+    for name in feeds.LAYER_TABLES:
+        csv_sink(feeds.read_table(spark, tiny_dir, name), f"{landing}/{name}.csv")
+    lake = Lake.fresh(spark, "csv-refresh")
+    mart = refresh.full_refresh(spark, str(landing), lake, csv=True)
+    landing.rename(tmp_path / "gone")
+    again = gold.sales_kpis_job(spark, lake)
+    want = gold.sales_kpis(silver.silver_sales(spark, tiny_dir)).count()
+    assert mart.count() == again.count() == want
+    assert lake.path("gold", "sales_kpis") in again.inputFiles()[0]

@@ -74,3 +74,14 @@ def test_snapshot_merges_equal_one_shot_and_are_idempotent(spark, odd_dir):
         table = stock.apply_snapshots(lake, clean, batch)
         assert table.exceptAll(one_shot).count() == 0
         assert one_shot.exceptAll(table).count() == 0
+
+
+def test_version_merges_equal_one_shot_and_are_idempotent(spark, odd_dir):
+    clean = silver.silver_inventory(spark, odd_dir)
+    dates = stock.snapshot_dates(clean)
+    lake = Lake.fresh(spark, "versions-test")
+    one_shot = stock.inventory_history_scd2(clean)
+    for batch in (dates, dates[-1:]):
+        table = stock.apply_versions(lake, clean, batch).select(*one_shot.columns)
+        assert table.exceptAll(one_shot).count() == 0
+        assert one_shot.exceptAll(table).count() == 0
