@@ -1,12 +1,14 @@
 """First-arrival deduplication of a feed delivered as a stream.
 
-The feed lands as Parquet files in arrival order and a file-stream query
-reads them a few files per trigger.  Deduplication is a Structured Streaming
-stateful aggregation keyed by the id; the state store keeps, per key:
-
-* the smallest (received_at, order columns..., row) seen so far, which is the
-  key's first arrival (order columns compare with nulls last; NaN sorts
-  above numbers);
+The feed lands as Parquet files and a file-stream query reads all that has
+landed since the last trigger as one micro-batch.  So the order and number of
+the files that land together make no difference; rows that land later must not
+have arrived earlier.  Deduplication is a Structured Streaming stateful
+aggregation keyed by the id; the state store keeps, per key:
+
+* the smallest (received_at, order columns..., other columns...) seen so far,
+  which is the key's first arrival (order columns compare with nulls last; NaN
+  sorts above numbers);
 * the processing time of the micro-batch that first saw the key and of the
   latest one (``current_timestamp()`` is fixed per micro-batch and replayed
   unchanged after a restart).
@@ -28,15 +30,12 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.clock import lag_micros
 
 LATE_HOURS = 48
-# Landed files read per micro-batch.  Results do not depend on it.
-FILES_PER_TRIGGER = 8
 
 
-def arrival_stream(spark: SparkSession, landing_dir: str, schema: str,
-                   files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``landing_dir``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", True).parquet(landing_dir))
+def arrival_stream(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:
+    """Stream the Parquet files landing in ``landing_dir``; a trigger takes all new ones."""
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", True)
+            .parquet(landing_dir))
 
 
 def kept_rows(spark: SparkSession, kept_dir: str, schema: str) -> DataFrame:
@@ -57,11 +56,10 @@ def is_late(event_time: str, hours: int = LATE_HOURS) -> Column:
 def first_arrival_state(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Per key: ``_first`` (the first-arrival row as a struct) and the
     micro-batch times ``_since`` (first seen) and ``_now`` (last seen)."""
-    columns = stream.columns
-    sort_key = [F.col("received_at").alias("_s0")]
-    for i, name in enumerate(order, start=1):
-        sort_key += [F.col(name).isNull().alias(f"_n{i}"), F.col(name).alias(f"_s{i}")]
-    row = F.struct(*sort_key, F.struct(*columns).alias("row"))
+    fields = [F.col("received_at")]
+    for name in order:
+        fields += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name)]
+    row = F.struct(*fields, *[c for c in stream.columns if c not in ("received_at", *order)])
     return (stream.withColumn("_batch_time", F.current_timestamp())
             .groupBy(key)
             .agg(F.min(row).alias("_first"), F.min("_batch_time").alias("_since"),
@@ -71,22 +69,24 @@ def first_arrival_state(stream: DataFrame, key: str, order: list[str]) -> DataFr
 class FirstArrivalSink:
     """``foreachBatch`` sink appending the keys first seen in each batch."""
 
-    def __init__(self, kept_dir: str):
+    def __init__(self, kept_dir: str, columns: list[str]):
         self.kept_dir = kept_dir.rstrip("/")
+        self.columns = columns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_since") == F.col("_now")).select("_first.row.*")
+        new = batch.where(F.col("_since") == F.col("_now")).select(
+            *[f"_first.{c}" for c in self.columns])
         new.write.mode("overwrite").parquet(f"{self.kept_dir}/batch_id={batch_id}")
 
 
 def run_first_arrival(spark: SparkSession, landing_dir: str, schema: str, kept_dir: str,
-                      checkpoint: str, key: str, order: list[str],
-                      files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+                      checkpoint: str, key: str, order: list[str]) -> None:
     """Consume every landed file not yet read and append the new first
     arrivals to the kept table; returns when the available files are done."""
-    stream = arrival_stream(spark, landing_dir, schema, files_per_trigger)
+    stream = arrival_stream(spark, landing_dir, schema)
     query = (first_arrival_state(stream, key, order)
-             .writeStream.outputMode("update").foreachBatch(FirstArrivalSink(kept_dir))
+             .writeStream.outputMode("update")
+             .foreachBatch(FirstArrivalSink(kept_dir, stream.columns))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -34,8 +34,6 @@ from lakeshelf.streaming.arrivals import arrival_stream, is_late, kept_rows, run
 
 EVENT_SCHEMA = feeds.ddl(feeds.EVENT_FIELDS)
 SALES_SCHEMA = feeds.ddl(feeds.SALES_FIELDS)
-# Downstream queries read this many kept files per trigger.
-DOWNSTREAM_FILES_PER_TRIGGER = 256
 
 
 def _truncate(column: str, micros: int) -> Column:
@@ -102,8 +100,7 @@ class _Pipeline:
             query.awaitTermination()
 
     def _kept_stream(self, schema: str) -> DataFrame:
-        return arrival_stream(self.spark, self.path("kept"), schema,
-                              DOWNSTREAM_FILES_PER_TRIGGER)
+        return arrival_stream(self.spark, self.path("kept"), schema)
 
     def _table(self, table: str, schema: str) -> DataFrame:
         if self.lake.exists("stream", table):
