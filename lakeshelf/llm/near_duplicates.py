@@ -9,9 +9,10 @@ Every link is confirmed on the full shingle sets.
 Large groups stay cheap.  Documents with equal sets are one vertex from the
 start.  Within a bucket, every member is first compared with one lead only.
 After the components of these links are known, only pairs in different
-components are left, and each is compared as well.  So a bucket of copies costs
-as many comparisons as it has members, and no pair of different sets that share
-a bucket goes unchecked unless it is connected already.
+components are left.  Two texts can only be similar without being like their
+lead if they share what the lead lacks (:func:`open_pairs`), and such pairs are
+compared as well.  So a bucket of copies costs about as many comparisons as it
+has members, and no similar pair that shares a bucket is missed.
 
 With the default bands, a pair at the threshold of 0.85 is missed with a
 probability of about 3 in a million, and more similar pairs less often.
@@ -157,32 +158,68 @@ def links(docs: DataFrame, shapes: DataFrame, shingle_words: int = SHINGLE_WORDS
     sets = stored(shingle_sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")),
                                          "left_semi"), shingle_words)
                   .dropDuplicates(["shape"]), "shingle-sets")
-    first = stored(confirmed(to_lead, sets, percent), "lead-links")
-
-    # What is left: pairs in one bucket that are not connected yet.  At least
-    # one of the two is outside the component of the bucket's lead.
-    component = components(first)
-    placed = shared.join(component.withColumnRenamed("vertex", "shape"), "shape", "left") \
-        .withColumn("component", F.coalesce("component", "shape"))
-    lead_in = component.select(F.col("vertex").alias("lead"),
-                               F.col("component").alias("lead_component"))
-    placed = placed.join(lead_in, "lead", "left") \
-        .withColumn("outside", F.col("component") != F.coalesce("lead_component", "lead"))
-    placed = stored(placed.select("bucket", "shape", "n_shingles", "component", "outside",
-                                  (F.col("shape") == F.col("lead")).alias("leads")), "placed")
-    outside = placed.where("outside").select(
-        "bucket", F.col("shape").alias("a"), F.col("n_shingles").alias("size_a"),
-        F.col("component").alias("component_a"))
-    others = placed.where("not leads").select(
-        F.col("bucket").alias("in_bucket"), F.col("shape").alias("b"),
-        F.col("n_shingles").alias("size_b"), F.col("component").alias("component_b"),
-        F.col("outside").alias("b_outside"))
-    rest = outside.join(
-        others, (F.col("bucket") == F.col("in_bucket"))
-        & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        & (~F.col("b_outside") | (F.col("a") < F.col("b")))).select("a", "b").distinct()
-    return first.unionByName(confirmed(rest, sets, percent))
+    met = stored(against_leads(to_lead, sets, percent), "against-leads")
+    first = met.where("linked").select("a", F.col("lead").alias("b"))
+    return first.unionByName(confirmed(open_pairs(met, components(first), percent), sets, percent))
+
+
+def against_leads(to_lead: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each member ``a`` with its lead ``b``.
+
+    ``common`` is the number of shared shingles.  ``extra`` holds shingles of the
+    member that the lead lacks: the lowest ones, so many that any similar text
+    that shares enough of them shares one of these.
+    """
+    member = sets.select(F.col("shape").alias("a"), F.col("shingles").alias("of_a"))
+    lead = sets.select(F.col("shape").alias("b"), F.col("shingles").alias("of_b"))
+    size, union = F.size("of_a"), F.size("of_a") + F.size("of_b") - F.col("common")
+    # A similar text has at least this many shingles in common with the member;
+    # those that are not the lead's are extra in both.
+    least_shared = F.ceil(F.lit(percent) * size / 100) - F.col("common")
+    extra = F.array_except("of_a", "of_b")
+    return (to_lead.join(member, "a").join(lead, "b")
+            .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+            .select("a", F.col("b").alias("lead"), size.alias("size"), "common",
+                    (100 * F.col("common") >= percent * union).alias("linked"),
+                    F.slice(extra, F.lit(1), F.greatest(F.lit(0), (
+                        F.size(extra) + 1 - F.greatest(F.lit(1), least_shared)).cast("int")))
+                    .alias("extra")))
+
+
+def open_pairs(met: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """(a, b) pairs under one lead that may be similar and are not connected yet.
+
+    At least one of the two is outside the lead's component, so it is not
+    similar to the lead.  Then the two share a shingle that the lead lacks, or
+    what they share with the lead is enough for texts of their sizes.  Both are
+    found by equal keys; copies with edits of their own never meet.
+    """
+    of_lead = component.select(F.col("vertex").alias("lead"), F.col("component").alias("lead_in"))
+    members = (met.join(component.withColumnRenamed("vertex", "a"), "a", "left")
+               .join(of_lead, "lead", "left")
+               .withColumn("component", F.coalesce("component", "a"))
+               .withColumn("outside", F.col("component") != F.coalesce("lead_in", "lead"))
+               .select("lead", "a", "size", "common", "extra", "component", "outside"))
+    members = stored(members, "members")
+
+    def paired(left_key: Column, right_key: Column) -> DataFrame:
+        left = members.where("outside").withColumn("key", F.explode(left_key)).drop("extra", "outside")
+        right = members.withColumn("key", F.explode(right_key)).select(
+            "lead", "key", F.col("a").alias("b"), F.col("size").alias("size_b"),
+            F.col("common").alias("common_b"), F.col("component").alias("component_b"), "outside")
+        return left.join(right, ["lead", "key"]).where(
+            (F.col("component") != F.col("component_b"))
+            & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+            & (~F.col("outside") | (F.col("a") < F.col("b"))))
+
+    # Sizes that a text without a shared extra shingle can have.
+    smallest = F.ceil(F.lit(percent) * F.col("size") / 100).cast("int")
+    largest = F.floor((100 + percent) * F.col("common") / percent).cast("int") - F.col("size")
+    sizes = F.when(smallest <= largest, F.sequence(smallest, F.greatest(smallest, largest)))
+    enough = percent * (F.col("size") + F.col("size_b")) \
+        <= (100 + percent) * F.least("common", "common_b")
+    return (paired(F.col("extra"), F.col("extra")).select("a", "b")
+            .union(paired(sizes, F.array("size")).where(enough).select("a", "b")).distinct())
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

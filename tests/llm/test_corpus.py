@@ -119,6 +119,15 @@ def test_near_duplicates_match_all_pairs(docs, spark):
     base = long_text(7, 200).split()
     copies = [(100 + i, " ".join(base[:i * 9] + ["edit"] + base[i * 9 + 1:]), "en", "a", "x", "y")
               for i in range(20)]
+    # Copies with up to ten edits each, some of them copied again with one edit more.
+    numbers = np.random.default_rng(5)
+    for i in range(0, 36, 2):
+        words = list(base)
+        for at in numbers.integers(0, 200, i // 2 % 11):
+            words[at] = f"edit{i}-{at}"
+        again = words[:100] + ["more"] + words[101:180 + i]
+        copies += [(200 + i, " ".join(words), "en", "a", "x", "y"),
+                   (201 + i, " ".join(again), "en", "a", "x", "y")]
     both = docs.where("doc_id is not null").union(spark.createDataFrame(copies, SCHEMA))
     sets = {}
     for row in both.collect():
