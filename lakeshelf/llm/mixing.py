@@ -76,7 +76,8 @@ def taken_words(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                      budget % size if size else 0))
     plan = spark.createDataFrame(rows, "of_source string, source_size long, target double, "
                                        "epochs long, last_epoch long")
-    placed = with_running_sum(sized, ["source"], ["key", "size"], "size", "words_before")
+    order_in_source = ["key", "size", *(c for c in ("row_id",) if c in sized.columns)]
+    placed = with_running_sum(sized, ["source"], order_in_source, "size", "words_before")
     extra = F.greatest(F.lit(0), F.least("size", F.col("last_epoch") - F.col("words_before")))
     return (placed.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("extra", extra.cast("long"))
@@ -105,11 +106,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     The document at a source's cut comes once more, ending after its last taken
     word.  ``n_chars`` follows the text, where there is such a column.
     """
-    sized = docs.select(F.struct("*").alias("row"), "source",
-                        count_words(F.col("text")).alias("size"), mixing_key().alias("key"))
-    taken = taken_words(stored(sized, "sized-documents"))
+    sized = stored(docs.select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"), "source",
+        count_words(F.col("text")).alias("size"), mixing_key().alias("key")), "sized-documents")
+    # The budget is cut on sizes alone, so the texts move only once.
+    taken = taken_words(sized.select("row_id", "source", "size", "key")) \
+        .where((F.col("size") > 0) & (F.col("epochs") + F.col("extra") > 0)) \
+        .select("row_id", "size", "epochs", "extra")
     whole = F.array_repeat("size", F.col("epochs").cast("int"))
-    copies = taken.where(F.col("size") > 0).select("row", "size", F.explode(F.when(
+    copies = sized.select("row", "row_id").join(taken, "row_id").select("row", "size", F.explode(F.when(
         F.col("extra") > 0, F.array_append(whole, F.col("extra"))).otherwise(whole)).alias("words"))
     text = F.when(F.col("words") == F.col("size"), F.col("row.text")) \
         .otherwise(leading_words(F.col("row.text"), F.col("words").cast("int")))

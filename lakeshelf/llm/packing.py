@@ -121,12 +121,13 @@ def _first_fit(capacity: int):
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of a known ``length``.
 
-    ``key`` must hold a well-spread long for each piece.  Sequence ids start at 0
-    and leave no gap.
+    ``key`` must hold a well-spread long for each piece.  Pieces with equal keys
+    are told apart by ``piece``, or by ``doc_id`` and ``start``.  Sequence ids
+    start at 0 and leave no gap.
     """
     classed = pieces.withColumns({
         "class": (F.lit(capacity) / F.col("length")).cast("long"), "one": F.lit(1)})
-    order = ["key", *(c for c in ("doc_id", "start") if c in pieces.columns)]
+    order = ["key", *(c for c in ("piece", "doc_id", "start") if c in pieces.columns)]
     numbered = with_running_sum(classed, ["class"], order, "one", "nth")
     counts = classed.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()
     # One row per class; there are fewer than 2 * sqrt(capacity) of them.
@@ -151,11 +152,13 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece with its token ids and its place in a sequence.
 
-    ``tokenizer_dir`` defaults to the folder named by ``TOKENIZER_DIR``.
+    ``tokenizer_dir`` defaults to the folder named by ``TOKENIZER_DIR``.  Places
+    are worked out on lengths alone, so the ids move only once.
     """
-    pieces = tokenized_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    keyed = pieces.withColumn("key", F.xxhash64("doc_id", "start", "ids"))
-    return packed(stored(keyed, "pieces")).drop("key")
+    pieces = stored(tokenized_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+                    .withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    places = packed(pieces.select("piece", "length", F.xxhash64("piece").alias("key")))
+    return pieces.join(places.select("piece", "sequence_id", "offset"), "piece").drop("piece")
 
 
 def packing_report(spark: SparkSession, data_dir: str,

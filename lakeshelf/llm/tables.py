@@ -55,7 +55,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executor is lost, and rows keep the values they were written with.
     """
     folder = new_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
