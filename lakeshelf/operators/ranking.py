@@ -34,6 +34,22 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
             .drop("_part", "_mono", "_local", "_offset"))
 
 
+def running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to this one in ``order`` (a
+    total order).  Decimals give the same sums however the rows are cut."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = materialize(df.repartitionByRange(parts, *order)
+                         .withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    local = F.sum(value).over(Window.partitionBy("_part").orderBy(*order)
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
+
+
 def ntile_of(position: Column, total: Column, buckets: int) -> Column:
     """Bucket 1..``buckets`` of a 0-based position among ``total`` rows;
     sizes differ by at most one, larger buckets first (SQL ``ntile``)."""

@@ -6,6 +6,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshelf.plans.layers import bronze, gold, silver
 from lakeshelf.sources import feeds
@@ -49,18 +50,40 @@ def full_refresh(spark: SparkSession, data_dir: str, lake: Lake,
     _side_by_side([
         (lambda t=table: lake.write(CLEANERS[t](lake.read("bronze", t)), "silver", t))
         for _, table in FEED_TABLES])
+    return rebuild_gold(lake)[0]
+
+
+def rebuild_gold(lake: Lake) -> list[DataFrame]:
+    """Replace the gold tables and marts of ``lake`` from its stored silver
+    tables alone; return the sales, inventory and customer marts."""
     kpis = [("sales", gold.sales_kpis, "sales_kpis"),
             ("inventory", gold.inventory_kpis, "inventory_kpis"),
             ("customer_events", gold.customer_kpis, "customer_kpis")]
     _side_by_side([
         (lambda s=source, k=kpi, t=table: lake.write(k(lake.read("silver", s)), "gold", t))
         for source, kpi, table in kpis])
-    marts = _side_by_side([
+    return _side_by_side([
         (lambda t=table: gold.publish(lake, t, t.replace("_kpis", "_mart")))
         for _, _, table in kpis])
-    return marts[0]
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the lake that belongs to the landing folder."""
     return full_refresh(spark, data_dir, Lake.of(spark, data_dir))
+
+
+def rebuild_gold_from_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the silver tables, rebuild gold and marts from them, and return
+    the rows of all three marts."""
+    _side_by_side([lambda job=job: job(spark, data_dir) for job in (
+        silver.silver_sales_job, silver.silver_inventory_job, silver.silver_customer_events_job)])
+    sales, inventory, customers = rebuild_gold(Lake.of(spark, data_dir))
+    rows = [sales.withColumnRenamed("transaction_count", "row_count"),
+            inventory.withColumnRenamed("count", "row_count"),
+            customers.withColumnRenamed("count", "row_count")]
+    names = ["sales_mart", "inventory_mart", "customer_mart"]
+    tagged = [df.withColumn("mart", F.lit(name)) for df, name in zip(rows, names)]
+    return (tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+            .unionByName(tagged[2], allowMissingColumns=True)
+            .select("mart", "region", "category", "inventory_status", "event_type",
+                    "total_revenue", "row_count"))

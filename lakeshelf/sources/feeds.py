@@ -12,6 +12,8 @@ CUSTOMER_EVENTS = "customer_events"
 INVENTORY_SNAPSHOTS = "inventory_snapshots"
 EXTERNAL_SIGNALS = "external_signals"
 POS_FEED_LINES = "pos_feed_lines"
+RECEIPT_LINES = "receipt_lines"
+STOCK_CHANGES = "stock_changes"
 
 # Columns of each feed in table order, with their Spark SQL types.
 SALES_FIELDS = [

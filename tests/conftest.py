@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from lakeshelf.session import build_session
 
 FEED_TABLES = ["pos_transactions", "customer_events", "inventory_snapshots",
-               "external_signals", "pos_feed_lines"]
+               "external_signals", "pos_feed_lines", "receipt_lines", "stock_changes"]
 
 
 def tables_root() -> str:
