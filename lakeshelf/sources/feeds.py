@@ -89,7 +89,7 @@ def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed landed as ``<data_dir>/<name>.csv`` under its declared
     schema; a malformed value or a header out of order fails the load."""
     return csv_scan(spark, f"{data_dir.rstrip('/')}/{name}.csv", ddl(DECLARED_FIELDS[name]),
-                    strict=True)
+                    strict=True, line_breaks=True)
 
 
 def read_table(spark: SparkSession, data_dir: str | Lake, name: str) -> DataFrame:

@@ -12,20 +12,25 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Zone-less timestamps in CSV feeds written and read by this package.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Stands for a quoted empty text while a file is read; Spark would make it null.
+_EMPTY = "\x01empty\x01"
 
 
 def csv_scan(spark: SparkSession, path: str | list[str], schema: str | StructType | None = None,
-             strict: bool = False) -> DataFrame:
+             strict: bool = False, line_breaks: bool = False) -> DataFrame:
     """Read a CSV file or folder whose first line is a header.
 
     Without a schema the column names come from the header and the types are
     inferred from the values (one extra pass over the data).  With a schema
     the header is checked against it (``enforceSchema=False``) so swapped
     columns are caught instead of silently bound by position; ``strict``
-    turns malformed values into a failed load instead of nulls.
+    turns malformed values into a failed load instead of nulls, and keeps a
+    quoted empty text apart from a missing one.  With
+    ``line_breaks`` quoted values may hold line breaks; each file is then read
+    by one task.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", False).option("timestampNTZFormat", TIMESTAMP_FORMAT)
+              .option("multiLine", line_breaks).option("timestampNTZFormat", TIMESTAMP_FORMAT)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if schema is None:
@@ -33,7 +38,9 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: str | StructTyp
     else:
         reader = reader.schema(schema).option("enforceSchema", False)
         if strict:
-            reader = reader.option("mode", "FAILFAST")
+            scan = reader.option("mode", "FAILFAST").option("emptyValue", _EMPTY).csv(path)
+            return scan.replace(_EMPTY, "", [f.name for f in scan.schema.fields
+                                             if f.dataType == StringType()])
     return reader.csv(path)
 
 

@@ -117,3 +117,17 @@ def test_refresh_from_csv_then_gold_from_the_lake(spark, tiny_dir, tmp_path):
     want = gold.sales_kpis(silver.silver_sales(spark, tiny_dir)).count()
     assert mart.count() == again.count() == want
     assert lake.path("gold", "sales_kpis") in again.inputFiles()[0]
+
+
+def test_csv_feeds_keep_odd_values(spark, tiny_dir, tmp_path):
+    rows = feeds.read_table(spark, tiny_dir, feeds.POS_TRANSACTIONS).limit(40)
+    # Odd spellings made up for the test.
+    odd = F.element_at(F.array(*map(F.lit, [
+        "", " padded ", 'say "hi", twice', "two\nlines", "back\\slash", "Cr\u00e8me", '"', "a\r\nb", None])),
+        (F.pmod(F.hash("transaction_id", "received_at"), F.lit(9)) + 1).cast("int"))
+    price = F.when(F.col("store_id") % 3 == 0, F.lit(float("nan"))).otherwise(F.col("price"))
+    rows = spark.createDataFrame(
+        rows.withColumns({"category": odd, "price": price}).collect(), rows.schema)
+    csv_sink(rows, f"{tmp_path}/{feeds.POS_TRANSACTIONS}.csv")
+    back = feeds.read_csv_table(spark, str(tmp_path), feeds.POS_TRANSACTIONS)
+    assert rows.exceptAll(back).count() == 0 and back.exceptAll(rows).count() == 0
