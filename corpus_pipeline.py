@@ -22,6 +22,12 @@ from lakeshelf.llm.tables import (
 )
 
 
+# Documents are near-duplicates when this share of their five-word shingles is common.
+SHINGLE_WORDS = 5
+SIMILAR_PERCENT = 80
+# So many that a pair at the threshold is missed less than once in a million.
+BANDS = 80
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _intermediates: list[str] = []
 
@@ -53,7 +59,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 @stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.one_per_group(docs)
+    return near_duplicates.one_per_group(docs, SHINGLE_WORDS, SIMILAR_PERCENT, BANDS)
 
 
 @stage

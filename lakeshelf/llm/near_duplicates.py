@@ -15,7 +15,8 @@ compared as well.  So a bucket of copies costs about as many comparisons as it
 has members, and no similar pair that shares a bucket is missed.
 
 With the default bands, a pair at the threshold of 0.85 is missed with a
-probability of about 3 in a million, and more similar pairs less often.
+probability of about 3 in a million, and more similar pairs less often.  A lower
+threshold needs more bands: at 0.8, 80 bands miss less than 1 pair in a million.
 
 Defined results for unusual rows: texts without words (null, empty) are linked
 with nothing; repeated rows are one vertex; a null doc_id ranks after all
@@ -223,13 +224,13 @@ def open_pairs(met: DataFrame, component: DataFrame, percent: int) -> DataFrame:
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                     percent: int = MIN_PERCENT) -> DataFrame:
+                     percent: int = MIN_PERCENT, bands: int = BANDS) -> DataFrame:
     """(doc_id, row_key, n_shingles, group, component_id) per row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links reach.  ``group`` is the
     same for all rows of a component and null for texts without words.
     """
-    sketched = stored(sketches(docs, shingle_words), "sketches")
+    sketched = stored(sketches(docs, shingle_words, bands), "sketches")
     shapes = stored(keep_first(sketched.where(F.col("shape").isNotNull()), ["shape"],
                                [F.col("doc_id").asc_nulls_last()]), "shapes")
     component = components(links(docs, shapes, shingle_words, percent))
@@ -251,13 +252,14 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                  percent: int = MIN_PERCENT, bands: int = BANDS) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that with the smallest doc_id.
 
     Texts without words are in no group and stay; rows with equal doc_id and
     text are one document.
     """
-    groups = duplicate_groups(docs)
+    groups = duplicate_groups(docs, shingle_words, percent, bands)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
     kept = groups.where(F.col("group").isNotNull()).groupBy("group").agg(first.alias("kept_key")) \
         .select("kept_key").union(groups.where(F.col("group").isNull()).select("row_key"))

@@ -150,6 +150,19 @@ def test_near_duplicates_match_all_pairs(docs, spark):
         Counter({i for i in sets if group[i] == i})
 
 
+def test_pipeline_drops_copies_from_four_fifths_of_common_five_word_runs(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rows, want = [], set()
+    for i, added in enumerate([75, 85, 95, 98, 100, 110] * 5):
+        text = long_text(1000 + i, 400)
+        rows += [(2 * i, text), (2 * i + 1, f"{text} {long_text(2000 + i, added)}")]
+        # 396 runs are common; each added word makes one more.
+        want |= {2 * i} if 396 >= 0.8 * (396 + added) else {2 * i, 2 * i + 1}
+    kept = pipeline.drop_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == want
+
+
 def test_mix_meets_every_target(docs):
     sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"),
                         mixing.mixing_key().alias("key"))
