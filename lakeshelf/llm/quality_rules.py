@@ -6,9 +6,9 @@ host and line, the distinct documents are counted, and lines above the limits
 are removed.  A document left with too little of its text is depleted and is
 rejected, next to those that fail the base rules.
 
-Copies of one document are not different documents.  So the documents that hold
-a line are told apart by their longest other line, which exact copies and most
-near copies share; a text that was merely copied does not become boilerplate.
+Exact copies of one document are not different documents: documents are told
+apart by the set of their lines, so however many lines pages share, each page
+with a line of its own counts.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 
@@ -101,16 +101,12 @@ def row_key() -> Column:
 def boilerplate_lines(profile: DataFrame, min_documents: int = BOILERPLATE_DOCUMENTS,
                       min_share: float = BOILERPLATE_SHARE) -> DataFrame:
     """(host, line) of the lines above both limits on their host."""
-    by_length = F.sort_array(F.array_distinct(F.transform(
-        "lines", lambda x: F.struct(x["chars"], x["hash"]))), asc=False)
-    named = profile.where(F.size("lines") > 0).select("host", by_length.alias("lines")).select(
-        "host", "lines", F.col("lines")[0]["hash"].alias("longest"),
-        F.get("lines", F.lit(1))["hash"].alias("second"))
-    sizes = named.select("host", "longest").distinct().groupBy("host").agg(
+    named = profile.where(F.size("lines") > 0).select(
+        "host", F.array_sort(F.array_distinct("lines.hash")).alias("lines")) \
+        .withColumn("document", F.xxhash64("lines"))
+    sizes = named.select("host", "document").distinct().groupBy("host").agg(
         F.count(F.lit(1)).alias("n_documents"))
-    held = named.select("host", "longest", "second", F.explode("lines.hash").alias("line"))
-    other = F.when(F.col("line") != F.col("longest"), F.col("longest")).otherwise(F.col("second"))
-    counts = (held.select("host", "line", other.alias("document")).distinct()
+    counts = (named.select("host", F.explode("lines").alias("line"), "document").distinct()
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_holding"))
               .where(F.col("n_holding") >= min_documents))
     same_host = counts["host"].eqNullSafe(sizes["host"])

@@ -115,6 +115,16 @@ def test_documents_of_boilerplate_alone_are_depleted(spark):
     assert depleted == {100}
 
 
+@pytest.mark.parametrize("n_shared", [1, 2, 12])
+def test_pages_are_depleted_however_many_lines_they_share(spark, n_shared):
+    shared = "\n".join(long_text(i, 240 // n_shared) for i in range(n_shared))
+    rows = [(i, f"{shared}\n{long_text(100 + i, 5)}", "h") for i in range(40)]
+    rows += [(100 + i, long_text(200 + i, 80), "h") for i in range(40)]
+    judged = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    depleted = {r.doc_id for r in judged.where("depleted").collect()}
+    assert depleted | {0} == set(range(40))
+
+
 def test_near_duplicates_match_all_pairs(docs, spark):
     base = long_text(7, 200).split()
     copies = [(100 + i, " ".join(base[:i * 9] + ["edit"] + base[i * 9 + 1:]), "en", "a", "x", "y")
