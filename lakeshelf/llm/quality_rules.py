@@ -8,7 +8,10 @@ rejected, next to those that fail the base rules.
 
 Exact copies of one document are not different documents: documents are told
 apart by the set of their lines, so however many lines pages share, each page
-with a line of its own counts.
+with a line of its own counts.  Edited copies do count, so the lines of a text
+with many of them are boilerplate.  To keep one whole copy, a line is never
+removed from its first holder: of the documents on the host that have the line
+and pass the base rules, the one with the smallest doc_id.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 
@@ -100,40 +103,50 @@ def row_key() -> Column:
 
 def boilerplate_lines(profile: DataFrame, min_documents: int = BOILERPLATE_DOCUMENTS,
                       min_share: float = BOILERPLATE_SHARE) -> DataFrame:
-    """(host, line) of the lines above both limits on their host."""
+    """(host, line, first_holder) of the lines above both limits on their host.
+
+    ``first_holder`` is the row key of the document that keeps the line; null if
+    all that hold it fail the base rules.
+    """
+    holder = F.when(~F.col("base_failed"), F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     named = profile.where(F.size("lines") > 0).select(
-        "host", F.array_sort(F.array_distinct("lines.hash")).alias("lines")) \
+        "host", holder.alias("holder"), F.array_sort(F.array_distinct("lines.hash")).alias("lines")) \
         .withColumn("document", F.xxhash64("lines"))
     sizes = named.select("host", "document").distinct().groupBy("host").agg(
         F.count(F.lit(1)).alias("n_documents"))
-    counts = (named.select("host", F.explode("lines").alias("line"), "document").distinct()
-              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_holding"))
+    counts = (named.select("host", "document", "holder", F.explode("lines").alias("line"))
+              .groupBy("host", "line", "document").agg(F.min("holder").alias("holder"))
+              .groupBy("host", "line").agg(
+                  F.count(F.lit(1)).alias("n_holding"),
+                  F.min("holder")["row_key"].alias("first_holder"))
               .where(F.col("n_holding") >= min_documents))
     same_host = counts["host"].eqNullSafe(sizes["host"])
     return (counts.join(sizes, same_host)
             .where(F.col("n_holding") >= min_share * F.col("n_documents"))
-            .select(counts["host"], "line"))
+            .select(counts["host"], "line", "first_holder"))
 
 
 def judged(docs: DataFrame) -> DataFrame:
     """The profile of each row with ``base_failed``, ``depleted`` and ``kept``."""
-    profile = stored(document_profile(docs), "quality-profile")
-    frequent = boilerplate_lines(profile).select(F.col("host").alias("on_host"), "line")
+    base_failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    profile = stored(document_profile(docs).withColumn("base_failed", base_failed),
+                     "quality-profile")
+    frequent = boilerplate_lines(profile).withColumnRenamed("host", "on_host")
     lines = profile.select("host", "row_key", F.posexplode("lines").alias("at", "x")).select(
         "host", "row_key", "at", F.col("x.hash").alias("hash"), F.col("x.chars").alias("chars"))
     removed = (lines.join(frequent, (F.col("hash") == F.col("line"))
-                          & F.col("host").eqNullSafe(F.col("on_host")))
+                          & F.col("host").eqNullSafe(F.col("on_host"))
+                          & ~F.col("row_key").eqNullSafe(F.col("first_holder")))
                .groupBy("row_key", "at").agg(F.first("chars").alias("chars"))  # repeated rows
                .groupBy(F.col("row_key").alias("removed_key"))
                .agg(F.sum("chars").alias("removed_chars")))
     line_chars = F.aggregate("lines", F.lit(0), lambda n, x: n + x["chars"])
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     removed_chars = F.coalesce("removed_chars", F.lit(0))
     return (profile.join(removed, F.col("row_key") == F.col("removed_key"), "left")
             .withColumns({
                 "removed_chars": removed_chars,
-                "base_failed": base_failed,
                 "depleted": line_chars - removed_chars < DEPLETED_SHARE * line_chars})
             .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
             .drop("lines", "removed_key"))

@@ -122,7 +122,22 @@ def test_pages_are_depleted_however_many_lines_they_share(spark, n_shared):
     rows += [(100 + i, long_text(200 + i, 80), "h") for i in range(40)]
     judged = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     depleted = {r.doc_id for r in judged.where("depleted").collect()}
-    assert depleted | {0} == set(range(40))
+    assert depleted == set(range(1, 40))
+
+
+def test_one_whole_copy_of_a_text_with_many_edited_copies_stays(spark):
+    lines = [long_text(i, 12) for i in range(12)]
+    # The text three times over repeats too many words, so it can't stand for the others.
+    rows = [(0, "\n".join(lines * 3), "h"), (1, "\n".join(lines), "h"), (2, "\n".join(lines), "g")]
+    for i in range(300):
+        words = [x.split() for x in lines]
+        words[i % 12][i // 12 % 12] = f"edit{i}"
+        # On the other host, the copy with the smallest doc_id is an edited one.
+        rows += [(10 + i, "\n".join(map(" ".join, words)), "h"),
+                 (1000 + i, "\n".join(map(" ".join, words)), "e")]
+    judged = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    whole = {r.doc_id for r in judged.where("kept and removed_chars = 0").collect()}
+    assert whole == {1, 2, 1000}
 
 
 def test_near_duplicates_match_all_pairs(docs, spark):
