@@ -7,11 +7,12 @@ word.  It begins with two characters and grows while it is common, up to
 stays small however many words there are, and the lists of words that share a
 gram stay short.
 
-One edit changes only the grams that lie over it.  The most grams that any
-single edit of a word can touch are its bound.  So a variant shares all but that
-many grams, and one of the word's rarest ``bound + 1`` grams must be among
-them.  Only the lists of these grams are merged, and only for words of fitting
-length with the gram at a fitting place.  Each pair that meets is then verified.
+One edit changes only the grams that lie over it.  So each place of a word where
+an edit could be has its bounds: the last gram that ends before it and the first
+one that starts behind it.  Variants have all grams outside these bounds in
+common.  The lists of words that hold those grams are merged in one step, by
+looking up the grams together instead of one by one.  So words that merely have
+many grams in common never meet.  Each pair that does is then verified.
 
 Each word's form is its most frequent variant, if that is much more frequent;
 following forms to the last one gives the word's root.
@@ -31,8 +32,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from lakeshelf.llm.tables import as_bytes, documents, stored
 
@@ -44,9 +46,9 @@ FORM_TIMES = 5
 EDIT_ONE_IN = 199
 
 SHORTEST_GRAM = 2
-LONGEST_GRAM = 4
+LONGEST_GRAM = 3
 # Grams in more than so many words are common.
-COMMON_WORDS = 20
+COMMON_WORDS = 100
 # Of each length, fewer grams than this are in the dictionary.
 MAX_COMMON_GRAMS = 50_000
 
@@ -118,23 +120,32 @@ def edited_words(docs: DataFrame, min_chars: int = MIN_CHARS,
     return docs.select("doc_id", as_bytes(F.col("text"))).mapInArrow(count, "word string, n long")
 
 
-def common_grams(words: DataFrame) -> dict[str, int]:
-    """Grams that many of the distinct ``words`` have, with how many.
+def common_grams(words: DataFrame) -> frozenset[str]:
+    """Grams that stand in the distinct ``words`` more than ``COMMON_WORDS`` times.
 
-    Of each length, at most ``MAX_COMMON_GRAMS`` can pass the limit.
+    The limit rises with the words, so that of each length at most
+    ``MAX_COMMON_GRAMS`` pass it.
     """
-    marked = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for word in batch.column(0).to_pylist():
+                marked = f"^{word}$"
+                for size in range(SHORTEST_GRAM, LONGEST_GRAM + 1):
+                    found.update(marked[i: i + size] for i in range(len(marked) - size + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                names=["gram", "n"])
+
     total = words.agg(F.sum(F.length("word") + 1)).first()[0] or 0
-    grams = [F.transform(F.sequence(F.lit(1), F.length(marked) - (size - 1)),
-                         lambda at, size=size: F.substr(marked, at, F.lit(size)))
-             for size in range(SHORTEST_GRAM, LONGEST_GRAM + 1)]
     limit = max(COMMON_WORDS, total // MAX_COMMON_GRAMS)
-    common = (words.select(F.explode(F.concat(*grams)).alias("gram"))
-              .groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit))
-    return {r["gram"]: r["n"] for r in common.collect()}
+    common = (words.select("word").mapInArrow(count, "gram string, n long")
+              .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") > limit))
+    return frozenset(r["gram"] for r in common.collect())
 
 
-def variable_grams(word: str, common: dict[str, int]) -> list[str]:
+def variable_grams(word: str, common: frozenset[str]) -> list[str]:
     """The gram that starts at each character of the marked word."""
     marked, grams = f"^{word}$", []
     for start in range(len(marked) - SHORTEST_GRAM + 1):
@@ -146,60 +157,75 @@ def variable_grams(word: str, common: dict[str, int]) -> list[str]:
     return grams
 
 
-def most_affected(grams: list[str]) -> int:
-    """The most grams that lie over one character, so that an edit there may change them."""
-    over = [0] * (len(grams) + LONGEST_GRAM)
-    for start, gram in enumerate(grams):
-        for at in range(start, start + len(gram)):
-            over[at] += 1
-    return max(over)
-
+def untouched_grams(word: str, common: frozenset[str]) -> Iterator[tuple[int, bool]]:
+    """What a variant of ``word`` has in common with it, for each place of the edit.
 
-def index_entries(words: DataFrame, common: dict[str, int]) -> DataFrame:
-    """(word, n, chars, at, gram) of each word's rarest grams that a variant may share."""
+    Yields a hash of the grams that lie wholly before or behind the place and of
+    the length that is left, and whether the word is whole there: either a
+    character of the word is the edit, or one is missing between two of them.
+    """
+    grams = variable_grams(word, common)
+    size = len(grams) + SHORTEST_GRAM - 1
+    behind = [0] * (size + 1)
+    for start in reversed(range(len(grams))):
+        behind[start] = xxh64_intdigest(grams[start], behind[start + 1])
+    before = 0
+    ending = iter(sorted((start + len(gram), start) for start, gram in enumerate(grams)))
+    end, start = next(ending)
+    for at in range(1, size):
+        while end <= at:
+            before = xxh64_intdigest(grams[start], before)
+            end, start = next(ending)
+        yield (3 * before + behind[at] + size) % 2**64, True
+        if at < size - 1:
+            yield (3 * before + behind[at + 1] + size - 1) % 2**64, False
+
+
+def index_entries(words: DataFrame, common: frozenset[str]) -> DataFrame:
+    """(word_key, grams, whole) per word and place of an edit, from :func:`untouched_grams`."""
     dictionary = words.sparkSession.sparkContext.broadcast(common)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = dictionary.value
         for batch in batches:
-            rows, places, found = [], [], []
-            for row, word in enumerate(batch.column(0).to_pylist()):
-                grams = variable_grams(word, common)
-                rarest = sorted(range(len(grams)), key=lambda i: (common.get(grams[i], 0), grams[i], i))
-                for at in rarest[:most_affected(grams) + 1]:
+            rows, keys, whole = [], [], []
+            for row, word in enumerate(batch.column(1).to_pylist()):
+                for grams, is_whole in untouched_grams(word, common):
                     rows.append(row)
-                    places.append(at)
-                    found.append(grams[at])
-            taken = batch.take(pa.array(rows, pa.int64()))
+                    keys.append(grams)
+                    whole.append(is_whole)
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(places, pa.int32()), pa.array(found, pa.string())],
-                names=["word", "n", "chars", "at", "gram"])
+                [batch.column(0).take(pa.array(rows, pa.int64())),
+                 pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(whole, pa.bool_())],
+                names=["word_key", "grams", "whole"])
 
-    return words.select("word", "n", F.length("word")).mapInArrow(
-        entries, "word string, n long, chars int, at int, gram string")
+    return words.select("word_key", "word").mapInArrow(
+        entries, "word_key long, grams long, whole boolean")
 
 
 def variants(words: DataFrame) -> DataFrame:
     """(word, near, near_n) for all pairs of distinct ``words`` one edit apart, both ways.
 
-    ``words`` has (word, n) rows; each word has at least ``LONGEST_GRAM`` characters.
+    ``words`` has one (word, n) row per word.  Words meet by a hash of theirs, so
+    that a very long one isn't repeated for each of its places.
     """
+    words = words.select("word", "n", F.xxhash64("word").alias("word_key"))
     entries = stored(index_entries(words, common_grams(words)), "gram-index")
-    # A variant has the gram at the same place, or one later if it is longer
-    # and the added character comes before the gram.
-    fits = F.array(*[F.struct((F.col("at") + later).alias("at"), (F.col("chars") + longer).alias("chars"))
-                     for longer, later in ((0, 0), (1, 0), (1, 1))])
-    left = entries.select("gram", F.col("word").alias("a"), F.col("n").alias("a_n"),
-                          F.col("chars").alias("a_chars"), F.explode(fits).alias("fit")) \
-        .select("gram", "fit.at", "fit.chars", "a", "a_n", "a_chars")
-    right = entries.select("gram", "at", "chars", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    pairs = left.join(right, ["gram", "at", "chars"]).where(
-        ((F.col("chars") > F.col("a_chars")) | (F.col("a") < F.col("b")))
-        & (F.levenshtein("a", "b", 1) == 1))
-    both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
-                   F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
-    return pairs.select("a", "b", "a_n", "b_n").distinct() \
-        .select(F.explode(both).alias("pair")).select("pair.*")
+    left = entries.where(~F.col("whole")).select("grams", F.col("word_key").alias("a_key"))
+    right = entries.select("grams", F.col("word_key").alias("b_key"), "whole")
+    # Words of equal length meet from both sides, so one order is enough.
+    met = left.join(right, "grams").where(F.col("whole") | (F.col("a_key") < F.col("b_key"))) \
+        .select("a_key", "b_key").distinct()
+    a, b = (words.select(*(F.col(c).alias(f"{side}_{c.removeprefix('word_')}") for c in words.columns))
+            for side in "ab")
+    pairs = met.join(a, "a_key").join(b, "b_key").where(F.levenshtein("a_word", "b_word", 1) == 1)
+
+    def seen_from(one: str, other: str) -> Column:
+        return F.struct(F.col(f"{one}_word").alias("word"), F.col(f"{other}_word").alias("near"),
+                        F.col(f"{other}_n").alias("near_n"))
+
+    return pairs.select(F.explode(F.array(seen_from("a", "b"), seen_from("b", "a"))).alias("pair")) \
+        .select("pair.*")
 
 
 def roots(forms: DataFrame) -> DataFrame:

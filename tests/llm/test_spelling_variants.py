@@ -56,7 +56,7 @@ def rows() -> list[tuple]:
     lexicon = ["".join(numbers.choice(letters, numbers.integers(5, 9))) for _ in range(1500)]
     often = numbers.zipf(1.2, 80_000) % len(lexicon)
     texts = [" ".join(lexicon[i] for i in part) for part in np.array_split(often, 300)]
-    odd = [None, "", "123 !?", "ŁódźŁódź xx", "word" * 50_000, "Façade×façade÷ " * 9, "façadé " * 2]
+    odd = [None, "", "123 !?", "ŁódźŁódź xx", *["word" * 50_000] * 5, "Façade×façade÷ " * 9, "façadé " * 2]
     return list(enumerate(texts + odd))
 
 
@@ -87,14 +87,13 @@ def test_no_words(spark):
 
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", min_size=6, max_size=12), st.data(), st.sets(st.text("abc^$", min_size=2, max_size=3)))
-def test_a_variant_shares_a_gram_within_the_bound(word, data, common):
-    """Whatever the dictionary holds, an edited word shares all but the affected grams."""
+def test_a_variant_has_the_untouched_grams(word, data, common):
+    """Whatever the dictionary holds, words one edit apart meet in the index."""
     at = data.draw(st.integers(0, len(word)))
     cut = data.draw(st.integers(0, 1))
     edited = word[:at] + data.draw(st.text("abc", min_size=1 - cut, max_size=1)) + word[at + cut:]
-    common = dict.fromkeys(common, 50)
-    grams, others = (variants.variable_grams(w, common) for w in (word, edited))
-    before = sum(1 for i, g in enumerate(grams) if i + len(g) <= at + 1 and others[i: i + 1] == [g])
-    later = len(edited) - len(word)
-    after = sum(1 for i, g in enumerate(grams) if i > at + cut and others[i + later: i + later + 1] == [g])
-    assert before + after >= len(grams) - variants.most_affected(grams)
+    one, other = (set(variants.untouched_grams(w, frozenset(common))) for w in (word, edited))
+    shared = {grams for grams, _ in one} & {grams for grams, _ in other}
+    assert any((grams, False) in one | other for grams in shared)
+    if len(word) == len(edited):
+        assert any((grams, False) in one & other for grams in shared)
