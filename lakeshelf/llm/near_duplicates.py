@@ -10,8 +10,8 @@ Large groups stay cheap.  Documents with equal sets are one vertex from the
 start.  Within a bucket, every member is first compared with one lead only.
 After the components of these links are known, only pairs in different
 components are left.  Two texts can only be similar without being like their
-lead if they share what the lead lacks (:func:`open_pairs`), and such pairs are
-compared as well.  So a bucket of copies costs about as many comparisons as it
+lead if they differ from it in the same way (:func:`open_pairs`), and such pairs
+are compared as well.  So a bucket of copies costs about as many comparisons as it
 has members, and no similar pair that shares a bucket is missed.
 
 With the default bands, a pair at the threshold of 0.85 is missed with a
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.graphs import components
@@ -167,60 +167,63 @@ def links(docs: DataFrame, shapes: DataFrame, shingle_words: int = SHINGLE_WORDS
 def against_leads(to_lead: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare each member ``a`` with its lead ``b``.
 
-    ``common`` is the number of shared shingles.  ``extra`` holds shingles of the
-    member that the lead lacks: the lowest ones, so many that any similar text
-    that shares enough of them shares one of these.
+    ``differences`` are the shingles that only one of the two has.
     """
     member = sets.select(F.col("shape").alias("a"), F.col("shingles").alias("of_a"))
     lead = sets.select(F.col("shape").alias("b"), F.col("shingles").alias("of_b"))
-    size, union = F.size("of_a"), F.size("of_a") + F.size("of_b") - F.col("common")
-    # A similar text has at least this many shingles in common with the member;
-    # those that are not the lead's are extra in both.
-    least_shared = F.ceil(F.lit(percent) * size / 100) - F.col("common")
-    extra = F.array_except("of_a", "of_b")
+    differences = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    both = F.size("of_a") + F.size("of_b")
     return (to_lead.join(member, "a").join(lead, "b")
-            .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-            .select("a", F.col("b").alias("lead"), size.alias("size"), "common",
-                    (100 * F.col("common") >= percent * union).alias("linked"),
-                    F.slice(extra, F.lit(1), F.greatest(F.lit(0), (
-                        F.size(extra) + 1 - F.greatest(F.lit(1), least_shared)).cast("int")))
-                    .alias("extra")))
+            .withColumn("differences", differences)
+            .select("a", F.col("b").alias("lead"), F.size("of_a").alias("size"), "differences",
+                    ((100 + percent) * F.size("differences") <= (100 - percent) * both)
+                    .alias("linked")))
 
 
 def open_pairs(met: DataFrame, component: DataFrame, percent: int) -> DataFrame:
     """(a, b) pairs under one lead that may be similar and are not connected yet.
 
-    At least one of the two is outside the lead's component, so it is not
-    similar to the lead.  Then the two share a shingle that the lead lacks, or
-    what they share with the lead is enough for texts of their sizes.  Both are
-    found by equal keys; copies with edits of their own never meet.
+    Two sets are similar if they differ in few shingles for their sizes.  At
+    least one of the two is outside the lead's component, so it differs from the
+    lead in more than that.  Then the other one must share many of these
+    differences: so many that the two have one in common among the rarest of
+    each.  Differences that no other member has are counted, not looked up.  So
+    copies with edits of their own never meet, nor do those that merely share a
+    passage which the lead lacks.
     """
     of_lead = component.select(F.col("vertex").alias("lead"), F.col("component").alias("lead_in"))
     members = (met.join(component.withColumnRenamed("vertex", "a"), "a", "left")
                .join(of_lead, "lead", "left")
                .withColumn("component", F.coalesce("component", "a"))
                .withColumn("outside", F.col("component") != F.coalesce("lead_in", "lead"))
-               .select("lead", "a", "size", "common", "extra", "component", "outside"))
+               .withColumn("n_differences", F.size("differences")).drop("linked", "lead_in"))
     members = stored(members, "members")
-
-    def paired(left_key: Column, right_key: Column) -> DataFrame:
-        left = members.where("outside").withColumn("key", F.explode(left_key)).drop("extra", "outside")
-        right = members.withColumn("key", F.explode(right_key)).select(
-            "lead", "key", F.col("a").alias("b"), F.col("size").alias("size_b"),
-            F.col("common").alias("common_b"), F.col("component").alias("component_b"), "outside")
-        return left.join(right, ["lead", "key"]).where(
-            (F.col("component") != F.col("component_b"))
-            & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-            & (~F.col("outside") | (F.col("a") < F.col("b"))))
-
-    # Sizes that a text without a shared extra shingle can have.
-    smallest = F.ceil(F.lit(percent) * F.col("size") / 100).cast("int")
-    largest = F.floor((100 + percent) * F.col("common") / percent).cast("int") - F.col("size")
-    sizes = F.when(smallest <= largest, F.sequence(smallest, F.greatest(smallest, largest)))
-    enough = percent * (F.col("size") + F.col("size_b")) \
-        <= (100 + percent) * F.least("common", "common_b")
-    return (paired(F.col("extra"), F.col("extra")).select("a", "b")
-            .union(paired(sizes, F.array("size")).where(enough).select("a", "b")).distinct())
+    still_open = members.where("outside").select("lead").distinct()
+    each = (members.join(still_open, "lead", "left_semi")
+            .withColumn("key", F.explode("differences")).drop("differences"))
+    shared = each.groupBy("lead", "key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    # Rarest first; those of one holder come before all that are shared.
+    of_member = Window.partitionBy("lead", "a")
+    ranked = (each.join(shared, ["lead", "key"])
+              .withColumn("rank", F.row_number().over(of_member.orderBy("holders", "key"))
+                          + F.col("n_differences") - F.count(F.lit(1)).over(of_member))
+              # A similar text can differ from this one in so many shingles.
+              .withColumn("most", F.floor((100 - percent) * F.col("size") / percent)))
+    ranked = stored(ranked.where(F.col("rank") <= F.col("most") + 1), "ranked-differences")
+    # Of two similar sets, the one with fewer differences shares all but half of "most".
+    fewer = ranked.where(F.col("rank") <= F.floor(F.col("most") / 2) + 1)
+    more = ranked.select("lead", "key", *(F.col(c).alias(f"{c}_b") for c in (
+        "a", "size", "component", "outside", "n_differences", "rank")))
+    left_to_share = F.least(F.col("n_differences") - F.col("rank"),
+                            F.col("n_differences_b") - F.col("rank_b")) + 1
+    differing = F.col("n_differences") + F.col("n_differences_b") - 2 * left_to_share
+    return (fewer.join(more, ["lead", "key"])
+            .where((F.col("component") != F.col("component_b"))
+                   & (F.col("outside") | F.col("outside_b"))
+                   & (F.struct("n_differences", "a") < F.struct("n_differences_b", "a_b"))
+                   & ((100 + percent) * differing
+                      <= (100 - percent) * (F.col("size") + F.col("size_b"))))
+            .select("a", F.col("a_b").alias("b")).distinct())
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
