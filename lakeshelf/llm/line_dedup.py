@@ -40,6 +40,7 @@ from lakeshelf.llm.words import WHITE_SPACE
 _STRIPPED = WHITE_SPACE.encode()
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+MIN_LEFT_PERCENT = 50
 BATCHES = 4
 RUNS_PER_LEVEL = 2
 
@@ -191,13 +192,17 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                           F.col("kept.n_dropped").alias("n_dropped"))
 
 
-def deduplicated_documents(docs: DataFrame) -> DataFrame:
+def deduplicated_documents(docs: DataFrame, min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; ``n_chars`` follows, where present.
 
-    Documents that lose all their text are dropped; those that had none stay.
+    A document that loses more than half its characters is an edited copy of
+    texts that stay elsewhere.  What is left of it are fragments without their
+    context, so it is dropped as a whole.  Texts that were empty before stay.
     """
+    left = F.length(F.btrim("kept_text", F.lit(WHITE_SPACE)))
     cleaned = without_repeated_lines(docs).where(
-        (F.col("n_dropped") == 0) | (F.btrim("kept_text", F.lit(WHITE_SPACE)) != ""))
+        (F.col("n_dropped") == 0)
+        | ((left > 0) & (100 * left >= min_left_percent * F.length("row.text"))))
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.length(text)}
     return cleaned.select(*[

@@ -75,8 +75,8 @@ class MinMaxHasher:
 
 
 def row_key() -> Column:
-    """Tells rows apart by doc_id and text."""
-    return F.xxhash64("doc_id", "text")
+    """Tells rows apart by doc_id and text: two hashes, 128 bits together."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("high"), F.xxhash64("text", "doc_id").alias("low"))
 
 
 def sketches(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bands: int = BANDS,
@@ -106,7 +106,7 @@ def sketches(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bands: int = B
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", row_key(), as_bytes(F.col("text"))).mapInArrow(
-        sketch, f"doc_id {kind}, row_key bigint, n_shingles bigint, shape binary, buckets array<bigint>")
+        sketch, f"doc_id {kind}, row_key struct<high: bigint, low: bigint>, n_shingles bigint, shape binary, buckets array<bigint>")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -268,4 +268,4 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         .select("kept_key").union(groups.where(F.col("group").isNull()).select("row_key"))
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")) \
         .join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
-    return keep_first(rows, ["row_key"], [F.col("row_key")]).select("row.*")
+    return keep_first(rows, ["row_key"], [F.col("row_key.high")]).select("row.*")

@@ -12,14 +12,18 @@ sizes together, whatever the corpus holds, and one small task packs them
 first-fit.
 
 Defined results for unusual rows: a null or empty text is the end token alone;
-repeated rows are separate documents; an empty table gives an empty result.
+repeated rows are separate documents; very long texts are packed whole, whatever
+they hold; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -34,28 +38,53 @@ CAPACITY = 2048
 UNCUT = 128
 END_ID = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 _SPECIAL_MARK = "<|endoftext|>"
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _TEXTS_AT_ONCE = 500
+_LONG_TEXT = 100_000
+_LONG_SPACE = re.compile(r"\s{%d}" % _LONG_TEXT)
 
 
 class Encoder:
-    """Token ids of a text as little-endian unsigned 32-bit bytes."""
+    """Token ids of a text as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, ranks_path: str):
+    ``files`` holds the contents of the two files that describe the vocabulary.
+    tiktoken is the faster encoder, but its pattern search runs out of stack in
+    white space of about a million characters.  Texts long enough to hold that
+    go to tokenizers, which gives the same ids.
+    """
+
+    def __init__(self, files: dict[str, bytes]):
         import tiktoken
 
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        ranks = {base64.b64decode(a): int(b)
+                 for a, b in map(bytes.split, files[RANKS_FILE].splitlines())}
         self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={_SPECIAL_MARK: 50256})
+        self.vocabulary = files[VOCABULARY_FILE]
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_buffer(self.vocabulary)
 
     def encode(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all") if _SPECIAL_MARK in text \
-            else self.encoding.encode_ordinary(text)
+        if len(text) > _LONG_TEXT and _LONG_SPACE.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif _SPECIAL_MARK in text:
+            ids = self.encoding.encode(text, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(text)
         return np.array(ids, "<u4").tobytes()
 
 
+def vocabulary_files(tokenizer_dir: str) -> dict[str, bytes]:
+    """Contents of the vocabulary's files, to be sent to the tasks."""
+    return {name: Path(tokenizer_dir, name).read_bytes() for name in (RANKS_FILE, VOCABULARY_FILE)}
+
+
 def piece_lengths(tokens: int, capacity: int = CAPACITY, uncut: int = UNCUT) -> list[int]:
     """How a document of ``tokens`` ids is cut."""
     lengths = [capacity] * (tokens // capacity)
@@ -68,11 +97,11 @@ def piece_lengths(tokens: int, capacity: int = CAPACITY, uncut: int = UNCUT) ->
 
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids) per piece; ``ids`` holds 32-bit token ids."""
-    ranks = os.path.join(tokenizer_dir, RANKS_FILE)
+    files = docs.sparkSession.sparkContext.broadcast(vocabulary_files(tokenizer_dir))
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks)
+        encoder = Encoder(files.value)
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
                 part = batch.slice(start, _TEXTS_AT_ONCE)
