@@ -9,6 +9,7 @@ a stage are removed when the next one begins.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ SIMILAR_PERCENT = 80
 BANDS = 80
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_intermediates: list[str] = []
+# Each thread that runs a pipeline has its own list.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
 def stage(function: Stage) -> Stage:
@@ -37,8 +39,11 @@ def stage(function: Stage) -> Stage:
 
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        remove_folders(spark, _intermediates)
-        with noting_folders(_intermediates):
+        folders = _intermediates.get()
+        if folders is None:
+            _intermediates.set(folders := [])
+        remove_folders(spark, folders)
+        with noting_folders(folders):
             return function(spark, docs, sf_dir)
 
     return run_stage
