@@ -210,17 +210,23 @@ def _over_inventory(report):
     return job
 
 
+def stored_snapshots(lake: Lake, clean_inventory: DataFrame) -> DataFrame:
+    """The clean rows, partitioned by date, so that each merge reads one snapshot only."""
+    return lake.write(clean_inventory, "state", "clean_snapshots", ["snapshot_date"])
+
+
 def current_inventory_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed snapshots, in date order, into one current row per pair."""
-    clean = silver.silver_inventory(spark, data_dir)
-    return apply_snapshots(Lake.fresh(spark, "stock"), clean, snapshot_dates(clean))
+    lake = Lake.fresh(spark, "stock")
+    clean = stored_snapshots(lake, silver.silver_inventory(spark, data_dir))
+    return apply_snapshots(lake, clean, snapshot_dates(clean))
 
 
 def inventory_history_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed snapshots, in date order, into versions per pair."""
-    clean = silver.silver_inventory(spark, data_dir)
-    return apply_versions(Lake.fresh(spark, "stock"), clean,
-                          snapshot_dates(clean)).drop("last_snapshot")
+    lake = Lake.fresh(spark, "stock")
+    clean = stored_snapshots(lake, silver.silver_inventory(spark, data_dir))
+    return apply_versions(lake, clean, snapshot_dates(clean)).drop("last_snapshot")
 
 
 stock_status_transitions_job = _over_inventory(stock_status_transitions)

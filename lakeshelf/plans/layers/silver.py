@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import inventory_status, validated_revenue
 from lakeshelf.operators.dedup import ascending_nulls_last, keep_first
+from lakeshelf.session import materialize
 from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
 
@@ -43,8 +44,12 @@ def valid_sale() -> F.Column:
 
 def clean_sales(sales: DataFrame) -> DataFrame:
     """Deduplicate, drop invalid survivors, derive ``validated_revenue``."""
-    return (sales_survivors(sales)
-            .where(F.coalesce(valid_sale(), F.lit(False)))
+    return valid_survivors(sales_survivors(sales))
+
+
+def valid_survivors(survivors: DataFrame) -> DataFrame:
+    """The clean table from one row per transaction_id."""
+    return (survivors.where(F.coalesce(valid_sale(), F.lit(False)))
             .withColumn("validated_revenue", validated_revenue()))
 
 
@@ -118,7 +123,7 @@ def silver_external_signals_job(spark: SparkSession, data_dir: str) -> DataFrame
                                              "silver", "external_signals")
 
 
-def rejected_sales(sales: DataFrame) -> DataFrame:
+def rejected_sales(sales: DataFrame, survivors: DataFrame | None = None) -> DataFrame:
     """Every input row the sales cleaning drops, with the reason.
 
     'duplicate' rows are the input minus the survivors as a multiset (of
@@ -128,7 +133,7 @@ def rejected_sales(sales: DataFrame) -> DataFrame:
     so heavily repeated rows do not gather in one task.
     """
     rows = sales.select(*feeds.SALES_COLUMNS)
-    survivors = sales_survivors(rows)
+    survivors = sales_survivors(rows) if survivors is None else survivors
     duplicates = rows.exceptAll(survivors).withColumn("reason", F.lit("duplicate"))
     quantity_ok = F.coalesce(F.col("quantity") > 0, F.lit(False))
     price_ok = F.coalesce(F.col("price") > 0, F.lit(False))
@@ -142,5 +147,7 @@ def quarantine_rejected_sales_job(spark: SparkSession, data_dir: str) -> DataFra
     """Write silver sales and, beside them, the rows that cleaning dropped;
     return the latter."""
     lake = Lake.of(spark, data_dir)
-    lake.write(clean_sales(feeds.sales(spark, data_dir)), "silver", "sales")
-    return lake.write(rejected_sales(feeds.sales(spark, data_dir)), "quarantine", "sales")
+    sales = feeds.sales(spark, data_dir)
+    survivors = materialize(sales_survivors(sales))  # both tables derive from it
+    lake.write(valid_survivors(survivors), "silver", "sales")
+    return lake.write(rejected_sales(sales, survivors), "quarantine", "sales")
