@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.sources import feeds
-from lakeshelf.sources.files import csv_scan
+from lakeshelf.sources.files import csv_scan, parquet_scan
 from lakeshelf.sources.lake import Lake
 
 
@@ -36,6 +36,12 @@ def ingest_csv_to_bronze(spark: SparkSession, source_path: str, lake: Lake, tabl
                       "bronze", table)
 
 
+def ingest_parquet_to_bronze(spark: SparkSession, source_path: str, lake: Lake, table: str,
+                             source_system: str) -> DataFrame:
+    """Land any Parquet table as a bronze table, dropping no rows."""
+    return lake.write(with_lineage(parquet_scan(spark, source_path), source_system), "bronze", table)
+
+
 def land(lake: Lake, raw: DataFrame, feed: str, table: str,
          as_of: dt.datetime | None = None) -> DataFrame:
     """Write one raw feed as a bronze table and return it read back."""
