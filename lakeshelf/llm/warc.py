@@ -9,7 +9,8 @@ can then be read on its own.
 Tasks write files under new names into a folder that all machines share, and
 only the files of finished tasks are listed, so a repeated task leaves no
 double records.  Files are opened with pyarrow's file systems, which cover
-local, HDFS, S3 and GCS paths.
+local, HDFS, S3 and GCS paths.  Paths of Spark's S3 connector (``s3a://``) work as
+they are; credentials then come from the machine's AWS settings, not from Spark's.
 
 Defined results for unusual rows: a null html is an empty payload; a null url
 leaves out the target; a null page_id ranks below all others and is null again
@@ -43,14 +44,20 @@ _LEVEL = 3
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def file_uri(path: str) -> str:
+    """The path as pyarrow spells it: all of Spark's S3 schemes are ``s3``."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme.lower() in ("s3a", "s3n") else path
+
+
 def open_to_write(path: str) -> BinaryIO:
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = fs.FileSystem.from_uri(file_uri(path))
     system.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     return system.open_output_stream(inner, compression=None)
 
 
 def open_to_read(path: str) -> BinaryIO:
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = fs.FileSystem.from_uri(file_uri(path))
     return system.open_input_file(inner)
 
 

@@ -327,3 +327,10 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(docs, spark):
     language_model.scored, sharding.shard_documents, fingerprints.fingerprints])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_archives_accept_spark_paths():
+    assert warc.file_uri("s3a://bucket/pages/a.warc.gz") == "s3://bucket/pages/a.warc.gz"
+    assert warc.file_uri("S3N://bucket/a") == "s3://bucket/a"
+    for path in ("file:///data/a", "file:/data/a", "/data/s3a", "hdfs://name/a", "s3://bucket/a"):
+        assert warc.file_uri(path) == path
