@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import finite_sum
+from lakeshelf.operators.pairs import pairs_within
 from lakeshelf.plans.layers import silver
 from lakeshelf.session import materialize
 from lakeshelf.sources import feeds
@@ -39,8 +40,10 @@ def basket_size_monthly(receipt_lines: DataFrame) -> DataFrame:
                  F.median("value").alias("median_value")))
 
 
-def market_basket_rules(receipt_lines: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
-    """Support, confidence and lift of each ordered pair of products bought together.
+def products_sold_together(receipt_lines: DataFrame,
+                           min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """Each two products (``a`` < ``b``) found in at least ``min_baskets`` common
+    baskets, with the baskets that hold both, each one, and all baskets.
 
     Only products in at least ``min_baskets`` baskets are paired; no other can
     be part of a listed pair.
@@ -50,20 +53,26 @@ def market_basket_rules(receipt_lines: DataFrame, min_baskets: int = MIN_BASKETS
     holding = materialize(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("holding"))
                           .where(F.col("holding") >= min_baskets))
     frequent = baskets.join(holding, "product_id", "left_semi")
-    one = frequent.select("receipt_id", F.col("product_id").alias("a"))
-    other = frequent.select("receipt_id", F.col("product_id").alias("b"))
-    pairs = (one.join(other, "receipt_id").where(F.col("a") < F.col("b"))
+    pairs = (pairs_within(frequent, ["receipt_id"], "product_id", "a", "b")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
              .where(F.col("baskets") >= min_baskets))
-    both_ways = pairs.select(F.explode(F.array(
-        F.struct(F.col("a").alias("product_id"), F.col("b").alias("with_product_id")),
-        F.struct(F.col("b").alias("product_id"), F.col("a").alias("with_product_id"))))
-        .alias("pair"), "baskets").select("pair.*", "baskets")
-    partner = holding.select(F.col("product_id").alias("with_product_id"),
-                             F.col("holding").alias("with_holding"))
+    return (pairs.join(holding.toDF("a", "holding_a"), "a")
+            .join(holding.toDF("b", "holding_b"), "b")
+            .join(F.broadcast(total)))  # one row
+
+
+def market_basket_rules(receipt_lines: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """Support, confidence and lift of each ordered pair of products bought together."""
+    def direction(product: str, partner: str) -> Column:
+        return F.struct(F.col(product).alias("product_id"), F.col(partner).alias("with_product_id"),
+                        F.col(f"holding_{product}").alias("holding"),
+                        F.col(f"holding_{partner}").alias("with_holding"))
+
     confidence = F.col("baskets") / F.col("holding")
-    return (both_ways.join(holding, "product_id").join(partner, "with_product_id")
-            .join(F.broadcast(total))  # one row
+    return (products_sold_together(receipt_lines, min_baskets)
+            .select(F.explode(F.array(direction("a", "b"), direction("b", "a"))).alias("pair"),
+                    "baskets", "all_baskets")
+            .select("pair.*", "baskets", "all_baskets")
             .select("product_id", "with_product_id", "baskets",
                     (F.col("baskets") / F.col("all_baskets")).alias("support"),
                     confidence.alias("confidence"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.clock import MICROS_PER_MINUTE, truncate_micros
+from lakeshelf.operators.pairs import pairs_within
 from lakeshelf.operators.sessions import gap_sessions, micros, timestamp_of
 from lakeshelf.plans.layers import silver
 from lakeshelf.session import materialize
@@ -15,8 +16,6 @@ SESSION_GAP_MINUTES = 30
 BOT_EVENTS_PER_MINUTE = 20
 COVIEW_MIN_SESSIONS = 5
 ATTRIBUTION_DAYS = 7
-# Session products per salt slice when expanding co-viewed pairs.
-PAIR_SLICE = 64
 
 
 def event_kind() -> Column:
@@ -76,10 +75,7 @@ def product_coview_pairs(clean_events: DataFrame,
     visits are dropped before pairing (exact pruning).  A qualifying pair also
     occurs outside the ``min_sessions - 1`` largest visits.  So those visits,
     such as a crawler's walk through the whole catalogue, are never expanded
-    into pairs: the pairs found elsewhere are looked up in them.  The products
-    of every other visit are numbered and cut into slices of :data:`PAIR_SLICE`;
-    each slice meets itself and the later ones, so the pairs of one large visit
-    are produced by many tasks.
+    into pairs: the pairs found elsewhere are looked up in them.
     """
     views = materialize(
         local_visits(clean_events)
@@ -96,17 +92,11 @@ def product_coview_pairs(clean_events: DataFrame,
     held = views.join(largest, visit, "left_semi").groupBy("product_id").agg(
         F.collect_set(F.struct(*visit)).alias("_held"))
 
-    place = F.row_number().over(Window.partitionBy(*visit).orderBy("product_id"))
-    sliced = views.join(largest, visit, "left_anti").withColumn(
-        "_slice", F.floor((place - 1) / PAIR_SLICE))
-    left = sliced.select(*visit, F.col("product_id").alias("product_a"), "_slice")
-    right = sliced.select(*visit, F.col("product_id").alias("product_b"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), "_slice")).alias("_slice"))
+    others = views.join(largest, visit, "left_anti")
     in_large = F.array_intersect(F.col("_held_a"), F.col("_held_b"))
     large_customers = F.array_distinct(F.transform("_large", lambda x: x["customer_id"]))
     customers = F.broadcast(largest.select(F.col("customer_id").alias("_c")).distinct())
-    pairs = (left.join(right, [*visit, "_slice"])
-             .where(F.col("product_a") < F.col("product_b"))
+    pairs = (pairs_within(others, visit, "product_id", "product_a", "product_b")
              .join(customers, F.col("customer_id") == F.col("_c"), "left")
              .groupBy("product_a", "product_b")
              .agg(F.count(F.lit(1)).alias("_sessions"),

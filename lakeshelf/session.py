@@ -88,3 +88,15 @@ def materialize(df):
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/lakeshelf/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def rewritten(df, purpose: str):
+    """Write ``df`` below the shared folder and continue from the files.
+
+    For tables that a loop makes from their own last version.  A checkpoint
+    passes on the estimated size of the joins behind it, which grows with every
+    turn until planning stalls and nothing is broadcast; files have a known size.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
