@@ -3,22 +3,17 @@
 The feed lands as Parquet files and a file-stream query reads all that has
 landed since the last trigger as one micro-batch.  So the order and number of
 the files that land together make no difference; rows that land later must not
-have arrived earlier.  Deduplication is a Structured Streaming stateful
-aggregation keyed by the id; the state store keeps, per key:
-
-* the smallest (received_at, order columns..., other columns...) seen so far,
-  which is the key's first arrival (order columns compare with nulls last; NaN
-  sorts above numbers);
-* the processing time of the micro-batch that first saw the key and of the
-  latest one (``current_timestamp()`` is fixed per micro-batch and replayed
-  unchanged after a restart).
-
-In update mode each micro-batch emits the keys it touched; the sink appends
-only keys first seen in that batch, writing the kept table's
-``batch_id=<n>`` folder with overwrite, so a replayed batch rewrites its own
-folder instead of appending twice.  Per-batch work is proportional to the
-batch, not to the history, and the checkpoint holds both file progress and
-state, so a restart neither loses nor repeats an id.
+have arrived earlier.  Two queries share the work:
+
+* the first reduces each micro-batch to one row per id, its first arrival, and
+  writes these candidates to ``batch=<n>``;
+* the second reads one such folder at a time and lets through the ids it has not
+  seen yet.  Its state holds ids alone, not rows, and holds them for good,
+  because an id can come again weeks later.
+
+A restart repeats the batch that was under way.  Finished candidates are then
+left as they are and a kept batch rewrites its own folder, so no id is lost or
+repeated.  Per-batch work grows with the batch, not with the history.
 """
 
 from __future__ import annotations
@@ -28,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.clock import lag_micros
+from lakeshelf.operators.dedup import ascending_nulls_last, keep_first
 
 LATE_HOURS = 48
 
@@ -53,40 +49,39 @@ def is_late(event_time: str, hours: int = LATE_HOURS) -> Column:
     return F.col(event_time).isNull() | (lag > hours * 3_600_000_000)
 
 
-def first_arrival_state(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Per key: ``_first`` (the first-arrival row as a struct) and the
-    micro-batch times ``_since`` (first seen) and ``_now`` (last seen)."""
-    fields = [F.col("received_at")]
-    for name in order:
-        fields += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name)]
-    row = F.struct(*fields, *[c for c in stream.columns if c not in ("received_at", *order)])
-    return (stream.withColumn("_batch_time", F.current_timestamp())
-            .groupBy(key)
-            .agg(F.min(row).alias("_first"), F.min("_batch_time").alias("_since"),
-                 F.max("_batch_time").alias("_now")))
-
-
-class FirstArrivalSink:
-    """``foreachBatch`` sink appending the keys first seen in each batch."""
+def _finished(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` has been committed."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
 
-    def __init__(self, kept_dir: str, columns: list[str]):
-        self.kept_dir = kept_dir.rstrip("/")
-        self.columns = columns
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_since") == F.col("_now")).select(
-            *[f"_first.{c}" for c in self.columns])
-        new.write.mode("overwrite").parquet(f"{self.kept_dir}/batch_id={batch_id}")
+def _run_available(stream: DataFrame, sink, checkpoint: str) -> None:
+    (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_first_arrival(spark: SparkSession, landing_dir: str, schema: str, kept_dir: str,
                       checkpoint: str, key: str, order: list[str]) -> None:
     """Consume every landed file not yet read and append the new first
-    arrivals to the kept table; returns when the available files are done."""
+    arrivals to the kept table; returns when the available files are done.
+
+    Of an id's rows in a batch the one with the least ``received_at`` is first,
+    then the one sorting first by ``order``, nulls last.
+    """
+    candidates = f"{checkpoint.rstrip('/')}/candidates"
     stream = arrival_stream(spark, landing_dir, schema)
-    query = (first_arrival_state(stream, key, order)
-             .writeStream.outputMode("update")
-             .foreachBatch(FirstArrivalSink(kept_dir, stream.columns))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    rest = [c for c in stream.columns if c not in (key, "received_at", *order)]
+    sorting = [F.col("received_at"), *ascending_nulls_last(order + rest)]
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{kept_dir.rstrip('/')}/batch_id={batch_id}")
+
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{candidates}/batch={batch_id}"
+        if not _finished(spark, folder):
+            keep_first(batch, [key], sorting).write.mode("overwrite").parquet(folder)
+        # Before the next batch is reduced, so that ids are unique in what is read.
+        _run_available(arrival_stream(spark, candidates, schema).dropDuplicates([key]),
+                       keep_new, f"{checkpoint.rstrip('/')}/ids")
+
+    _run_available(stream, reduce_batch, f"{checkpoint.rstrip('/')}/batches")

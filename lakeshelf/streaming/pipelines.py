@@ -1,39 +1,48 @@
 """Streaming event and sales pipelines.
 
 Each pipeline first merges newly landed files into a first-arrival table
-(:mod:`lakeshelf.streaming.arrivals`), then runs downstream streaming
-queries over that table's files:
-
-* too-late rows go to a side table through an append-only file sink;
-* aggregates are Structured Streaming stateful aggregations whose state
-  lives in the checkpoint.  They run in update mode and append each
-  micro-batch's changed totals to an update log; readers take the newest row
-  per key, so each trigger writes only what it changed.  Session windows,
-  which Spark supports only in complete or watermarked append mode, are
-  written in complete mode as a new version of a lake table.
-
-All queries use ``trigger(availableNow=True)``: a run consumes what has
-landed and stops; the next run resumes from the checkpoints.  Lateness is a
-row rule (arrival more than 48 hours after the event), applied as a filter
-so that it does not depend on how files are batched.
+(:mod:`lakeshelf.streaming.arrivals`).  A second streaming query then reads that
+table's new files and adds what they contribute:
+
+* too-late rows go to a side table;
+* counts, revenue and active customers are sums, so each batch appends its own
+  share to a log and readers add the shares up.  The stream holds no totals;
+* visits can go on in the next batch.  Open ones are handed from batch to batch;
+  a visit is closed, and written for good, once no row on time can reach it.
+
+A batch writes folders of its own, ``batch_id=<n>``, and rewrites them when it is
+repeated after a restart.  All queries use ``trigger(availableNow=True)``: a run
+consumes what has landed and stops; the next run resumes from the checkpoints.
+Lateness is a row rule (arrival more than 48 hours after the event), applied as a
+filter so that it does not depend on how files are batched.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.clock import truncate_micros
 from lakeshelf.functions.measures import finite_sum, validated_revenue
-from lakeshelf.operators.dedup import keep_first
 from lakeshelf.plans.layers.silver import EVENT_SURVIVOR_ORDER, valid_sale
+from lakeshelf.session import materialize
 from lakeshelf.sources import feeds
 from lakeshelf.sources.lake import Lake
-from lakeshelf.streaming.arrivals import arrival_stream, is_late, kept_rows, run_first_arrival
+from lakeshelf.streaming.arrivals import (
+    LATE_HOURS,
+    arrival_stream,
+    is_late,
+    kept_rows,
+    run_first_arrival,
+)
 
 EVENT_SCHEMA = feeds.ddl(feeds.EVENT_FIELDS)
 SALES_SCHEMA = feeds.ddl(feeds.SALES_FIELDS)
+VISIT_SCHEMA = ("customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                "events bigint")
 
 
 def _truncate(column: str, micros: int) -> Column:
@@ -45,6 +54,19 @@ def _kind() -> Column:
     return F.lower(F.trim(F.col("event_type")))
 
 
+def joined_visits(visits: DataFrame) -> DataFrame:
+    """Visits of a customer that overlap, joined to one; ``session_end`` is exclusive."""
+    in_order = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("session_start") >= reached, F.lit(True)).cast("int")
+    return (visits.withColumn("_apart", apart).withColumn("_visit", F.sum("_apart").over(
+                in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("customer_id", "_visit")
+            .agg(F.min("session_start").alias("session_start"),
+                 F.max("session_end").alias("session_end"), F.sum("events").alias("events"))
+            .drop("_visit"))
+
+
 class _Pipeline:
     def __init__(self, lake: Lake, name: str):
         self.lake = lake
@@ -57,55 +79,22 @@ class _Pipeline:
     def path(self, part: str) -> str:
         return f"{self.base}/{part}"
 
-    def _to_table(self, frame: DataFrame, mode: str, table: str, checkpoint: str):
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            self.lake.write(batch, "stream", table)
-
-        return (frame.writeStream.outputMode(mode).foreachBatch(publish)
-                .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
-                .trigger(availableNow=True).start())
-
-    def _to_log(self, frame: DataFrame, table: str, checkpoint: str):
-        """Update mode: each micro-batch appends the new totals of the keys
-        it touched to ``log/<table>/batch_id=<n>`` (rewritten whole on a
-        replay), so writes grow with the batch, not with the table."""
-        folder = self.path(f"log/{table}")
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    def _derive(self, schema: str, add_batch) -> None:
+        """Call ``add_batch(rows, batch_id)`` for the kept rows not yet added."""
+        (arrival_stream(self.spark, self.path("kept"), schema)
+         .writeStream.foreachBatch(add_batch)
+         .option("checkpointLocation", self.path("checkpoints/derived"))
+         .trigger(availableNow=True).start().awaitTermination())
 
-        return (frame.writeStream.outputMode("update").foreachBatch(append)
-                .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
-                .trigger(availableNow=True).start())
+    def _append(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(self.path(f"log/{table}/batch_id={batch_id}"))
 
-    def _latest(self, table: str, keys: list[str], schema: str) -> DataFrame:
-        """The current totals of an update log: the newest row per key."""
+    def _log(self, table: str, schema: str) -> DataFrame:
+        """All that batches have appended to a log."""
         try:
-            log = self.spark.read.parquet(self.path(f"log/{table}"))
-        except AnalysisException:
+            return self.spark.read.schema(schema).parquet(self.path(f"log/{table}")).drop("batch_id")
+        except AnalysisException:  # nothing has landed yet
             return self.spark.createDataFrame([], schema)
-        newest = keep_first(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
-        return newest.select(*[F.col(c) for c in self.spark.createDataFrame([], schema).columns])
-
-    def _to_files(self, frame: DataFrame, folder: str, checkpoint: str):
-        return (frame.writeStream.format("parquet").option("path", self.path(folder))
-                .option("checkpointLocation", self.path(f"checkpoints/{checkpoint}"))
-                .trigger(availableNow=True).start())
-
-    @staticmethod
-    def _await(queries) -> None:
-        """Wait for downstream queries started together (they only read the
-        kept table, so they run side by side)."""
-        for query in queries:
-            query.awaitTermination()
-
-    def _kept_stream(self, schema: str) -> DataFrame:
-        return arrival_stream(self.spark, self.path("kept"), schema)
-
-    def _table(self, table: str, schema: str) -> DataFrame:
-        if self.lake.exists("stream", table):
-            return self.lake.read("stream", table)
-        return self.spark.createDataFrame([], schema)
 
 
 class EventStreams(_Pipeline):
@@ -119,44 +108,61 @@ class EventStreams(_Pipeline):
         run_first_arrival(self.spark, landing_dir, EVENT_SCHEMA, self.path("kept"),
                           self.path("checkpoints/dedup"), "event_id",
                           EVENT_SURVIVOR_ORDER[:-1])
-        kept = self._kept_stream(EVENT_SCHEMA)
+        self._derive(EVENT_SCHEMA, self._add_batch)
+
+    def _add_batch(self, rows: DataFrame, batch_id: int) -> None:
         late = is_late("event_timestamp")
-        on_time = kept.where(~late)
-        counts = (on_time.groupBy(_truncate("event_timestamp", 300_000_000).alias("window_start"),
-                                  _kind().alias("event_type"))
-                  .agg(F.count(F.lit(1)).alias("events")))
+        self._append(rows.where(late), "late", batch_id)
+        on_time = rows.where(~late)
+        self._append(on_time.groupBy(_truncate("event_timestamp", 300_000_000).alias("window_start"),
+                                     _kind().alias("event_type"))
+                     .agg(F.count(F.lit(1)).alias("events")), "event_counts_5min", batch_id)
         known = on_time.where(F.col("customer_id").isNotNull())
-        buckets = (known.groupBy(_truncate("event_timestamp", 900_000_000).alias("bucket"),
-                                 "customer_id").agg(F.count(F.lit(1)).alias("events")))
-        sessions = (known.groupBy("customer_id",
-                                  F.session_window("event_timestamp", "30 minutes"))
-                    .agg(F.count(F.lit(1)).alias("events")))
-        self._await([
-            self._to_files(kept.where(late), "late", "late"),
-            self._to_log(counts, "event_counts_5min", "counts"),
-            self._to_log(buckets, "active_buckets", "active"),
-            self._to_table(sessions.select(
-                "customer_id", F.col("session_window.start").cast("timestamp_ntz")
-                .alias("session_start"), F.col("session_window.end").cast("timestamp_ntz")
-                .alias("session_end"), "events"), "complete", "session_windows", "sessions"),
-        ])
+        self._append(known.groupBy(_truncate("event_timestamp", 900_000_000).alias("bucket"),
+                                   "customer_id").agg(F.count(F.lit(1)).alias("events")),
+                     "active_buckets", batch_id)
+        self._add_visits(known, rows.agg(F.max("received_at")).first()[0], batch_id)
+
+    def _add_visits(self, events: DataFrame, arrived: dt.datetime | None, batch_id: int) -> None:
+        """Continue the open visits with a batch's events and close those that
+        ended :data:`LATE_HOURS` before ``arrived``: later rows that are on time
+        happened after them."""
+        # Each moment is a visit of its own at first.  F.session_window would also join
+        # events exactly 30 minutes apart.
+        visits = (events.groupBy("customer_id", F.col("event_timestamp").alias("session_start"))
+                  .agg(F.count(F.lit(1)).alias("events"))
+                  .select("customer_id", "session_start",
+                          (F.col("session_start") + F.expr("INTERVAL 30 MINUTES"))
+                          .alias("session_end"), "events"))
+        if batch_id > 0:
+            visits = visits.unionByName(self.spark.read.schema(VISIT_SCHEMA).parquet(
+                self.path(f"open_visits/batch_id={batch_id - 1}")))
+        folder = self.path(f"open_visits/batch_id={batch_id}")
+        closed = F.lit(False) if arrived is None else (
+            F.col("session_end") <= F.lit(arrived - dt.timedelta(hours=LATE_HOURS)))
+        merged = materialize(joined_visits(visits))
+        self._append(merged.where(closed), "session_windows", batch_id)
+        merged.where(~closed).write.mode("overwrite").parquet(folder)
+        self.lake.write(merged.where(~closed), "stream", "open_visits")
 
     def kept(self) -> DataFrame:
         return kept_rows(self.spark, self.path("kept"), EVENT_SCHEMA)
 
     def event_counts_5min(self) -> DataFrame:
-        return self._latest("event_counts_5min", ["window_start", "event_type"],
-                            "window_start timestamp_ntz, event_type string, events bigint")
+        return (self._log("event_counts_5min",
+                          "window_start timestamp_ntz, event_type string, events bigint")
+                .groupBy("window_start", "event_type").agg(F.sum("events").alias("events")))
 
     def active_customers_sliding(self) -> DataFrame:
         """Distinct customers per one-hour window sliding by 15 minutes.
 
-        The stream keeps one row per (15-minute bucket, customer); each
+        The log leads to one row per (15-minute bucket, customer); each
         bucket lies in four windows, so the windows are assembled from the
         buckets without revisiting events.
         """
-        buckets = self._latest("active_buckets", ["bucket", "customer_id"],
-                               "bucket timestamp_ntz, customer_id bigint, events bigint")
+        buckets = (self._log("active_buckets",
+                             "bucket timestamp_ntz, customer_id bigint, events bigint")
+                   .groupBy("bucket", "customer_id").agg(F.sum("events").alias("events")))
         windows = buckets.withColumn("window_start", F.explode(F.array(
             *[F.col("bucket") - F.expr(f"INTERVAL {m} MINUTES") for m in (0, 15, 30, 45)])))
         return (windows.groupBy("window_start")
@@ -166,8 +172,11 @@ class EventStreams(_Pipeline):
                         .alias("window_end"), "active_customers", "events"))
 
     def session_windows(self) -> DataFrame:
-        return self._table("session_windows", "customer_id bigint, session_start timestamp_ntz, "
-                                              "session_end timestamp_ntz, events bigint")
+        """Closed visits and, as they stand, the open ones."""
+        closed = self._log("session_windows", VISIT_SCHEMA)
+        if not self.lake.exists("stream", "open_visits"):
+            return closed
+        return closed.unionByName(self.lake.read("stream", "open_visits"))
 
 
 class SalesStreams(_Pipeline):
@@ -181,32 +190,35 @@ class SalesStreams(_Pipeline):
         order = [c for c in feeds.SALES_COLUMNS if c not in ("transaction_id", "received_at")]
         run_first_arrival(self.spark, landing_dir, SALES_SCHEMA, self.path("kept"),
                           self.path("checkpoints/dedup"), "transaction_id", order)
-        kept = self._kept_stream(SALES_SCHEMA)
-        valid = (kept.where(F.coalesce(valid_sale(), F.lit(False)))
+        self._derive(SALES_SCHEMA, self._add_batch)
+
+    def _add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        valid = (rows.where(F.coalesce(valid_sale(), F.lit(False)))
                  .withColumn("validated_revenue", validated_revenue()))
-        kpis = (valid.groupBy("region", "category")
-                .agg(F.sum("validated_revenue").alias("total_revenue"),
-                     F.count("transaction_id").alias("transaction_count")))
+        self._append(valid.groupBy("region", "category")
+                     .agg(F.sum("validated_revenue").alias("total_revenue"),
+                          F.count("transaction_id").alias("transaction_count")),
+                     "sales_kpis", batch_id)
         late = is_late("timestamp")
-        hourly = (valid.where(~late)
-                  .groupBy("store_id", _truncate("timestamp", 3_600_000_000).alias("hour_start"))
-                  .agg(F.count(F.lit(1)).alias("transactions"),
-                       finite_sum("validated_revenue").alias("revenue")))
-        self._await([
-            self._to_log(kpis, "sales_kpis", "kpis"),
-            self._to_files(valid.where(late), "late", "late"),
-            self._to_log(hourly, "store_revenue_hourly", "hourly"),
-        ])
+        self._append(valid.where(late), "late", batch_id)
+        self._append(valid.where(~late)
+                     .groupBy("store_id", _truncate("timestamp", 3_600_000_000).alias("hour_start"))
+                     .agg(F.count(F.lit(1)).alias("transactions"),
+                          finite_sum("validated_revenue").alias("revenue")),
+                     "store_revenue_hourly", batch_id)
 
     def kept(self) -> DataFrame:
         return kept_rows(self.spark, self.path("kept"), SALES_SCHEMA)
 
     def sales_kpis(self) -> DataFrame:
-        return self._latest("sales_kpis", ["region", "category"],
-                            "region string, category string, "
-                            "total_revenue double, transaction_count bigint")
+        return (self._log("sales_kpis", "region string, category string, "
+                                        "total_revenue double, transaction_count bigint")
+                .groupBy("region", "category")
+                .agg(F.sum("total_revenue").alias("total_revenue"),
+                     F.sum("transaction_count").alias("transaction_count")))
 
     def store_revenue_hourly(self) -> DataFrame:
-        return self._latest("store_revenue_hourly", ["store_id", "hour_start"],
-                            "store_id bigint, hour_start timestamp_ntz, "
-                            "transactions bigint, revenue double")
+        return (self._log("store_revenue_hourly", "store_id bigint, hour_start timestamp_ntz, "
+                                                  "transactions bigint, revenue double")
+                .groupBy("store_id", "hour_start")
+                .agg(F.sum("transactions").alias("transactions"), F.sum("revenue").alias("revenue")))
