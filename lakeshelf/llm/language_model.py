@@ -185,9 +185,14 @@ class HiddenMarkovModel:
         out[order] = logs
         return out
 
-    def expected_counts(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """Expected starts, transitions and emissions (forward-backward recursion)."""
-        _, steps = self._steps(sequences)
+    def expected_counts(self, sequences: list[np.ndarray],
+                        continued: list[bool]) -> tuple[np.ndarray, ...]:
+        """Expected starts, transitions and emissions (forward-backward recursion).
+
+        A ``continued`` sequence begins with the last symbol of the one before it:
+        that symbol only leads over to the next and is not counted again.
+        """
+        order, steps = self._steps(sequences)
         steps = list(steps)
         forward, scales = [], []
         for t, symbols in enumerate(steps):
@@ -207,6 +212,7 @@ class HiddenMarkovModel:
                 backward = np.ones((n, len(self.start)))
                 backward[: len(later)] = later @ self.transition.T
             posteriors[t] = forward[t] * backward
+        posteriors[0][np.array(continued)[order]] = 0
         symbols, weights = np.concatenate(steps), np.concatenate(posteriors)
         emissions = np.stack([np.bincount(symbols, weights[:, k], len(self.emission))
                               for k in range(len(self.start))], axis=1)
@@ -243,6 +249,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary, states: int = STATES) -> Hidd
 def _summed_counts(docs: DataFrame, model: HiddenMarkovModel) -> list[np.ndarray] | None:
     """Expected counts of all ``docs``, added up across tasks.
 
+    Long texts are counted in stretches.  Each symbol and each transition counts
+    once, and only a text's first symbol is a start; the states at a stretch's
+    ends are judged without the text beyond them.
+
     One row per symbol and state row reaches the driver: a bounded number.
     """
     states, size = len(model.start), len(model.emission)
@@ -250,14 +260,17 @@ def _summed_counts(docs: DataFrame, model: HiddenMarkovModel) -> list[np.ndarray
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((1 + states + size, states))
         for batch in batches:
-            stretches = []
+            stretches, continued = [], []
             for text in batch.column(0):
                 symbols = np.frombuffer(text.as_py(), np.uint16)
-                stretches += [symbols[i: i + _STRETCH] for i in range(0, len(symbols), _STRETCH)]
+                for i in range(0, len(symbols), _STRETCH):
+                    stretches.append(symbols[max(i - 1, 0): i + _STRETCH])
+                    continued.append(i > 0)
             for i in range(0, len(stretches), _TEXTS_AT_ONCE):
                 table += np.concatenate([
                     x.reshape(-1, states)
-                    for x in model.expected_counts(stretches[i: i + _TEXTS_AT_ONCE])])
+                    for x in model.expected_counts(stretches[i: i + _TEXTS_AT_ONCE],
+                                                   continued[i: i + _TEXTS_AT_ONCE])])
         used = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(table[used, k]) for k in range(states))],

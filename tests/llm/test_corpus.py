@@ -293,6 +293,19 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert np.isclose(np.exp(log), total)
 
 
+def test_training_counts_every_symbol_and_transition_of_long_texts_once(spark):
+    numbers = np.random.default_rng(2)
+    model = language_model.HiddenMarkovModel(
+        numbers.dirichlet(np.ones(3)), numbers.dirichlet(np.ones(3), 3),
+        numbers.dirichlet(np.ones(4), 3).T)
+    texts = [numbers.integers(0, 4, n).astype(np.uint16) for n in (1, 255, 256, 257, 1000)]
+    docs = spark.createDataFrame([(bytearray(x.tobytes()),) for x in texts], "symbols binary")
+    starts, transitions, emissions = language_model._summed_counts(docs, model)
+    assert np.isclose(starts.sum(), len(texts))
+    assert np.isclose(transitions.sum(), sum(len(x) - 1 for x in texts))
+    assert np.allclose(emissions.sum(axis=1), np.bincount(np.concatenate(texts)))
+
+
 def test_language_model_beats_the_unigram_base_on_held_out_texts(spark, small_dir):
     rows = language_model.language_model_report(spark, small_dir).where("held_out").agg(
         F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
