@@ -1,24 +1,30 @@
 """Gold sales KPIs kept right while store uploads correct the sales.
 
-Each arrival day of the uploads is one batch.  A batch looks up the clean rows
-of the ids it corrects, takes their values back from the KPIs of their groups and
-adds the new ones, so its cost follows the corrections and not the groups' size.
+Each arrival day of the uploads is one batch.  A batch takes the values that its
+corrections replace back from the KPIs of their groups and adds the new ones, so
+its cost follows the corrections and not the groups' size.
+
+What all waiting days change is worked out in one pass: per id the row that each
+correction replaces, and per group the running sums.  Each day then needs a KPI table
+and a commit of its own.  Both are small, so those of several days are written side by
+side, and the days are merged by publishing them in order.
 
 Revenue is kept as an exact decimal sum next to counts of missing, NaN and
 infinite values.  Subtracting therefore never leaves a rounding rest, and a group
 gets its number back when its last NaN is corrected.
 
 Corrections are appended to a list of change tables that overlay the clean
-table, and folded into it from time to time.  One small table names all files that
-belong together and is written last.  A run that stops earlier changes nothing, and the next one
-resumes after the last merged day.
+table, and folded into it from time to time.  A commit names all files that belong
+together and up to which day they count, and is written last.  A run that stops
+earlier changes nothing, and the next one resumes after the last merged day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.measures import validated_revenue
@@ -34,29 +40,36 @@ COUNTS = ["sales", "transactions", "revenues", "nans", "gains", "losses"]
 INFINITE = 1e25
 # Change tables that may overlay the clean table before they are folded into it.
 FOLD_AFTER = 30
+# Days whose KPI tables are written at the same time.
+SIDE_BY_SIDE = 8
 
 
 def group_sums(rows: DataFrame, sign: int = 1) -> DataFrame:
-    """Additive parts of the KPIs per group as spelled; ``sign`` -1 takes rows back."""
+    """Additive parts of the KPIs per batch and group as spelled; ``sign`` -1 takes rows back."""
     revenue = F.col("validated_revenue")
     number = revenue.isNotNull() & ~F.isnan(revenue)
     counted = {"sales": F.lit(True), "transactions": F.col("transaction_id").isNotNull(),
                "revenues": revenue.isNotNull(), "nans": F.isnan(revenue),
                "gains": number & (revenue >= INFINITE), "losses": number & (revenue <= -INFINITE)}
     amount = F.when(number & (F.abs(revenue) < INFINITE), (sign * revenue).cast("decimal(38,8)"))
-    return rows.groupBy(*GROUP).agg(
+    return rows.groupBy("batch_date", *GROUP).agg(
         *[(sign * F.count_if(counted[c])).alias(c) for c in COUNTS],
         F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,8)").alias("amount"))
 
 
-def added(*parts: DataFrame) -> DataFrame:
-    """Sums of several partial sums per group, and whether any of them touched it."""
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in COUNTS],
-                                    F.sum("amount").cast("decimal(38,8)").alias("amount"),
-                                    F.max("touched").alias("touched"))
+def running_sums(before: DataFrame, *parts: DataFrame) -> DataFrame:
+    """Sums of each group after every batch that touches it, from its sums ``before`` them."""
+    rows = before.withColumn("touched", F.lit(False))
+    for part in parts:
+        rows = rows.unionByName(part.withColumn("touched", F.lit(True)))
+    sums = [*COUNTS, "amount"]
+    batches = rows.groupBy("touched", "batch_date", *GROUP).agg(*[F.sum(c).alias(c) for c in sums])
+    # At most one row per day and group.
+    so_far = (Window.partitionBy(*GROUP).orderBy("touched", "batch_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = batches.select("touched", "batch_date", *GROUP, *[F.sum(c).over(so_far).alias(c) for c in COUNTS],
+                            F.sum("amount").over(so_far).cast("decimal(38,8)").alias("amount"))
+    return totals.where("touched").drop("touched")
 
 
 def total_revenue() -> Column:
@@ -77,25 +90,29 @@ class SalesKpiUpkeep:
     def start(self, clean_sales: DataFrame) -> None:
         """Store the clean sales and their KPIs, from which corrections go on."""
         stored = self.lake.write(clean_sales.select(*CLEAN_COLUMNS), "silver", "sales")
-        first = group_sums(stored).withColumn("batch_date", F.lit(None).cast("date"))
-        self._publish(self.lake.write(first, "state", "sales_kpi_history"))
-        self._commit(None, self.lake.path("silver", "sales"), [])
+        first = self._write_history(group_sums(stored.withColumn("batch_date", F.lit(None).cast("date"))))
+        self.lake.write(kpis_after(first, None), "gold", "sales_kpis")
+        self._commit(Row(last_day=None, sales=self.lake.path("silver", "sales"),
+                         history=self.lake.path("state", "sales_kpi_history"), changes=[]))
 
     def run(self, uploads: DataFrame, until: dt.date | None = None) -> DataFrame:
         """Merge every arrival day after the last merged one, up to ``until``;
-        return all changes of the KPIs so far.
-
-        ``uploads`` holds valid upload lines.  Only one day's are read for each
-        batch if the table is partitioned by ``batch_date``.
-        """
+        return all changes of the KPIs so far.  ``uploads`` holds valid upload lines."""
         commit = self._committed()
-        last = commit.last_day
         if "batch_date" not in uploads.columns:
             uploads = uploads.withColumn("batch_date", F.to_date("received_at"))
-        days = uploads.select("batch_date").where("batch_date is not null").distinct()
-        for (day,) in sorted(days.collect()):  # bounded by the calendar
-            if (last is None or day > last) and (until is None or day <= until):
-                commit = self._merge(commit, day, uploads.where(F.col("batch_date") == F.lit(day)).drop("batch_date"))
+        waiting = uploads.where("batch_date is not null")
+        if commit.last_day is not None:
+            waiting = waiting.where(F.col("batch_date") > F.lit(commit.last_day))
+        if until is not None:
+            waiting = waiting.where(F.col("batch_date") <= F.lit(until))
+        days = sorted(day for (day,) in waiting.select("batch_date").distinct().collect())  # bounded by the calendar
+        if days:
+            arrived = self._arrived(waiting)
+            history = self._write_history(self._history(commit).unionByName(self._after(commit, arrived)))
+            self._merge(commit, history, days)
+            if len(commit.changes) + 1 >= FOLD_AFTER:
+                self.fold()
         return self.changes()
 
     def sales(self) -> DataFrame:
@@ -106,7 +123,10 @@ class SalesKpiUpkeep:
         """The clean table as of a commit, or only its rows of ``ids``."""
         read = self.lake.spark.read
         base = read.parquet(commit.sales)
-        changes = read.parquet(*commit.changes) if commit.changes else None
+        changes = None
+        for table in commit.changes:
+            merged = read.parquet(table.folder).where(F.col("batch_date") <= F.lit(table.until))
+            changes = merged if changes is None else changes.unionByName(merged)
         if ids is not None:
             base = base.join(ids, "transaction_id", "left_semi")
             changes = changes and changes.join(ids, "transaction_id", "left_semi")
@@ -118,59 +138,93 @@ class SalesKpiUpkeep:
 
     def changes(self) -> DataFrame:
         """Per merged day and group it touched: the group's KPIs after that day."""
-        history = self.lake.spark.read.parquet(self._committed().history)
-        return history.where("batch_date is not null").select(
+        return self._history(self._committed()).where("batch_date is not null").select(
             "batch_date", *GROUP, total_revenue().alias("total_revenue"),
             F.col("transactions").alias("transaction_count"))
 
-    def fold(self) -> Row:
+    def fold(self) -> None:
         """Write the clean table anew with its corrections merged in."""
         commit = self._committed()
         self.lake.write(self._sales(commit), "silver", "sales")
-        return self._commit(commit.last_day, self.lake.path("silver", "sales"), [])
-
-    def _merge(self, commit: Row, day: dt.date, lines: DataFrame) -> Row:
-        arrived = (latest_corrections(lines).select(*feeds.SALES_COLUMNS)
+        self._commit(Row(last_day=commit.last_day, sales=self.lake.path("silver", "sales"),
+                         history=commit.history, changes=[]))
+
+    def _arrived(self, lines: DataFrame) -> DataFrame:
+        """Store the correction that counts per day and id, with the days on which the
+        same id was corrected before and is corrected next."""
+        by_id = Window.partitionBy("transaction_id").orderBy("batch_date")
+        arrived = (latest_corrections(lines, ["batch_date"]).select("batch_date", *feeds.SALES_COLUMNS)
                    .withColumn("validated_revenue", validated_revenue())
                    .withColumn("valid", F.coalesce(silver.valid_sale(), F.lit(False)))
-                   .withColumn("batch_date", F.lit(day)))
-        arrived = self.lake.write(arrived, "state", "sales_changes")
-        replaced = self._sales(commit, arrived.select("transaction_id"))
-        # One pass: newest sums, minus replaced rows, plus new ones; only touched groups go on.
-        history = self.lake.spark.read.parquet(commit.history)
-        after = added(_latest(history).withColumn("touched", F.lit(False)),
-                      group_sums(replaced, -1).withColumn("touched", F.lit(True)),
-                      group_sums(arrived.where("valid")).withColumn("touched", F.lit(True)))
-        after = after.where("touched").drop("touched").withColumn("batch_date", F.lit(day))
-        self._publish(self.lake.write(history.unionByName(after), "state", "sales_kpi_history"))
-        changes = [*commit.changes, self.lake.path("state", "sales_changes")]
-        commit = self._commit(day, commit.sales, changes)
-        return self.fold() if len(changes) >= FOLD_AFTER else commit
-
-    def _publish(self, history: DataFrame) -> None:
-        kpis = _latest(history).where("sales > 0").select(
-            *GROUP, total_revenue().alias("total_revenue"), F.col("transactions").alias("transaction_count"))
-        self.lake.write(kpis, "gold", "sales_kpis")
+                   .withColumn("day_before", F.lag("batch_date").over(by_id))
+                   .withColumn("day_after", F.lead("batch_date").over(by_id)))
+        return self.lake.write(arrived, "state", "sales_changes")
+
+    def _after(self, commit: Row, arrived: DataFrame) -> DataFrame:
+        """Each group's sums after every day of ``arrived`` that touches it."""
+        first = arrived.where("day_before is null").select("transaction_id", "batch_date")
+        stored = self._sales(commit, first.select("transaction_id")).join(first, "transaction_id")
+        valid = arrived.where("valid")
+        corrected = valid.where("day_after is not null").withColumn("batch_date", F.col("day_after"))
+        return running_sums(_latest(self._history(commit)), group_sums(stored, -1), group_sums(corrected, -1), group_sums(valid))
+
+    def _history(self, commit: Row) -> DataFrame:
+        """Sums per merged day and group it touched; those from the start have no day."""
+        history = self.lake.spark.read.parquet(commit.history).drop("next_date")
+        merged = F.col("batch_date").isNull()
+        if commit.last_day is not None:
+            merged = merged | (F.col("batch_date") <= F.lit(commit.last_day))
+        return history.where(merged)
+
+    def _write_history(self, history: DataFrame) -> DataFrame:
+        """Store the sums with the day on which each row's group changes next."""
+        by_group = Window.partitionBy(*GROUP).orderBy("batch_date")
+        return self.lake.write(history.withColumn("next_date", F.lead("batch_date").over(by_group)),
+                               "state", "sales_kpi_history")
+
+    def _merge(self, commit: Row, history: DataFrame, days: list[dt.date]) -> None:
+        """Merge day after day: publish the KPIs after it, then the commit that counts it."""
+        changes, sums = self.lake.path("state", "sales_changes"), self.lake.path("state", "sales_kpi_history")
+
+        def save(day: dt.date) -> tuple[str, str]:
+            after = Row(last_day=day, sales=commit.sales, history=sums,
+                        changes=[*commit.changes, Row(folder=changes, until=day)])
+            return (self.lake.save(kpis_after(history, day), "gold", "sales_kpis"),
+                    self.lake.save(self._commit_table(after), "state", "sales_kpi_commit"))
+
+        with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+            for kpis, merged in pool.map(save, days):
+                self.lake.publish("gold", "sales_kpis", kpis)
+                self.lake.publish("state", "sales_kpi_commit", merged)
 
     def _committed(self) -> Row:
         return self.lake.read("state", "sales_kpi_commit").first()
 
-    def _commit(self, last_day: dt.date | None, sales: str, changes: list[str]) -> Row:
-        values = Row(last_day=last_day, sales=sales, history=self.lake.path("state", "sales_kpi_history"),
-                     changes=changes)
-        row = self.lake.spark.range(1, numPartitions=1).select(
-            F.lit(last_day).cast("date").alias("last_day"), F.lit(sales).alias("sales"),
+    def _commit(self, values: Row) -> None:
+        self.lake.write(self._commit_table(values), "state", "sales_kpi_commit")
+
+    def _commit_table(self, values: Row) -> DataFrame:
+        tables = [F.struct(F.lit(c.folder).alias("folder"), F.lit(c.until).alias("until")) for c in values.changes]
+        return self.lake.spark.range(1, numPartitions=1).select(
+            F.lit(values.last_day).cast("date").alias("last_day"), F.lit(values.sales).alias("sales"),
             F.lit(values.history).alias("history"),
-            F.array(*map(F.lit, changes)).cast("array<string>").alias("changes"))
-        self.lake.write(row, "state", "sales_kpi_commit")
-        return values
+            F.array(*tables).cast("array<struct<folder:string,until:date>>").alias("changes"))
+
+
+def kpis_after(history: DataFrame, day: dt.date | None) -> DataFrame:
+    """The KPIs as they stand after ``day``, or at the start."""
+    if day is not None:
+        history = history.where(F.coalesce(F.col("batch_date") <= F.lit(day), F.lit(True))
+                                & F.coalesce(F.col("next_date") > F.lit(day), F.lit(True)))
+    return history.where("sales > 0").select(
+        *GROUP, total_revenue().alias("total_revenue"), F.col("transactions").alias("transaction_count"))
 
 
 def _latest(history: DataFrame) -> DataFrame:
     """Each group's newest sums."""
     sums = F.struct(*COUNTS, "amount")
     return (history.groupBy(*GROUP).agg(F.max(F.struct("batch_date", sums.alias("sums"))).alias("newest"))
-            .select(*GROUP, "newest.sums.*"))
+            .select(F.lit(None).cast("date").alias("batch_date"), *GROUP, "newest.sums.*"))
 
 
 def incremental_gold_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +233,6 @@ def incremental_gold_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep = SalesKpiUpkeep(lake)
     upkeep.start(silver.silver_sales(spark, data_dir))
     uploads = ingest_pos_feed_files(feeds.feed_lines(spark, data_dir), lake)
-    by_day = lake.write(uploads.withColumn("batch_date", F.to_date("received_at")), "state", "uploads_by_day",
-                        partition_by=["batch_date"])
-    changes = upkeep.run(by_day)
+    changes = upkeep.run(uploads)
     upkeep.fold()
     return changes

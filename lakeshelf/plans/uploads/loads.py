@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,12 @@ def feed_upload_audit(lines: DataFrame) -> DataFrame:
         (F.col("data_lines") - F.col("valid_lines")).cast("bigint").alias("quarantined_lines"))
 
 
-def latest_corrections(uploads: DataFrame) -> DataFrame:
+def latest_corrections(uploads: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """Per transaction id the upload line arriving last (ties: larger file
-    name, then larger line number)."""
+    name, then larger line number), within each value of the ``batch`` columns."""
     rows = uploads.where(F.col("transaction_id").isNotNull())
     order = [F.col("received_at").desc(), F.col("file_name").desc(), F.col("line_no").desc()]
-    return keep_first(rows, ["transaction_id"], order)
+    return keep_first(rows, [*batch, "transaction_id"], order)
 
 
 def upsert_corrections(clean_sales: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -78,17 +78,26 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         return parquet_scan(self.spark, self.path(layer, table))
 
-    def write(self, df: DataFrame, layer: str, table: str,
-              partition_by: list[str] | None = None) -> DataFrame:
+    def save(self, df: DataFrame, layer: str, table: str,
+             partition_by: list[str] | None = None) -> str:
+        """Write a version that nobody reads before it is published."""
         version = f"v-{uuid.uuid4().hex}"
-        target = f"{self.table_dir(layer, table)}/{version}"
-        parquet_overwrite(df, target, partition_by)
+        parquet_overwrite(df, f"{self.table_dir(layer, table)}/{version}", partition_by)
+        return version
+
+    def publish(self, layer: str, table: str, version: str) -> None:
+        """Make a saved version the current one."""
         newest = self._newest_mark(layer, table)
         stamp = max(time.time_ns(), newest[0] + 1 if newest else 0)
         fs, mark = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}{stamp:020d}-{version}")
         if not fs.createNewFile(mark):
             raise FileExistsError(f"{mark} exists already; {layer}/{table} was not replaced")
-        return parquet_scan(self.spark, target)
+
+    def write(self, df: DataFrame, layer: str, table: str,
+              partition_by: list[str] | None = None) -> DataFrame:
+        version = self.save(df, layer, table, partition_by)
+        self.publish(layer, table, version)
+        return parquet_scan(self.spark, f"{self.table_dir(layer, table)}/{version}")
 
     def exists(self, layer: str, table: str) -> bool:
         return self._newest_mark(layer, table) is not None

@@ -91,6 +91,48 @@ def test_a_stop_at_any_write_loses_and_repeats_nothing(spark, small, monkeypatch
     assert_same(lake.read("gold", "sales_kpis").collect(), gold.sales_kpis(plain.sales()).collect())
 
 
+def test_a_stop_between_published_days_loses_and_repeats_nothing(spark, small, monkeypatch):
+    sales, uploads = small
+    lake = Lake.fresh(spark)
+    kpi_upkeep.SalesKpiUpkeep(lake).start(sales)
+    publish, state = Lake.publish, {"left": 0}
+
+    def failing(self, *args):
+        state["left"] -= 1
+        if state["left"] < 0:
+            raise OSError("made-up failure")
+        publish(self, *args)
+
+    monkeypatch.setattr(Lake, "publish", failing)
+    for allowed in (3, 4, 5, 5):  # each run publishes its changes and sums first
+        state["left"] = allowed
+        with pytest.raises(OSError):
+            kpi_upkeep.SalesKpiUpkeep(lake).run(uploads)
+    state["left"] = 1000
+    upkeep = kpi_upkeep.SalesKpiUpkeep(lake)
+    got = upkeep.run(uploads)
+    plain = kpi_upkeep.SalesKpiUpkeep(Lake.fresh(spark))
+    plain.start(sales)
+    assert_same(got.collect(), plain.run(uploads).collect())
+    assert_same(lake.read("gold", "sales_kpis").collect(), gold.sales_kpis(plain.sales()).collect())
+    assert_same(upkeep.sales().collect(), plain.sales().collect())
+
+
+def test_waiting_days_are_worked_out_in_one_pass(spark, small, monkeypatch):
+    sales, uploads = small
+    write, written = Lake.write, []
+
+    def counted(self, df, layer, table, *args):
+        written.append(table)
+        return write(self, df, layer, table, *args)
+
+    upkeep = kpi_upkeep.SalesKpiUpkeep(Lake.fresh(spark))
+    upkeep.start(sales)
+    monkeypatch.setattr(Lake, "write", counted)
+    assert upkeep.run(uploads).select("batch_date").distinct().count() == 4
+    assert sorted(written) == ["sales_changes", "sales_kpi_history"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_every_day_equals_kpis_computed_anew(spark, scale):
     data_dir = os.path.join(tables_root(), scale)
