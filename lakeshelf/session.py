@@ -23,9 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Streaming state (ids seen, stock per product and warehouse) can
-    # outgrow executor memory; RocksDB keeps it on local disk and snapshots
-    # it into the checkpoint.
+    # Streaming state (ids seen) can outgrow executor memory; RocksDB keeps
+    # it on local disk and snapshots it into the checkpoint.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
