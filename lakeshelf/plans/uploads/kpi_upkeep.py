@@ -6,8 +6,8 @@ its cost follows the corrections and not the groups' size.
 
 What all waiting days change is worked out in one pass: per id the row that each
 correction replaces, and per group the running sums.  Each day then needs a KPI table
-and a commit of its own.  Both are small, so those of several days are written side by
-side, and the days are merged by publishing them in order.
+and a commit of its own.  Those of all days are written together, and the days are
+merged by publishing them in order.
 
 Revenue is kept as an exact decimal sum next to counts of missing, NaN and
 infinite values.  Subtracting therefore never leaves a rounding rest, and a group
@@ -22,7 +22,6 @@ earlier changes nothing, and the next one resumes after the last merged day.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +39,6 @@ COUNTS = ["sales", "transactions", "revenues", "nans", "gains", "losses"]
 INFINITE = 1e25
 # Change tables that may overlay the clean table before they are folded into it.
 FOLD_AFTER = 30
-# Days whose KPI tables are written at the same time.
-SIDE_BY_SIDE = 8
 
 
 def group_sums(rows: DataFrame, sign: int = 1) -> DataFrame:
@@ -91,7 +88,7 @@ class SalesKpiUpkeep:
         """Store the clean sales and their KPIs, from which corrections go on."""
         stored = self.lake.write(clean_sales.select(*CLEAN_COLUMNS), "silver", "sales")
         first = self._write_history(group_sums(stored.withColumn("batch_date", F.lit(None).cast("date"))))
-        self.lake.write(kpis_after(first, None), "gold", "sales_kpis")
+        self.lake.write(kpis(first), "gold", "sales_kpis")
         self._commit(Row(last_day=None, sales=self.lake.path("silver", "sales"),
                          history=self.lake.path("state", "sales_kpi_history"), changes=[]))
 
@@ -184,40 +181,51 @@ class SalesKpiUpkeep:
 
     def _merge(self, commit: Row, history: DataFrame, days: list[dt.date]) -> None:
         """Merge day after day: publish the KPIs after it, then the commit that counts it."""
-        changes, sums = self.lake.path("state", "sales_changes"), self.lake.path("state", "sales_kpi_history")
-
-        def save(day: dt.date) -> tuple[str, str]:
-            after = Row(last_day=day, sales=commit.sales, history=sums,
-                        changes=[*commit.changes, Row(folder=changes, until=day)])
-            return (self.lake.save(kpis_after(history, day), "gold", "sales_kpis"),
-                    self.lake.save(self._commit_table(after), "state", "sales_kpi_commit"))
-
-        with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-            for kpis, merged in pool.map(save, days):
-                self.lake.publish("gold", "sales_kpis", kpis)
-                self.lake.publish("state", "sales_kpi_commit", merged)
+        tables = kpis_by_day(history, days)
+        saved = self.lake.save(tables, "gold", "sales_kpis", ["day"])
+        filled = {day for (day,) in tables.select("day").distinct().collect()}
+        changes = Row(folder=self.lake.path("state", "sales_changes"), until=F.col("day"))
+        after = Row(last_day=F.col("day"), sales=commit.sales, changes=[*commit.changes, changes],
+                    history=self.lake.path("state", "sales_kpi_history"))
+        commits = self.lake.save(self._commit_table(after, days), "state", "sales_kpi_commit", ["day"])
+        for day in days:
+            # A day that leaves no sales has no folder.
+            table = f"{saved}/day={day}" if day in filled else self.lake.save(
+                kpis(history).limit(0), "gold", "sales_kpis")
+            self.lake.publish("gold", "sales_kpis", table)
+            self.lake.publish("state", "sales_kpi_commit", f"{commits}/day={day}")
 
     def _committed(self) -> Row:
         return self.lake.read("state", "sales_kpi_commit").first()
 
     def _commit(self, values: Row) -> None:
-        self.lake.write(self._commit_table(values), "state", "sales_kpi_commit")
+        self.lake.write(self._commit_table(values, [None]).drop("day"), "state", "sales_kpi_commit")
 
-    def _commit_table(self, values: Row) -> DataFrame:
+    def _commit_table(self, values: Row, days: list[dt.date | None]) -> DataFrame:
+        """A commit for each ``day``, to which ``values`` may refer."""
         tables = [F.struct(F.lit(c.folder).alias("folder"), F.lit(c.until).alias("until")) for c in values.changes]
-        return self.lake.spark.range(1, numPartitions=1).select(
-            F.lit(values.last_day).cast("date").alias("last_day"), F.lit(values.sales).alias("sales"),
+        by_day = self.lake.spark.range(1, numPartitions=1).select(
+            F.explode(F.array(*map(F.lit, days)).cast("array<date>")).alias("day"))
+        return by_day.select(
+            "day", F.lit(values.last_day).cast("date").alias("last_day"), F.lit(values.sales).alias("sales"),
             F.lit(values.history).alias("history"),
             F.array(*tables).cast("array<struct<folder:string,until:date>>").alias("changes"))
 
 
-def kpis_after(history: DataFrame, day: dt.date | None) -> DataFrame:
-    """The KPIs as they stand after ``day``, or at the start."""
-    if day is not None:
-        history = history.where(F.coalesce(F.col("batch_date") <= F.lit(day), F.lit(True))
-                                & F.coalesce(F.col("next_date") > F.lit(day), F.lit(True)))
-    return history.where("sales > 0").select(
-        *GROUP, total_revenue().alias("total_revenue"), F.col("transactions").alias("transaction_count"))
+def kpis(sums: DataFrame, *more: str) -> DataFrame:
+    """The KPIs of all groups that have sales."""
+    return sums.where("sales > 0").select(
+        *more, *GROUP, total_revenue().alias("total_revenue"), F.col("transactions").alias("transaction_count"))
+
+
+def kpis_by_day(history: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The KPIs of all groups as they stand after each ``day``."""
+    def stands(day: Column) -> Column:
+        return (F.coalesce(F.col("batch_date") <= day, F.lit(True))
+                & F.coalesce(F.col("next_date") > day, F.lit(True)))
+
+    after = history.withColumn("day", F.explode(F.filter(F.array(*map(F.lit, days)), stands)))
+    return kpis(after, "day").repartition("day")
 
 
 def _latest(history: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ class Lake:
         if not names:
             return None
         _, stamp, version = max(names).split("-", 2)
-        return int(stamp), version
+        return int(stamp), version.replace("+", "/")
 
     def path(self, layer: str, table: str) -> str:
         """Folder of the table's committed version."""
@@ -86,10 +86,11 @@ class Lake:
         return version
 
     def publish(self, layer: str, table: str, version: str) -> None:
-        """Make a saved version the current one."""
+        """Make a saved version the current one, or one partition folder of it,
+        ``<version>/<column>=<value>``, which is then a table without that column."""
         newest = self._newest_mark(layer, table)
         stamp = max(time.time_ns(), newest[0] + 1 if newest else 0)
-        fs, mark = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}{stamp:020d}-{version}")
+        fs, mark = self._hadoop(f"{self.table_dir(layer, table)}/{_MARK}{stamp:020d}-{version.replace('/', '+')}")
         if not fs.createNewFile(mark):
             raise FileExistsError(f"{mark} exists already; {layer}/{table} was not replaced")
 

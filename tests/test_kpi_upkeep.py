@@ -118,6 +118,17 @@ def test_a_stop_between_published_days_loses_and_repeats_nothing(spark, small, m
     assert_same(upkeep.sales().collect(), plain.sales().collect())
 
 
+def test_a_day_may_leave_no_sales(spark):
+    lake = Lake.fresh(spark)
+    upkeep = kpi_upkeep.SalesKpiUpkeep(lake)
+    upkeep.start(silver.clean_sales(spark.createDataFrame([line("a", 1)], SCHEMA)))
+    uploads = spark.createDataFrame([line("a", 2, quantity=0), line("b", 3)], SCHEMA)
+    upkeep.run(uploads, until=dt.date(2025, 5, 2))
+    assert lake.read("gold", "sales_kpis").collect() == []
+    upkeep.run(uploads)
+    assert_same(lake.read("gold", "sales_kpis").collect(), [("Metro", "Deli", 10.0, 1)])
+
+
 def test_waiting_days_are_worked_out_in_one_pass(spark, small, monkeypatch):
     sales, uploads = small
     write, written = Lake.write, []
