@@ -89,6 +89,10 @@ class _Pipeline:
     def _append(self, rows: DataFrame, table: str, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(self.path(f"log/{table}/batch_id={batch_id}"))
 
+    def _appended(self, table: str, schema: str, batch_id: int) -> DataFrame:
+        """What one batch has appended to a log."""
+        return self.spark.read.schema(schema).parquet(self.path(f"log/{table}/batch_id={batch_id}"))
+
     def _log(self, table: str, schema: str) -> DataFrame:
         """All that batches have appended to a log."""
         try:
@@ -119,21 +123,23 @@ class EventStreams(_Pipeline):
                      .agg(F.count(F.lit(1)).alias("events")), "event_counts_5min", batch_id)
         known = on_time.where(F.col("customer_id").isNotNull())
         self._append(known.groupBy(_truncate("event_timestamp", 900_000_000).alias("bucket"),
-                                   "customer_id").agg(F.count(F.lit(1)).alias("events")),
+                                   "customer_id")
+                     .agg(F.count(F.lit(1)).alias("events"), F.min("event_timestamp").alias("first_at"),
+                          F.max("event_timestamp").alias("last_at")),
                      "active_buckets", batch_id)
-        self._add_visits(known, rows.agg(F.max("received_at")).first()[0], batch_id)
+        self._add_visits(rows.agg(F.max("received_at")).first()[0], batch_id)
 
-    def _add_visits(self, events: DataFrame, arrived: dt.datetime | None, batch_id: int) -> None:
+    def _add_visits(self, arrived: dt.datetime | None, batch_id: int) -> None:
         """Continue the open visits with a batch's events and close those that
         ended :data:`LATE_HOURS` before ``arrived``: later rows that are on time
         happened after them."""
-        # Each moment is a visit of its own at first.  F.session_window would also join
-        # events exactly 30 minutes apart.
-        visits = (events.groupBy("customer_id", F.col("event_timestamp").alias("session_start"))
-                  .agg(F.count(F.lit(1)).alias("events"))
-                  .select("customer_id", "session_start",
-                          (F.col("session_start") + F.expr("INTERVAL 30 MINUTES"))
-                          .alias("session_end"), "events"))
+        # A customer's events within 15 minutes are always one visit, so the buckets just
+        # logged stand for them.  F.session_window would also join events exactly 30 minutes apart.
+        visits = (self._appended("active_buckets", "customer_id bigint, first_at timestamp_ntz, "
+                                                   "last_at timestamp_ntz, events bigint", batch_id)
+                  .select("customer_id", F.col("first_at").alias("session_start"),
+                          (F.col("last_at") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
+                          "events"))
         if batch_id > 0:
             visits = visits.unionByName(self.spark.read.schema(VISIT_SCHEMA).parquet(
                 self.path(f"open_visits/batch_id={batch_id - 1}")))
@@ -156,18 +162,23 @@ class EventStreams(_Pipeline):
     def active_customers_sliding(self) -> DataFrame:
         """Distinct customers per one-hour window sliding by 15 minutes.
 
-        The log leads to one row per (15-minute bucket, customer); each
-        bucket lies in four windows, so the windows are assembled from the
-        buckets without revisiting events.
+        Each 15-minute bucket of the log lies in four windows.  A customer counts
+        once per window, with the first bucket there: the one whose predecessor
+        lies before the window.  So only sums per window are left to shuffle.
+        Predecessors are looked up day by day, which cuts busy customers into
+        short pieces; a day includes the buckets that its last windows reach.
         """
+        in_order = Window.partitionBy("customer_id", "day").orderBy("bucket")
         buckets = (self._log("active_buckets",
                              "bucket timestamp_ntz, customer_id bigint, events bigint")
-                   .groupBy("bucket", "customer_id").agg(F.sum("events").alias("events")))
+                   .withColumn("day", F.explode(F.array_distinct(F.array(
+                       F.to_date("bucket"), F.to_date(F.expr("bucket - INTERVAL 45 MINUTES"))))))
+                   .withColumn("previous", F.lag("bucket").over(in_order)))
         windows = buckets.withColumn("window_start", F.explode(F.array(
             *[F.col("bucket") - F.expr(f"INTERVAL {m} MINUTES") for m in (0, 15, 30, 45)])))
-        return (windows.groupBy("window_start")
-                .agg(F.countDistinct("customer_id").alias("active_customers"),
-                     F.sum("events").alias("events"))
+        first = F.col("previous").isNull() | (F.col("previous") < F.col("window_start"))
+        return (windows.where(F.to_date("window_start") == F.col("day")).groupBy("window_start")
+                .agg(F.count_if(first).alias("active_customers"), F.sum("events").alias("events"))
                 .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
                         .alias("window_end"), "active_customers", "events"))
 
