streaming_event_dedup: the latest arrival comes from the batch's logs

Symptom: every batch of events was read once more, only to find its latest arrival.
Evidence: five passes over the kept rows of a batch before visits started from customer buckets, four since; one of them took a single maximum.
Fix: the 5-minute counts keep the latest arrival of their rows, and the maximum is taken over them and the late rows. Open visits are published from the folder just written instead of from all visits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1164 -> 897 s, shuffle 2.32 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 5.69 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 170 -> 134 MB; at 6 GB of input CPU 8198 -> 6328 s, shuffle 16.06 -> 13.86 GB, spill 0.00 -> 0.00 GB, read 42.52 -> 35.93 GB, longest task 103 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1000 -> 931 s, shuffle 2.26 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 5.62 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -120,14 +120,21 @@ class EventStreams(_Pipeline):
         on_time = rows.where(~late)
         self._append(on_time.groupBy(_truncate("event_timestamp", 300_000_000).alias("window_start"),
                                      _kind().alias("event_type"))
-                     .agg(F.count(F.lit(1)).alias("events")), "event_counts_5min", batch_id)
+                     .agg(F.count(F.lit(1)).alias("events"), F.max("received_at").alias("received_at")),
+                     "event_counts_5min", batch_id)
         known = on_time.where(F.col("customer_id").isNotNull())
         self._append(known.groupBy(_truncate("event_timestamp", 900_000_000).alias("bucket"),
                                    "customer_id")
                      .agg(F.count(F.lit(1)).alias("events"), F.min("event_timestamp").alias("first_at"),
                           F.max("event_timestamp").alias("last_at")),
                      "active_buckets", batch_id)
-        self._add_visits(rows.agg(F.max("received_at")).first()[0], batch_id)
+        self._add_visits(self._last_arrival(batch_id), batch_id)
+
+    def _last_arrival(self, batch_id: int) -> dt.datetime | None:
+        """Latest arrival in a batch.  Its late rows and its 5-minute counts cover all of them."""
+        arrivals = [self._appended(table, "received_at timestamp_ntz", batch_id)
+                    for table in ("late", "event_counts_5min")]
+        return arrivals[0].union(arrivals[1]).agg(F.max("received_at")).first()[0]
 
     def _add_visits(self, arrived: dt.datetime | None, batch_id: int) -> None:
         """Continue the open visits with a batch's events and close those that
@@ -149,7 +156,7 @@ class EventStreams(_Pipeline):
         merged = materialize(joined_visits(visits))
         self._append(merged.where(closed), "session_windows", batch_id)
         merged.where(~closed).write.mode("overwrite").parquet(folder)
-        self.lake.write(merged.where(~closed), "stream", "open_visits")
+        self.lake.write(self.spark.read.schema(VISIT_SCHEMA).parquet(folder), "stream", "open_visits")
 
     def kept(self) -> DataFrame:
         return kept_rows(self.spark, self.path("kept"), EVENT_SCHEMA)

@@ -39,3 +39,16 @@ def test_visits_go_on_across_batches_and_close_in_time(spark):
                      (midnight + 64 * minute, midnight + 94 * minute, 1)]
     assert visits == expected
     assert max(open_visits) <= 3
+
+
+def test_a_late_row_that_arrives_last_closes_visits(spark):
+    # Made-up events: the last to arrive is too late to count, but shows how far arrivals are.
+    lake = Lake.fresh(spark, "late-test")
+    streams = EventStreams(lake)
+    start, last = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 5)
+    rows = [("a", 1, 2, "view", start, start), ("b", 1, 2, "view", start, last)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{lake.root}/landing/0")
+    streams.run(f"{lake.root}/landing")
+    assert streams._last_arrival(0) == last
+    assert lake.read("stream", "open_visits").count() == 0
+    assert [r.events for r in streams.session_windows().collect()] == [1]
